@@ -19,8 +19,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
+# Heap for a local-mode session, where the driver JVM also runs every task.
+LOCAL_DRIVER_MEMORY = "16g"
+
 
 def build_session(master: str | None = None, app: str = "sparkwright",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -28,6 +32,8 @@ def build_session(master: str | None = None, app: str = "sparkwright",
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
