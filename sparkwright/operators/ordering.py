@@ -60,9 +60,21 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], sums: Sequen
                            for c in sums])
 
 
+# Inputs up to this many rows are ranked in a single task (one job, no checkpoint).
+SINGLE_TASK_ROWS = 100_000
+
+
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], rank_col: str = "rank",
-                partition_by: Sequence[str] = (), num_ranges: int | None = None) -> DataFrame:
-    """1-based position of each row in ``order_by`` (per ``partition_by`` group), no gaps."""
+                partition_by: Sequence[str] = (), num_ranges: int | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """1-based position of each row in ``order_by`` (per ``partition_by`` group), no gaps.
+
+    After a size check, small inputs (at most ``single_task_rows``) use a
+    plain window; larger ones use range buckets and offsets.
+    """
+    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     ranked = running_totals(ones, order_by, ["_one"], partition_by, num_ranges=num_ranges)
     return ranked.withColumn(rank_col, F.col("_one_before") + 1).drop("_one", "_one_before")

@@ -31,10 +31,14 @@ def fresh_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "site_pages_fresh")
 
 
-def clean_records(df: DataFrame) -> DataFrame:
-    """url and category unchanged; numeric columns (and label, when present) as doubles."""
+def clean_records(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """url and category unchanged; numeric columns (and label, when present) as doubles.
+
+    Columns named in ``extra`` are carried along unchanged.
+    """
     numeric = PAGE_NUMERIC_COLUMNS + (["label"] if "label" in df.columns else [])
-    return df.select("url", "alchemy_category", *[feat.missing_to_zero(c).alias(c) for c in numeric])
+    carried = [c for c in extra if c not in ("url", "alchemy_category")]
+    return df.select("url", "alchemy_category", *carried, *[feat.missing_to_zero(c).alias(c) for c in numeric])
 
 
 def page_records_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +83,7 @@ FROM (SELECT DISTINCT alchemy_category AS category FROM site_pages)
 def feature_rows(records: DataFrame, index: DataFrame, index_col: str, width: int,
                  keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """``keep..., features (one-hot block then 22 numerics)`` plus ``label`` when present."""
-    cleaned = clean_records(records)
+    cleaned = clean_records(records, extra=keep)
     withidx = feat.attach_index(cleaned, "alchemy_category", index, index_col)
     features = F.concat(feat.one_hot(F.col(index_col), width), F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]))
     extra = [F.col("label")] if "label" in cleaned.columns else []
