@@ -245,3 +245,26 @@ def sgd_fit(df: DataFrame, features: Sequence[str], target: str, epochs: int = 5
         theta = np.average(np.array([p["theta"] for p in parts]), axis=0, weights=w)
         step += int(max(p["steps"] for p in parts))
     return theta
+
+
+def fit_line_methods(points: DataFrame, x: str = "x", y: str = "y", ridge_alpha: float = 1.0,
+                     lasso_alpha: float = 0.15, enet_alpha: float = 1e-4, enet_l1_ratio: float = 0.15,
+                     gd_rate: float = 0.1, gd_steps: int = 1000, sgd_epochs: int = 500,
+                     sgd_batch: int = 32) -> DataFrame:
+    """Intercept and slope of a line by six methods: ``method, intercept, slope``.
+
+    ols, ridge (``SSE + alpha w^2``), lasso and elastic net (``SSE/2n`` plus
+    penalties) and full-batch descent from 0 (gradient ``X'(X theta - y)/m``)
+    all work on one Gram matrix; sgd (rate ``5/(t+50)``) runs on the rows.
+    """
+    spark = points.sparkSession
+    data = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna().cache()
+    g = gram(data, ["x"], "y")
+    fits = [("ols", solve_ridge(g)), ("ridge", solve_ridge(g, ridge_alpha)),
+            ("lasso", solve_elastic_net(g, lasso_alpha, 1.0)),
+            ("elastic_net", solve_elastic_net(g, enet_alpha, enet_l1_ratio)),
+            ("batch_gd", gradient_descent(g, np.zeros(2), gd_rate, gd_steps, scale=1.0)[0]),
+            ("sgd", sgd_fit(data, ["x"], "y", epochs=sgd_epochs, rounds=10, batch_size=sgd_batch))]
+    data.unpersist()
+    return spark.createDataFrame([(m, float(t[0]), float(t[1])) for m, t in fits],
+                                 "method string, intercept double, slope double")

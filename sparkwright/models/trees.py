@@ -66,3 +66,26 @@ def node_table(spark: SparkSession, model, feature_names: Sequence[str], path: s
         F.when(~is_leaf & continuous, F.get(split["leftCategoriesOrThreshold"], 0)).alias("threshold"),
         F.when(~is_leaf & ~continuous, split["leftCategoriesOrThreshold"]).alias("categories"),
         is_leaf.alias("is_leaf"))
+
+
+def tree_curve(points: DataFrame, x: str, y: str, depths, grid_from: float, grid_to: float, grid_points: int,
+               max_bins: int = 256) -> DataFrame:
+    """Regression trees of each depth on ``(x, y)``, predicted on an evenly spaced grid.
+
+    Returns ``max_depth, x, prediction``; the grid includes both ends.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    spark = points.sparkSession
+    train = VectorAssembler(inputCols=[x], outputCol="features").transform(
+        points.select(F.col(x).cast("double").alias(x), F.col(y).cast("double").alias("label"))).cache()
+    step = (grid_to - grid_from) / (grid_points - 1)
+    grid = spark.range(grid_points).select((F.lit(grid_from) + F.col("id") * F.lit(step)).alias(x))
+    grid = VectorAssembler(inputCols=[x], outputCol="features").transform(grid)
+    curves = None
+    for d in depths:
+        model = tree_regressor(d, max_bins).fit(train)
+        part = model.transform(grid).select(F.lit(d).cast("int").alias("max_depth"), F.col(x).alias("x"),
+                                            "prediction")
+        curves = part if curves is None else curves.unionByName(part)
+    return curves

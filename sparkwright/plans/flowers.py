@@ -106,3 +106,119 @@ def flower_exact_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED,
     """Seeded split with exactly ``floor(train_share * n)`` training rows."""
     labelled = exact_split_labels(flowers(spark, root), train_share, ["sample_id"], seed)
     return labelled.select("sample_id", "split")
+
+
+# ---------------------------------------------------------------- classifiers
+
+def complete_flowers(spark: SparkSession, root: str) -> DataFrame:
+    return flowers(spark, root).dropna(subset=["species", *FLOWER_FEATURES])
+
+
+def _species_data(spark: SparkSession, root: str, seed: int = SPLIT_SEED):
+    """Complete rows with ``features``, a numeric ``label`` and the exact 75% split."""
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    data = exact_split_labels(complete_flowers(spark, root), TRAIN_SHARE, ["sample_id"], seed)
+    indexer = StringIndexer(inputCol="species", outputCol="label", stringOrderType="alphabetAsc").fit(data)
+    assembled = VectorAssembler(inputCols=FLOWER_FEATURES, outputCol="features").transform(indexer.transform(data))
+    assembled = assembled.cache()
+    train = assembled.where(F.col("split") == "train")
+    test = assembled.where(F.col("split") == "test")
+    return train, test, list(indexer.labels)
+
+
+def _species_names(labels: list[str]) -> F.Column:
+    return F.get(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int"))
+
+
+def flower_tree_classifier(spark: SparkSession, root: str, max_depth: int = 6) -> DataFrame:
+    """Entropy tree (depth 6) for species on the exact 75% split, one row per test sample.
+
+    Test accuracy and error rate are logged.
+    """
+    import logging
+
+    from sparkwright.models import trees
+
+    train, test, labels = _species_data(spark, root)
+    model = trees.tree_classifier("entropy", max_depth, 32).fit(train)
+    scored = model.transform(test).select("sample_id", "species", _species_names(labels).alias("prediction"))
+    out = scored.withColumn("correct", F.col("prediction") == F.col("species"))
+    acc = out.agg(F.avg(F.col("correct").cast("double"))).first()[0]
+    logging.getLogger(__name__).info("flower tree: accuracy %s, error rate %s", acc, None if acc is None else 1 - acc)
+    return out
+
+
+def flower_tree_depth_curve(spark: SparkSession, root: str, depths: range = range(1, 15)) -> DataFrame:
+    """Test accuracy and error rate of the entropy species tree for each depth."""
+    from sparkwright.models import trees, tuning
+
+    train, test, _ = _species_data(spark, root)
+
+    def fit_and_score(params):
+        model = trees.tree_classifier("entropy", params["max_depth"], 32).fit(train)
+        acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return acc, None
+
+    results = tuning.evaluate(tuning.grid(max_depth=list(depths)), fit_and_score)
+    return spark.createDataFrame([(r.params["max_depth"], r.metric, 1 - r.metric) for r in results],
+                                 "max_depth int, accuracy double, error_rate double")
+
+
+LOGISTIC_TOLS = [1e-4, 1e-3, 1e-2]
+LOGISTIC_CS = [0.4, 0.6, 0.8]
+
+
+def stratified_folds(df: DataFrame, label: str, key: str, folds: int, seed: int) -> DataFrame:
+    """Fold ``(rank within class) mod folds``, ranking each class by a seeded hash.
+
+    Each fold then holds each class's rows to within one row of an equal share.
+    """
+    from sparkwright.functions.random import uniform
+    from sparkwright.operators.ordering import global_rank
+
+    keyed = df.withColumn("_u", uniform(seed, key))
+    ranked = global_rank(keyed, [F.col("_u"), F.col(key)], rank_col="_r", partition_by=[label])
+    return ranked.withColumn("fold", ((F.col("_r") - 1) % folds).cast("int")).drop("_u", "_r")
+
+
+def flower_logistic_grid_search(spark: SparkSession, root: str, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Stratified three-fold search of multinomial L2 logistic regression over tol and C.
+
+    The objective ``0.5 |w|^2 + C * sum(cross-entropy)`` equals Spark's
+    ``mean(cross-entropy) + regParam / 2 * |w|^2`` with ``regParam = 1 / (C n)``,
+    ``n`` the training-fold size, without feature standardisation.
+    """
+    import time
+
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    from sparkwright.models import tuning
+
+    data = complete_flowers(spark, root)
+    data = StringIndexer(inputCol="species", outputCol="label", stringOrderType="alphabetAsc").fit(data).transform(data)
+    data = VectorAssembler(inputCols=FLOWER_FEATURES, outputCol="features").transform(data)
+    data = stratified_folds(data, "label", "sample_id", folds, seed).select("features", "label", "fold").cache()
+    parts = [(data.where(F.col("fold") != k).cache(), data.where(F.col("fold") == k).cache()) for k in range(folds)]
+    sizes = [tr.count() for tr, _ in parts]
+
+    def fit_and_score(params):
+        start = time.perf_counter()
+        accs = []
+        for (tr, held), n in zip(parts, sizes):
+            lr = LogisticRegression(family="multinomial", regParam=1.0 / (params["c"] * n), elasticNetParam=0.0,
+                                    standardization=False, tol=params["tol"], maxIter=1000)
+            scored = lr.fit(tr).transform(held)
+            accs.append(scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
+        mean = sum(accs) / len(accs)
+        std = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
+        return mean, None, (std, time.perf_counter() - start)
+
+    results = tuning.evaluate(tuning.grid(tol=LOGISTIC_TOLS, c=LOGISTIC_CS), fit_and_score)
+    rows = []
+    for r in results:
+        higher = sum(1 for o in results if o.metric > r.metric)
+        rows.append((r.params["tol"], r.params["c"], r.metric, r.extra[0], 1 + higher, r.extra[1]))
+    return spark.createDataFrame(
+        rows, "tol double, c double, mean_accuracy double, std_accuracy double, rank int, seconds double")
