@@ -1,0 +1,579 @@
+"""Small neural networks trained and scored on executors.
+
+Layers are fixed types - dense, 2-D convolution (SAME padding), 2 x 2 max
+pooling, flatten and dropout - with analytic NumPy gradients. Training data
+stays partitioned: every round, each partition runs a number of local
+mini-batch steps from the current parameters on its own rows, and the
+parameters (and optimizer moments) are averaged, weighted by rows. With a
+single partition this is exactly sequential mini-batch training. The
+averaging is a Spark aggregation over fixed-size parameter chunks, so no
+single task or the driver ever holds every partition's copy.
+
+Evaluation of the current parameters on held-out rows is fused into the same
+job as the next round of training.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkwright.operators.images import same_padding
+
+CHUNK = 1 << 16
+
+
+# ---------------------------------------------------------------- network description
+
+@dataclass
+class Layer:
+    kind: str                      # dense | conv | pool | flatten | dropout
+    units: int = 0                 # dense outputs / conv filters
+    size: int = 0                  # conv kernel side / pool side
+    relu: bool = False
+    keep: float = 1.0              # dropout keep probability
+
+
+@dataclass
+class Network:
+    input_shape: tuple[int, ...]   # (features,) or (H, W, C)
+    layers: list[Layer]
+    init_std: float = 0.1
+    init_bias: float = 0.1
+    zero_init: bool = False
+    names: list[str] = field(default_factory=list)
+    shapes: list[tuple[int, ...]] = field(default_factory=list)
+
+    def __post_init__(self):
+        shape = self.input_shape
+        for i, layer in enumerate(self.layers):
+            if layer.kind == "dense":
+                self.names += [f"w{i}", f"b{i}"]
+                self.shapes += [(int(np.prod(shape)), layer.units), (layer.units,)]
+                shape = (layer.units,)
+            elif layer.kind == "conv":
+                self.names += [f"w{i}", f"b{i}"]
+                self.shapes += [(layer.size, layer.size, shape[2], layer.units), (layer.units,)]
+                shape = (shape[0], shape[1], layer.units)
+            elif layer.kind == "pool":
+                shape = (math.ceil(shape[0] / 2), math.ceil(shape[1] / 2), shape[2])
+            elif layer.kind == "flatten":
+                shape = (int(np.prod(shape)),)
+
+    @property
+    def size(self) -> int:
+        return int(sum(np.prod(s) for s in self.shapes))
+
+    def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        out, pos = {}, 0
+        for n, s in zip(self.names, self.shapes):
+            k = int(np.prod(s))
+            out[n] = flat[pos:pos + k].reshape(s)
+            pos += k
+        return out
+
+    def pack(self, params: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([params[n].reshape(-1) for n in self.names])
+
+    def initial(self, seed: int) -> np.ndarray:
+        """Truncated-normal weights (two deviations, ``init_std``) and constant biases, or all zeros."""
+        if self.zero_init:
+            return np.zeros(self.size)
+        rng = np.random.default_rng(seed)
+        parts = []
+        for n, s in zip(self.names, self.shapes):
+            if n.startswith("w"):
+                w = rng.standard_normal(s)
+                while np.any(np.abs(w) > 2):
+                    bad = np.abs(w) > 2
+                    w[bad] = rng.standard_normal(int(bad.sum()))
+                parts.append((w * self.init_std).reshape(-1))
+            else:
+                parts.append(np.full(int(np.prod(s)), self.init_bias))
+        return np.concatenate(parts)
+
+
+# ---------------------------------------------------------------- layer kernels
+
+def _im2col(x: np.ndarray, k: int) -> np.ndarray:
+    """SAME-padded, stride-1 patches: (B, H, W, k*k*C)."""
+    b, h, w, c = x.shape
+    _, top, bottom = same_padding(h, k, 1)
+    _, left, right = same_padding(w, k, 1)
+    p = np.pad(x, ((0, 0), (top, bottom), (left, right), (0, 0)))
+    cols = np.empty((b, h, w, k, k, c), dtype=x.dtype)
+    for dy in range(k):
+        for dx in range(k):
+            cols[:, :, :, dy, dx, :] = p[:, dy:dy + h, dx:dx + w, :]
+    return cols.reshape(b, h, w, k * k * c)
+
+
+def _col2im(dcols: np.ndarray, shape: tuple[int, ...], k: int) -> np.ndarray:
+    b, h, w, c = shape
+    _, top, bottom = same_padding(h, k, 1)
+    _, left, right = same_padding(w, k, 1)
+    dp = np.zeros((b, h + top + bottom, w + left + right, c))
+    d = dcols.reshape(b, h, w, k, k, c)
+    for dy in range(k):
+        for dx in range(k):
+            dp[:, dy:dy + h, dx:dx + w, :] += d[:, :, :, dy, dx, :]
+    return dp[:, top:top + h, left:left + w, :]
+
+
+def _pool_forward(x: np.ndarray):
+    b, h, w, c = x.shape
+    oh, ow = math.ceil(h / 2), math.ceil(w / 2)
+    p = np.full((b, oh * 2, ow * 2, c), -np.inf)
+    p[:, :h, :w, :] = x
+    blocks = p.reshape(b, oh, 2, ow, 2, c)
+    out = blocks.max(axis=(2, 4))
+    return out, (blocks, out, x.shape)
+
+
+def _pool_backward(dout: np.ndarray, cache) -> np.ndarray:
+    """Each block's gradient goes to its first maximum (row-major order)."""
+    blocks, out, shape = cache
+    b, oh, _, ow, _, c = blocks.shape
+    flat = blocks.transpose(0, 1, 3, 5, 2, 4).reshape(b, oh, ow, c, 4)
+    d4 = np.zeros_like(flat)
+    np.put_along_axis(d4, flat.argmax(axis=-1)[..., None], dout[..., None], axis=-1)
+    full = d4.reshape(b, oh, ow, c, 2, 2).transpose(0, 1, 4, 2, 5, 3).reshape(b, oh * 2, ow * 2, c)
+    return full[:, :shape[1], :shape[2], :]
+
+
+def forward(net: Network, params: dict[str, np.ndarray], x: np.ndarray, rng: np.random.Generator | None = None,
+            keep_override: float | None = None, record: list | None = None):
+    """Logits of a batch, plus the caches for ``backward``.
+
+    Dropout is active only when ``rng`` is given; ``record`` collects each
+    layer's output for activation summaries.
+    """
+    a = x.reshape((x.shape[0],) + tuple(net.input_shape))
+    caches = []
+    for i, layer in enumerate(net.layers):
+        if layer.kind == "dense":
+            inp = a.reshape(a.shape[0], -1)
+            z = inp @ params[f"w{i}"] + params[f"b{i}"]
+            a = np.maximum(z, 0) if layer.relu else z
+            caches.append((inp, z))
+        elif layer.kind == "conv":
+            cols = _im2col(a, layer.size)
+            wmat = params[f"w{i}"].reshape(-1, layer.units)
+            z = cols @ wmat + params[f"b{i}"]
+            caches.append((cols, z, a.shape))
+            a = np.maximum(z, 0) if layer.relu else z
+        elif layer.kind == "pool":
+            a, cache = _pool_forward(a)
+            caches.append(cache)
+        elif layer.kind == "flatten":
+            caches.append(a.shape)
+            a = a.reshape(a.shape[0], -1)
+        elif layer.kind == "dropout":
+            keep = layer.keep if keep_override is None else keep_override
+            if rng is not None and keep < 1.0:
+                mask = (rng.random(a.shape) < keep) / keep
+                a = a * mask
+                caches.append(mask)
+            else:
+                caches.append(None)
+        if record is not None:
+            record.append((f"layer{i}_{layer.kind}", a))
+    return a, caches
+
+
+def softmax_cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """Summed cross-entropy from logits (log-sum-exp, never the log of 0) and d(sum)/d(logits)."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    lse = np.log(np.exp(shifted).sum(axis=1))
+    loss = float(np.sum(lse - shifted[np.arange(len(labels)), labels]))
+    grad = np.exp(shifted - lse[:, None])
+    grad[np.arange(len(labels)), labels] -= 1.0
+    return loss, grad
+
+
+def backward(net: Network, params: dict[str, np.ndarray], caches, dlogits: np.ndarray) -> dict[str, np.ndarray]:
+    grads = {}
+    d = dlogits
+    for i in range(len(net.layers) - 1, -1, -1):
+        layer, cache = net.layers[i], caches[i]
+        if layer.kind == "dense":
+            inp, z = cache
+            if layer.relu:
+                d = d * (z > 0)
+            grads[f"w{i}"] = inp.T @ d
+            grads[f"b{i}"] = d.sum(axis=0)
+            d = d @ params[f"w{i}"].T
+        elif layer.kind == "conv":
+            cols, z, shape = cache
+            if layer.relu:
+                d = d * (z > 0)
+            flat_d = d.reshape(-1, layer.units)
+            grads[f"w{i}"] = (cols.reshape(-1, cols.shape[-1]).T @ flat_d).reshape(params[f"w{i}"].shape)
+            grads[f"b{i}"] = flat_d.sum(axis=0)
+            dcols = d @ params[f"w{i}"].reshape(-1, layer.units).T
+            d = _col2im(dcols, shape, layer.size)
+        elif layer.kind == "pool":
+            d = _pool_backward(d, cache)
+        elif layer.kind == "flatten":
+            d = d.reshape(cache)
+        elif layer.kind == "dropout":
+            if cache is not None:
+                d = d * cache
+    return grads
+
+
+def loss_and_grad(net: Network, flat: np.ndarray, x: np.ndarray, y: np.ndarray, rng=None):
+    """Mean cross-entropy of a batch and its gradient as a flat vector."""
+    params = net.unpack(flat)
+    logits, caches = forward(net, params, x, rng)
+    loss, dlogits = softmax_cross_entropy(logits, y)
+    grads = backward(net, params, caches, dlogits / len(y))
+    return loss / len(y), net.pack(grads)
+
+
+# ---------------------------------------------------------------- optimizers
+
+@dataclass
+class Optimizer:
+    kind: str = "sgd"              # sgd | adam
+    rate: float = 0.01
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-8
+
+    def state_size(self, n: int) -> int:
+        return 2 * n if self.kind == "adam" else 0
+
+    def step(self, theta: np.ndarray, grad: np.ndarray, state: np.ndarray, t: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.kind == "sgd":
+            return theta - self.rate * grad, state
+        n = len(theta)
+        m = self.beta1 * state[:n] + (1 - self.beta1) * grad
+        v = self.beta2 * state[n:] + (1 - self.beta2) * grad * grad
+        mhat = m / (1 - self.beta1 ** t)
+        vhat = v / (1 - self.beta2 ** t)
+        return theta - self.rate * mhat / (np.sqrt(vhat) + self.eps), np.concatenate([m, v])
+
+
+# ---------------------------------------------------------------- distributed training
+
+# Fixed histogram edges for activations, so partition histograms add up.
+ACTIVATION_EDGES = np.array([-np.inf, -16, -8, -4, -2, -1, 0, 1, 2, 4, 8, 16, np.inf])
+
+
+def _rows_to_numpy(batches, features: str, label: str, role: str | None):
+    xs, ys, rs = [], [], []
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        col = b.column(features)
+        flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+        xs.append(flat.reshape(b.num_rows, -1))
+        ys.append(np.asarray(b.column(label).to_numpy(zero_copy_only=False), dtype=np.int64))
+        if role:
+            rs.append(np.asarray(b.column(role).to_numpy(zero_copy_only=False), dtype=np.int64))
+    if not xs:
+        return None
+    return np.concatenate(xs), np.concatenate(ys), (np.concatenate(rs) if rs else None)
+
+
+def _emit(kind: int, vec: np.ndarray):
+    """Fixed-size chunks of a vector as ``(kind, chunk, values)`` rows, built without Python lists."""
+    vec = np.asarray(vec, dtype=np.float64)
+    starts = np.arange(0, max(len(vec), 1), CHUNK)
+    offsets = np.append(np.minimum(starts, len(vec)), len(vec)).astype(np.int32)
+    values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(vec))
+    n = len(starts)
+    return pa.RecordBatch.from_arrays([pa.array(np.full(n, kind, dtype=np.int32)),
+                                       pa.array(np.arange(n, dtype=np.int32)), values],
+                                      names=["kind", "chunk", "values"])
+
+
+KIND_PARAMS, KIND_STATE, KIND_SUMS, KIND_MIN, KIND_MAX = 0, 1, 2, 3, 4
+
+
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    kind = int(pdf["kind"].iloc[0])
+    agg = _combine(kind, np.stack([np.asarray(v, dtype=np.float64) for v in pdf["values"]]))
+    return pd.DataFrame({"kind": [kind], "chunk": [int(pdf["chunk"].iloc[0])], "values": [agg]})
+
+
+# Up to this many partition copies of the parameters are summed on the driver.
+DRIVER_SUM_COPIES = 8
+
+
+def _combine(kind: int, stack: np.ndarray) -> np.ndarray:
+    if kind == KIND_MIN:
+        return stack.min(axis=0)
+    if kind == KIND_MAX:
+        return stack.max(axis=0)
+    return stack.sum(axis=0)
+
+
+def _gather(df: DataFrame, partitions: int) -> dict[int, np.ndarray]:
+    """Combine emitted chunks across partitions and reassemble one vector per kind.
+
+    With few partitions the chunks are collected as Arrow and combined on the
+    driver (at most ``DRIVER_SUM_COPIES`` copies); otherwise they are combined
+    per chunk by a grouped Spark job first, so each chunk meets in one task.
+    """
+    if partitions > DRIVER_SUM_COPIES:
+        df = df.groupBy("kind", "chunk").applyInPandas(_sum_chunks, "kind int, chunk int, values array<double>")
+    table = df.toArrow()
+    kinds = table.column("kind").to_numpy()
+    chunks = table.column("chunk").to_numpy()
+    values = table.column("values").combine_chunks()
+    parts: dict[tuple[int, int], list] = {}
+    for i in range(len(kinds)):
+        parts.setdefault((int(kinds[i]), int(chunks[i])), []).append(
+            values[i].values.to_numpy(zero_copy_only=False))
+    out: dict[int, list] = {}
+    for (kind, _chunk), arrays in sorted(parts.items()):
+        out.setdefault(kind, []).append(_combine(kind, np.stack(arrays)))
+    return {k: np.concatenate(v) for k, v in out.items()}
+
+
+@dataclass
+class RoundResult:
+    step: int
+    theta: np.ndarray
+    state: np.ndarray
+    metrics: dict[str, float]
+    activations: dict[str, dict] | None = None
+
+
+def train_rounds(data: DataFrame, net: Network, optimizer: Optimizer, steps: int, batch_size: int,
+                 steps_per_round: int, seed: int, features: str = "pixels", label: str = "label",
+                 role: str = "role", train_batch_metrics: bool = False, activation_summaries: bool = False,
+                 theta0: np.ndarray | None = None):
+    """Generator of ``RoundResult`` after each round of ``steps_per_round`` local steps.
+
+    ``data`` holds training rows (``role = 0``) and evaluation rows
+    (``role = 1``). Local batches are consecutive slices of a shuffled
+    order, reshuffled when exhausted. Each round's job first evaluates the incoming parameters on
+    the evaluation rows (loss sum, hits, count; with dropout off) and
+    optionally on one training batch, then trains. ``metrics`` of a round
+    describe the parameters at the start of that round; a final evaluation
+    round with no training closes the sequence.
+    """
+    spark = data.sparkSession
+    sc = spark.sparkContext
+    theta = net.initial(seed) if theta0 is None else np.array(theta0, dtype=float)
+    state = np.zeros(optimizer.state_size(len(theta)))
+    partitions = data.rdd.getNumPartitions()
+    done = 0
+    round_no = 0
+    while True:
+        todo = min(steps_per_round, steps - done)
+        bc = sc.broadcast((theta, state))
+        start_step = done
+
+        def run(batches, bc=bc, todo=todo, round_no=round_no, start_step=start_step):
+            from pyspark import TaskContext
+
+            loaded = _rows_to_numpy(batches, features, label, role)
+            if loaded is None:
+                return
+            x, y, r = loaded
+            th, st = bc.value
+            th, st = th.copy(), st.copy()
+            pid = TaskContext.get().partitionId() if TaskContext.get() else 0
+            rng = np.random.default_rng([seed, round_no, pid])
+            xt, yt = x[r == 0], y[r == 0]
+            xe, ye = x[r == 1], y[r == 1]
+            sums = []
+            params = net.unpack(th)
+            record = [] if activation_summaries else None
+            if len(ye):
+                logits = np.concatenate([forward(net, params, xe[i:i + 1024], None, 1.0,
+                                                 record if i == 0 else None)[0]
+                                         for i in range(0, len(ye), 1024)])
+                loss, _ = softmax_cross_entropy(logits, ye)
+                sums += [loss, float((logits.argmax(axis=1) == ye).sum()), float(len(ye))]
+            else:
+                sums += [0.0, 0.0, 0.0]
+            if train_batch_metrics and len(yt):
+                idx = rng.integers(0, len(yt), size=min(batch_size, len(yt)))
+                logits, _ = forward(net, params, xt[idx], None, 1.0)
+                loss, _ = softmax_cross_entropy(logits, yt[idx])
+                sums += [loss, float((logits.argmax(axis=1) == yt[idx]).sum()), float(len(idx))]
+            else:
+                sums += [0.0, 0.0, 0.0]
+            mins, maxs = [], []
+            if record is not None:
+                for _, act in record:
+                    flat = act.reshape(-1)
+                    hist = np.histogram(flat, bins=ACTIVATION_EDGES)[0] if flat.size else np.zeros(12)
+                    sums += [float(flat.size), float(flat.sum()), float((flat * flat).sum()), *hist.tolist()]
+                    mins.append(float(flat.min()) if flat.size else np.inf)
+                    maxs.append(float(flat.max()) if flat.size else -np.inf)
+            w = float(len(yt))
+            t = start_step
+            if len(yt) and todo > 0:
+                size = min(batch_size, len(yt))
+                order, pos = rng.permutation(len(yt)), 0
+                for _ in range(todo):
+                    if pos + size > len(yt):
+                        order, pos = rng.permutation(len(yt)), 0
+                    idx = order[pos:pos + size]
+                    pos += size
+                    _, grad = loss_and_grad(net, th, xt[idx], yt[idx], rng)
+                    t += 1
+                    th, st = optimizer.step(th, grad, st, t)
+            yield _emit(KIND_SUMS, np.array([w] + sums))
+            if w > 0 and todo > 0:
+                yield _emit(KIND_PARAMS, th * w)
+                if len(st):
+                    yield _emit(KIND_STATE, st * w)
+            if mins:
+                yield _emit(KIND_MIN, np.array(mins))
+                yield _emit(KIND_MAX, np.array(maxs))
+
+        got = _gather(data.mapInArrow(run, "kind int, chunk int, values array<double>"), partitions)
+        bc.unpersist()
+        s = got[KIND_SUMS]
+        weight = s[0]
+        metrics = {"eval_loss": float(s[1] / s[3]) if s[3] else None,
+                   "eval_accuracy": float(s[2] / s[3]) if s[3] else None,
+                   "train_loss": float(s[4] / s[6]) if s[6] else None,
+                   "train_accuracy": float(s[5] / s[6]) if s[6] else None}
+        acts = None
+        if activation_summaries and KIND_MIN in got:
+            acts = {}
+            per = 3 + 12
+            for j in range(len(got[KIND_MIN])):
+                block = s[7 + j * per: 7 + (j + 1) * per]
+                n = block[0]
+                mean = block[1] / n if n else 0.0
+                acts[f"activation{j}"] = {"mean": float(mean),
+                                          "std": float(math.sqrt(max(block[2] / n - mean * mean, 0.0))) if n else 0.0,
+                                          "max": float(got[KIND_MAX][j]), "min": float(got[KIND_MIN][j]),
+                                          "histogram": block[3:].tolist()}
+        yield RoundResult(done, theta, state, metrics, acts)
+        if todo <= 0:
+            return
+        if weight > 0 and KIND_PARAMS in got:
+            theta = got[KIND_PARAMS][:len(theta)] / weight
+            if KIND_STATE in got:
+                state = got[KIND_STATE][:len(state)] / weight
+        done += todo
+        round_no += 1
+
+
+def training_frame(train: DataFrame, evaluate: DataFrame | None, features: str = "pixels", label: str = "label",
+                   min_partition_rows: int = 5000) -> DataFrame:
+    """Training (role 0) and evaluation (role 1) rows, merged into partitions of useful size and cached.
+
+    Partitions are merged without a shuffle until each holds about
+    ``min_partition_rows`` rows, because averaging over tiny partitions biases
+    the parameters.
+    """
+    parts = train.select(features, F.col(label).cast("int").alias(label), F.lit(0).alias("role"))
+    if evaluate is not None:
+        parts = parts.unionByName(evaluate.select(features, F.col(label).cast("int").alias(label),
+                                                  F.lit(1).alias("role")))
+    n = parts.count()
+    k = max(1, min(parts.rdd.getNumPartitions(), n // max(1, min_partition_rows)))
+    return parts.coalesce(k).cache()
+
+
+# ---------------------------------------------------------------- scoring
+
+def score(df: DataFrame, net: Network, theta: np.ndarray, features: str = "pixels",
+          keep: Sequence[str] = ("image_id", "label"), top_k: int | None = None) -> DataFrame:
+    """``keep..., logits array<float>, prediction int`` (lowest index on ties), optionally ``in_top_<k>``.
+
+    Parameters are broadcast once; each task scores its rows in Arrow batches.
+    """
+    sc = df.sparkSession.sparkContext
+    bc = sc.broadcast(theta)
+    keep = list(keep)
+
+    def run(batches):
+        params = net.unpack(bc.value)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = np.asarray(b.column(features).flatten().to_numpy(zero_copy_only=False),
+                           dtype=np.float64).reshape(b.num_rows, -1)
+            logits, _ = forward(net, params, x, None, 1.0)
+            pred = logits.argmax(axis=1)
+            arrays = [b.column(c) for c in keep]
+            arrays += [pa.array(logits.astype(np.float32).tolist(), pa.list_(pa.float32())),
+                       pa.array(pred.astype(np.int32))]
+            names = keep + ["logits", "prediction"]
+            if top_k:
+                lab = np.asarray(b.column("label").to_numpy(zero_copy_only=False), dtype=np.int64)
+                greater = (logits > logits[np.arange(len(lab)), lab][:, None]).sum(axis=1)
+                arrays.append(pa.array(greater < top_k))
+                names.append(f"in_top_{top_k}")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    schema_fields = [f"{c} {dict(df.dtypes)[c]}" for c in keep] + ["logits array<float>", "prediction int"]
+    if top_k:
+        schema_fields.append(f"in_top_{top_k} boolean")
+    return df.select(*keep, features).mapInArrow(run, ", ".join(schema_fields))
+
+
+# ---------------------------------------------------------------- checkpoints
+
+def save_parameters(spark, net: Network, theta: np.ndarray, path: str) -> None:
+    """Parameters as a Parquet table ``(name, shape, values)``."""
+    params = net.unpack(theta)
+    rows = [(n, list(map(int, params[n].shape)), params[n].reshape(-1).astype(float).tolist()) for n in net.names]
+    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1) \
+        .write.mode("overwrite").parquet(path)
+
+
+def load_parameters(spark, net: Network, path: str) -> np.ndarray:
+    rows = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in spark.read.parquet(path).collect()}
+    return np.concatenate([rows[n] for n in net.names])
+
+
+class CheckpointKeeper:
+    """Writes ``step=<n>`` parameter folders and an index naming the latest; keeps the newest ``keep``."""
+
+    def __init__(self, spark, net: Network, folder: str, keep: int = 5):
+        self.spark, self.net, self.folder, self.keep = spark, net, folder.rstrip("/"), keep
+        self.steps: list[int] = []
+
+    def save(self, step: int, theta: np.ndarray) -> None:
+        save_parameters(self.spark, self.net, theta, f"{self.folder}/step={step}")
+        self.steps.append(step)
+        while len(self.steps) > self.keep:
+            self._remove(f"{self.folder}/step={self.steps.pop(0)}")
+        index = [(s, f"{self.folder}/step={s}", s == self.steps[-1]) for s in self.steps]
+        (self.spark.createDataFrame(index, "step int, path string, latest boolean").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.folder}/index"))
+
+    def _remove(self, path: str) -> None:
+        # Only folders this keeper wrote in this run are removed.
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def latest_checkpoint(spark, folder: str) -> tuple[int, str]:
+    """``(step, path)`` of the latest checkpoint named in the folder's index."""
+    row = spark.read.parquet(f"{folder.rstrip('/')}/index").where(F.col("latest")).first()
+    if row is None:
+        raise FileNotFoundError(f"no latest checkpoint in {folder}")
+    return int(row["step"]), row["path"]
+
+
+def weight_summaries(net: Network, theta: np.ndarray, bins: int = 10) -> list[tuple]:
+    """``(tensor, mean, std, max, min, histogram counts, histogram edges)`` per parameter tensor."""
+    out = []
+    for n, v in net.unpack(theta).items():
+        flat = v.reshape(-1)
+        counts, edges = np.histogram(flat, bins=bins)
+        out.append((n, float(flat.mean()), float(flat.std()), float(flat.max()), float(flat.min()),
+                    counts.tolist(), edges.tolist()))
+    return out
