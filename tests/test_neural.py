@@ -1,0 +1,71 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from sparkwright.models import neural
+from sparkwright.models.neural import Layer, Network, Optimizer
+
+
+def numeric_gradient(net, theta, x, y, eps=1e-6):
+    out = np.zeros_like(theta)
+    for i in range(len(theta)):
+        a, b = theta.copy(), theta.copy()
+        a[i] += eps
+        b[i] -= eps
+        out[i] = (neural.loss_and_grad(net, a, x, y)[0] - neural.loss_and_grad(net, b, x, y)[0]) / (2 * eps)
+    return out
+
+
+@pytest.mark.parametrize("net", [
+    Network((12,), [Layer("dense", 7, relu=True), Layer("dense", 3)]),
+    Network((5, 5, 1), [Layer("conv", 3, size=3, relu=True), Layer("pool"), Layer("conv", 2, size=3, relu=True),
+                        Layer("pool"), Layer("flatten"), Layer("dense", 4, relu=True), Layer("dense", 3)]),
+])
+def test_gradients_match_finite_differences(net):
+    rng = np.random.default_rng(0)
+    theta = net.initial(1) + rng.normal(0, 0.05, net.size)
+    x = rng.random((4, int(np.prod(net.input_shape))))
+    y = np.array([0, 1, 2, 1])
+    _, grad = neural.loss_and_grad(net, theta, x, y)
+    assert np.abs(numeric_gradient(net, theta, x, y) - grad).max() < 1e-6
+
+
+def test_cross_entropy_of_zero_logits():
+    loss, _ = neural.softmax_cross_entropy(np.zeros((1, 10)), np.array([3]))
+    assert loss == pytest.approx(2.302585, abs=1e-6)
+
+
+def test_distributed_training_learns_a_planted_rule(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    x = rng.random((600, 6))
+    y = (x[:, 0] > x[:, 1]).astype(int) + (x[:, 2] > 0.5).astype(int)
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i]), i % 5 == 0) for i in range(600)],
+                               "pixels array<double>, label int, held boolean").repartition(3)
+    data = neural.training_frame(df.where(~F.col("held")), df.where(F.col("held")), min_partition_rows=100)
+    assert data.rdd.getNumPartitions() > 1
+    net = Network((6,), [Layer("dense", 16, relu=True), Layer("dense", 3)])
+    results = list(neural.train_rounds(data, net, Optimizer("adam", 0.02), 400, 32, 100, 1))
+    assert results[-1].metrics["eval_accuracy"] > 0.85
+    assert results[-1].metrics["eval_accuracy"] > results[0].metrics["eval_accuracy"]
+
+
+def test_checkpoints_keep_latest_five(spark, tmp_path):
+    net = Network((3,), [Layer("dense", 2)])
+    keeper = neural.CheckpointKeeper(spark, net, str(tmp_path / "ckpt"), keep=5)
+    for step in range(100, 800, 100):
+        keeper.save(step, np.full(net.size, float(step)))
+    step, path = neural.latest_checkpoint(spark, str(tmp_path / "ckpt"))
+    assert step == 700
+    assert neural.load_parameters(spark, net, path) == pytest.approx(np.full(net.size, 700.0))
+    kept = sorted(p.name for p in (tmp_path / "ckpt").iterdir() if p.name.startswith("step="))
+    assert kept == [f"step={s}" for s in range(300, 800, 100)]
+
+
+def test_scoring_top_k_law(spark):
+    net = Network((4,), [Layer("dense", 5)])
+    df = spark.createDataFrame([(i, [float(i % 3), 1.0, 0.5, float(i % 2)], i % 5) for i in range(40)],
+                               "image_id long, pixels array<double>, label int")
+    scored = neural.score(df, net, net.initial(3), top_k=3).collect()
+    assert all(r.in_top_3 for r in scored if r.prediction == r.label)
+    for r in scored:
+        assert r.prediction == int(np.argmax(r.logits))
