@@ -25,7 +25,7 @@ def parse_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     fields = lines.select(whitespace_tokens(line_col).alias("f"))
     return (fields.where(F.size("f") >= 2)
-            .select(F.col("f")[0].alias("src"), F.col("f")[1].alias("dst"))
+            .select(F.get(F.col("f"), 0).alias("src"), F.get(F.col("f"), 1).alias("dst"))
             .distinct())
 
 

@@ -41,8 +41,8 @@ def kv_hash_entries(spark: SparkSession, root: str) -> DataFrame:
     f = kv_fields(spark, root).where(F.size("fields") >= 2)
     hash_name = F.element_at(F.create_map(*[F.lit(x) for kv in HASH_FOR_FILE.items() for x in kv]),
                              F.col("file_name"))
-    value = F.when(F.col("file_name") == "item_list.csv", F.col("text")).otherwise(F.col("fields")[1])
-    entries = f.select(hash_name.alias("hash_name"), F.col("fields")[0].alias("field"),
+    value = F.when(F.col("file_name") == "item_list.csv", F.col("text")).otherwise(F.get(F.col("fields"), 1))
+    entries = f.select(hash_name.alias("hash_name"), F.get(F.col("fields"), 0).alias("field"),
                        value.alias("value"), "line_id").where(F.col("hash_name").isNotNull())
     return latest_by(entries, ["hash_name", "field"], "line_id", ["value"]).select(
         "hash_name", "field", "value", "line_id")
@@ -72,8 +72,8 @@ FROM e WHERE hash_name IS NOT NULL GROUP BY hash_name, field
 
 
 def _history_entries(f: DataFrame) -> DataFrame:
-    return (f.select(F.col("fields")[0].alias("user"),
-                     F.explode(F.split(F.col("fields")[1], ",", -1)).alias("item"))
+    return (f.select(F.get(F.col("fields"), 0).alias("user"),
+                     F.explode(F.split(F.get(F.col("fields"), 1), ",", -1)).alias("item"))
             .where(F.col("item") != ""))
 
 
@@ -81,7 +81,7 @@ def item_history_cogroup(spark: SparkSession, root: str) -> DataFrame:
     """Per item key: all listed prices and all users whose history lists it."""
     f = kv_fields(spark, root)
     prices = (f.where((F.col("file_name") == "item_list.csv") & (F.size("fields") >= 4))
-              .select(F.col("fields")[0].alias("item"), F.col("fields")[3].alias("price")))
+              .select(F.get(F.col("fields"), 0).alias("item"), F.get(F.col("fields"), 3).alias("price")))
     users = _history_entries(f.where((F.col("file_name") == "user_history.csv") & (F.size("fields") >= 2)))
     return cogroup(prices, users, "item", "price", "user", "prices", "users")
 
@@ -104,14 +104,14 @@ def top_items_by_history(spark: SparkSession, root: str, k: int = 10) -> DataFra
     """The ``k`` items in the most users' current histories, with current titles."""
     f = kv_fields(spark, root)
     current = latest_by(f.where(F.col("file_name") == "user_history.csv")
-                        .select(F.col("fields")[0].alias("user"), "line_id", "fields"),
+                        .select(F.get(F.col("fields"), 0).alias("user"), "line_id", "fields"),
                         ["user"], "line_id", ["fields"])
-    items = (current.select("user", F.explode(F.array_distinct(F.split(F.col("fields")[1], ",", -1))).alias("item"))
+    items = (current.select("user", F.explode(F.array_distinct(F.split(F.get(F.col("fields"), 1), ",", -1))).alias("item"))
              .where(F.col("item") != ""))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("users"))
     titles = latest_by(f.where(F.col("file_name") == "item_list.csv")
-                       .select(F.col("fields")[0].alias("item"), "line_id", "fields"),
-                       ["item"], "line_id", ["fields"]).select("item", F.col("fields")[1].alias("title"))
+                       .select(F.get(F.col("fields"), 0).alias("item"), "line_id", "fields"),
+                       ["item"], "line_id", ["fields"]).select("item", F.get(F.col("fields"), 1).alias("title"))
     top = top_k(counts, k, [F.col("users").desc(), F.col("item").asc()])
     return (top.join(titles, "item", "left").select("rank", "item", "users", "title"))
 
