@@ -109,11 +109,15 @@ def top_items_by_history(spark: SparkSession, root: str, k: int = 10) -> DataFra
     items = (current.select("user", F.explode(F.array_distinct(F.split(F.get(F.col("fields"), 1), ",", -1))).alias("item"))
              .where(F.col("item") != ""))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("users"))
-    titles = latest_by(f.where(F.col("file_name") == "item_list.csv")
-                       .select(F.get(F.col("fields"), 0).alias("item"), "line_id", "fields"),
-                       ["item"], "line_id", ["fields"]).select("item", F.get(F.col("fields"), 1).alias("title"))
     top = top_k(counts, k, [F.col("users").desc(), F.col("item").asc()])
-    return (top.join(titles, "item", "left").select("rank", "item", "users", "title"))
+    # Only the k winning items need a title: their lines are picked out with the
+    # k-row top list broadcast (a fixed bound), before the latest-line reduction.
+    item_lines = (f.where(F.col("file_name") == "item_list.csv")
+                  .select(F.get(F.col("fields"), 0).alias("item"), "line_id", "fields")
+                  .join(F.broadcast(top.select("item")), "item"))
+    titles = latest_by(item_lines, ["item"], "line_id", ["fields"]).select(
+        "item", F.get(F.col("fields"), 1).alias("title"))
+    return top.join(titles, "item", "left").select("rank", "item", "users", "title")
 
 
 TOP_ITEMS_BY_HISTORY_SQL = r"""
