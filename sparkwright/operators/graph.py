@@ -76,6 +76,36 @@ def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85,
     return ranks
 
 
+def pagerank_until_stable(edges: DataFrame, tol: float = 1e-6, max_rounds: int = 50, damping: float = 0.85,
+                          checkpoint_every: int = 1) -> DataFrame:
+    """Naive damped PageRank repeated until no rank moves by more than ``tol``: ``(node, rank, rounds)``.
+
+    The update is the one of ``pagerank``; a node absent in one round counts
+    as rank 0 there. Only the largest change reaches the driver each round.
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    n = shuffle_partitions(spark)
+    weighted = _persist(weighted_edges(edges).repartition(n, "src"))
+    ranks = weighted.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
+    ranks = ranks.checkpoint(eager=True)
+    rounds = 0
+    while rounds < max_rounds:
+        rounds += 1
+        got = contributions(weighted, ranks)
+        new = got.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+        both = new.join(ranks.withColumnRenamed("rank", "old"), "node", "full")
+        both = both.select("node", "rank",
+                           F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))).alias("change"))
+        both = both.checkpoint(eager=True) if rounds % checkpoint_every == 0 else _persist(both)
+        change = both.agg(F.max("change")).first()[0] or 0.0
+        ranks = both.where(F.col("rank").isNotNull()).select("node", "rank")
+        if change <= tol:
+            break
+    weighted.unpersist()
+    return ranks.select("node", "rank", F.lit(rounds).alias("rounds"))
+
+
 def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rounds: int = 100,
               checkpoint_every: int = 1) -> DataFrame:
     """Undamped mass flow to a fixed point: ``(node, mass, rounds)``.

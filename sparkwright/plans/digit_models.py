@@ -201,3 +201,23 @@ def digits_fixed_layer_scoring(spark: SparkSession, root: str, seed: int = SEED)
     """
     net = mlp_network()
     return neural.score(digits(spark, root), net, net.initial(seed))
+
+
+def split_report(spark: SparkSession, root: str, net: Network, theta) -> DataFrame:
+    """Per split: images, accuracy and mean cross-entropy, from one scoring pass."""
+    from sparkwright.functions.arrays import log_softmax_loss
+
+    scored = neural.score(digits(spark, root), net, theta, keep=("image_id", "label", "split"))
+    logits = F.transform("logits", lambda v: v.cast("double"))
+    return (scored.groupBy("split")
+            .agg(F.count(F.lit(1)).alias("images"),
+                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                 F.avg(log_softmax_loss(logits, "label")).alias("loss")))
+
+
+def digits_softmax_overfit_check(spark: SparkSession, root: str, steps: int = 1000, batch: int = 100,
+                                 rate: float = 0.5) -> DataFrame:
+    """Softmax regression's accuracy and loss on train, validation and test side by side."""
+    net = softmax_network()
+    theta = _train(spark, root, net, Optimizer("sgd", rate), steps, batch, steps)
+    return split_report(spark, root, net, theta)

@@ -74,3 +74,9 @@ PAGERANK_SQL = _pagerank_sql()
 def stationary_flow(spark: SparkSession, root: str, tol: float = 1e-9, max_rounds: int = 100) -> DataFrame:
     """Undamped mass flow over the link graph to a fixed point, with rounds used."""
     return graph.mass_flow(link_edges(spark, root), tol=tol, max_rounds=max_rounds)
+
+
+def pagerank_converged(spark: SparkSession, root: str, tol: float = 1e-6, max_rounds: int = 50) -> DataFrame:
+    """Naive damped PageRank until the largest rank change is at most ``tol``: ``url, rank, rounds``."""
+    ranks = graph.pagerank_until_stable(link_edges(spark, root), tol=tol, max_rounds=max_rounds)
+    return ranks.select(F.col("node").alias("url"), "rank", "rounds")

@@ -87,3 +87,14 @@ def test_inbound_contributions_sum(spark, sf001):
     total = sum(r.contribution for r in links.inbound_contributions(spark, sf001).collect())
     sources = links.link_adjacency(spark, sf001).count()
     assert total == pytest.approx(sources)
+
+
+def test_pagerank_until_stable_is_a_fixed_point(spark):
+    edges = edges_of(spark, SMALL)
+    stable = graph.pagerank_until_stable(edges, tol=1e-10, max_rounds=200).collect()
+    ranks = {r.node: r.rank for r in stable}
+    assert stable[0].rounds < 200
+    again = graph.contributions(graph.weighted_edges(edges),
+                                spark.createDataFrame(list(ranks.items()), "node string, rank double")).collect()
+    nxt = {r.node: 0.15 + 0.85 * r.received for r in again}
+    assert nxt == pytest.approx(ranks, abs=1e-8)

@@ -98,3 +98,14 @@ def test_tree_curve_laws(spark):
     for d in (2, 4, 6):
         assert len({r.prediction for r in curve if r.max_depth == d}) <= 2 ** d
     assert max(abs(r.prediction - math.sin(r.x) - 0.025) for r in curve if r.max_depth == 6) < 0.2
+
+
+def test_split_reports(spark, sf001):
+    from sparkwright.plans import digit_models, digits
+
+    errors = {r.split: r for r in rentals.rental_tree_split_errors(spark, sf001).collect()}
+    assert set(errors) == {"train", "validation", "test"}
+    assert all(r.rmse == pytest.approx(r.mse ** 0.5) for r in errors.values())
+    report = {r.split: r for r in digit_models.digits_softmax_overfit_check(spark, sf001, steps=200).collect()}
+    assert sum(r.images for r in report.values()) == digits.digits(spark, sf001).count()
+    assert all(0 <= r.accuracy <= 1 and r.loss >= 0 for r in report.values())
