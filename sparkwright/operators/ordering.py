@@ -66,13 +66,16 @@ SINGLE_TASK_ROWS = 100_000
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], rank_col: str = "rank",
                 partition_by: Sequence[str] = (), num_ranges: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                single_task_rows: int = SINGLE_TASK_ROWS, known_rows: int | None = None) -> DataFrame:
     """1-based position of each row in ``order_by`` (per ``partition_by`` group), no gaps.
 
     After a size check, small inputs (at most ``single_task_rows``) use a
-    plain window; larger ones use range buckets and offsets.
+    plain window; larger ones use range buckets and offsets. Pass
+    ``known_rows`` when the row count is already known (it skips the check).
     """
-    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+    rows = known_rows if known_rows is not None else (
+        df.limit(single_task_rows + 1).count() if single_task_rows > 0 else None)
+    if rows is not None and rows <= single_task_rows:
         w = Window.partitionBy(*partition_by).orderBy(*order_by)
         return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
     ones = df.withColumn("_one", F.lit(1).cast("long"))

@@ -51,3 +51,19 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Se
     best = F.max_by(packed, F.col(order_col)).alias("_best")
     return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *value_cols]]))
+
+
+def row_checksum(df: DataFrame) -> tuple[int, int]:
+    """Order-free fingerprint of a table: row count and the sum of 64-bit row hashes.
+
+    One aggregation with map-side partial sums; the sum is kept as a decimal
+    so it cannot overflow.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same multiset of rows (by count and hash sum)."""
+    return row_checksum(a) == row_checksum(b.select(*a.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkwright.models import neural
 from sparkwright.models.neural import Layer, Network, Optimizer
 from sparkwright.plans.digits import digits
+from sparkwright.operators.relational import same_rows
 from sparkwright.session import fresh_dir
 
 log = logging.getLogger(__name__)
@@ -133,7 +134,7 @@ def digits_model_restore_score(spark: SparkSession, root: str, folder: str | Non
     scored = neural.score(test, net, theta, top_k=3).select("image_id", "label", "logits", "prediction", "in_top_3")
     if theta_before is not None:
         before = neural.score(test, net, theta_before, top_k=3).select(*scored.columns)
-        if before.exceptAll(scored).limit(1).count() or scored.exceptAll(before).limit(1).count():
+        if not same_rows(before, scored):
             raise RuntimeError("restored network scores differ from the trained network's")
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
                      F.avg(F.col("in_top_3").cast("double"))).first()

@@ -9,6 +9,7 @@ never concentrate in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from sparkwright.functions.random import poisson
 from sparkwright.functions.text import head_field, space_tokens, utf8_text, whitespace_tokens
 from sparkwright.operators.counting import by_count_then_word, token_counts, top_k
 from sparkwright.operators.ordering import global_rank
-from sparkwright.operators.relational import broadcast_if_small
+from sparkwright.operators.relational import broadcast_if_small, same_rows
 from sparkwright.session import fresh_dir
 from sparkwright.sources.tables import read_table
 
@@ -77,8 +78,8 @@ def word_frequency_ranking(spark: SparkSession, root: str) -> DataFrame:
     The ranking is distributed (range buckets plus per-bucket offsets), so a
     vocabulary of billions of tokens never meets in a single task.
     """
-    counts = word_count_space(spark, root)
-    ranked = global_rank(counts, by_count_then_word())
+    counts = word_count_space(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = global_rank(counts, by_count_then_word(), known_rows=counts.count())
     return ranked.select("rank", "word", "count")
 
 
@@ -103,7 +104,7 @@ def word_count_text_export(spark: SparkSession, root: str, path: str | None = No
     lines.write.option("lineSep", "\n").text(path)
     back = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     expected = counts.select(F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")).alias("line"))
-    if back.exceptAll(expected).limit(1).count() or expected.exceptAll(back).limit(1).count():
+    if not same_rows(back, expected):
         raise RuntimeError(f"exported word counts in {path} differ from the computed counts")
     return back
 
