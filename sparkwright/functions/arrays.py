@@ -61,3 +61,35 @@ def pixel_index(y: Column | int, x: Column | int, ch: Column | int, width: int,
 def last_as_double(fields: Column | str) -> Column:
     """The last field of a split record as a double (the label of a delimited row)."""
     return F.element_at(_c(fields), -1).cast("double")
+
+
+def relu_units(features: Column | str, weights: list[list[float]], biases: list[float]) -> Column:
+    """Sum over units ``u`` of ``max(x . w_u + b_u, 0)`` for a small fixed set of units."""
+    x = _c(features)
+    total = None
+    for w, b in zip(weights, biases):
+        dot = F.aggregate(F.zip_with(x, F.array(*[F.lit(float(v)) for v in w]), lambda a, c: a * c),
+                          F.lit(0.0), lambda acc, v: acc + v)
+        unit = F.greatest(dot + F.lit(float(b)), F.lit(0.0))
+        total = unit if total is None else total + unit
+    return total
+
+
+def dropout(values: Column | str, keep: float, seed: int | str, key: Column | str, step: int = 0) -> Column:
+    """Zero each element with probability ``1 - keep`` and scale survivors by ``1/keep``.
+
+    The keep decision is a hash of the seed, the row key, the step and the
+    element position, so it is reproducible and partition-independent.
+    ``keep = 1`` returns the values unchanged (scoring).
+    """
+    x = _c(values)
+    if keep >= 1.0:
+        return x
+    k = _c(key)
+
+    def keep_or_drop(v, i):
+        h = F.xxhash64(F.lit(f"{seed}:{step}"), k, i)
+        u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+        return F.when(u < F.lit(keep), v / F.lit(keep)).otherwise(F.lit(0.0))
+
+    return F.transform(x, keep_or_drop)

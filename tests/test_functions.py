@@ -58,3 +58,39 @@ def test_running_counts_with_state(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert [x for x in out if x] == [[("a", 2), ("b", 1)], [("b", 2)]]
+
+
+def test_relu_units_and_dropout(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [-1.0, 0.5])], "id long, x array<double>")
+    got = df.select(arrays.relu_units("x", [[1.0, 1.0], [2.0, -1.0]], [0.0, 0.5]).alias("r")).collect()
+    assert [r.r for r in got] == pytest.approx([3.0 + 0.5, 0.0 + 0.0])
+    big = spark.range(2000).select("id", F.array_repeat(F.lit(1.0), 50).alias("x"))
+    dropped = big.select(arrays.dropout("x", 0.9, 7, "id").alias("d"))
+    vals = [v for r in dropped.collect() for v in r.d]
+    assert all(v == 0.0 or abs(v - 1 / 0.9) < 1e-12 for v in vals)
+    share = sum(v > 0 for v in vals) / len(vals)
+    assert abs(share - 0.9) < 0.01
+    assert big.select(arrays.dropout("x", 1.0, 7, "id").alias("d")).first().d == [1.0] * 50
+
+
+def _png(path, width, height, rgb_rows):
+    """Write a tiny made-up RGB PNG without an imaging library."""
+    import struct
+    import zlib
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    raw = b"".join(b"\x00" + bytes(v for px in row for v in px) for row in rgb_rows)
+    png = (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
+           + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+    path.write_bytes(png)
+
+
+def test_read_image_files_gives_rgb(spark, tmp_path):
+    from sparkwright.sources.images import read_image_files
+
+    _png(tmp_path / "a.png", 2, 1, [[(10, 20, 30), (40, 50, 60)]])
+    row = read_image_files(spark, str(tmp_path)).first()
+    assert (row.height, row.width, row.channels) == (1, 2, 3)
+    assert row.pixels == [10.0, 20.0, 30.0, 40.0, 50.0, 60.0]
