@@ -63,12 +63,15 @@ def pixel_bin(x) -> F.Column:
 def digit_pixel_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Ten-bin histogram of pixel intensity per label (zero counts included).
 
-    Each image contributes a 10-entry count vector computed with array
-    expressions; only those vectors are exploded and summed.
+    Each pixel is binned once, each image then contributes a 10-entry count
+    vector computed with array expressions; only those vectors are exploded
+    and summed.
     """
-    counts = F.transform(F.sequence(F.lit(0), F.lit(9)),
-                         lambda b: F.size(F.filter("pixels", lambda x: pixel_bin(x) == b)))
-    per_image = digits(spark, root).select("label", F.posexplode(counts).alias("bin", "n"))
+    bins = F.transform("pixels", pixel_bin)
+    per_image = (digits(spark, root).select("label", bins.alias("bins"))
+                 .select("label", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(9)),
+                                                           lambda b: F.size(F.filter("bins", lambda x: x == b))))
+                         .alias("bin", "n")))
     return (per_image.groupBy("label", F.col("bin").cast("int").alias("bin"))
             .agg(F.sum("n").cast("long").alias("pixels")))
 
