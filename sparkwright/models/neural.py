@@ -48,6 +48,7 @@ class Network:
     init_std: float = 0.1
     init_bias: float = 0.1
     zero_init: bool = False
+    dtype: str = "float64"        # arithmetic precision of forward and backward passes
     names: list[str] = field(default_factory=list)
     shapes: list[tuple[int, ...]] = field(default_factory=list)
 
@@ -73,6 +74,7 @@ class Network:
 
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         out, pos = {}, 0
+        flat = flat.astype(self.dtype, copy=False)
         for n, s in zip(self.names, self.shapes):
             k = int(np.prod(s))
             out[n] = flat[pos:pos + k].reshape(s)
@@ -80,7 +82,7 @@ class Network:
         return out
 
     def pack(self, params: dict[str, np.ndarray]) -> np.ndarray:
-        return np.concatenate([params[n].reshape(-1) for n in self.names])
+        return np.concatenate([params[n].reshape(-1) for n in self.names]).astype(np.float64)
 
     def initial(self, seed: int) -> np.ndarray:
         """Truncated-normal weights (two deviations, ``init_std``) and constant biases, or all zeros."""
@@ -119,7 +121,7 @@ def _col2im(dcols: np.ndarray, shape: tuple[int, ...], k: int) -> np.ndarray:
     b, h, w, c = shape
     _, top, bottom = same_padding(h, k, 1)
     _, left, right = same_padding(w, k, 1)
-    dp = np.zeros((b, h + top + bottom, w + left + right, c))
+    dp = np.zeros((b, h + top + bottom, w + left + right, c), dtype=dcols.dtype)
     d = dcols.reshape(b, h, w, k, k, c)
     for dy in range(k):
         for dx in range(k):
@@ -155,7 +157,7 @@ def forward(net: Network, params: dict[str, np.ndarray], x: np.ndarray, rng: np.
     Dropout is active only when ``rng`` is given; ``record`` collects each
     layer's output for activation summaries.
     """
-    a = x.reshape((x.shape[0],) + tuple(net.input_shape))
+    a = x.reshape((x.shape[0],) + tuple(net.input_shape)).astype(net.dtype, copy=False)
     caches = []
     for i, layer in enumerate(net.layers):
         if layer.kind == "dense":
@@ -178,7 +180,7 @@ def forward(net: Network, params: dict[str, np.ndarray], x: np.ndarray, rng: np.
         elif layer.kind == "dropout":
             keep = layer.keep if keep_override is None else keep_override
             if rng is not None and keep < 1.0:
-                mask = (rng.random(a.shape) < keep) / keep
+                mask = ((rng.random(a.shape) < keep) / keep).astype(a.dtype)
                 a = a * mask
                 caches.append(mask)
             else:
@@ -233,8 +235,8 @@ def loss_and_grad(net: Network, flat: np.ndarray, x: np.ndarray, y: np.ndarray,
     """Mean cross-entropy of a batch and its gradient as a flat vector."""
     params = net.unpack(flat)
     logits, caches = forward(net, params, x, rng)
-    loss, dlogits = softmax_cross_entropy(logits, y)
-    grads = backward(net, params, caches, dlogits / len(y))
+    loss, dlogits = softmax_cross_entropy(logits.astype(np.float64), y)
+    grads = backward(net, params, caches, (dlogits / len(y)).astype(net.dtype))
     return loss / len(y), net.pack(grads)
 
 
