@@ -114,14 +114,16 @@ def complete_flowers(spark: SparkSession, root: str) -> DataFrame:
     return flowers(spark, root).dropna(subset=["species", *FLOWER_FEATURES])
 
 
-def _species_data(spark: SparkSession, root: str, seed: int = SPLIT_SEED):
+def _species_data(spark: SparkSession, root: str, seed: int = SPLIT_SEED, scope=None):
     """Complete rows with ``features``, a numeric ``label`` and the exact 75% split."""
     from pyspark.ml.feature import StringIndexer, VectorAssembler
 
     data = exact_split_labels(complete_flowers(spark, root), TRAIN_SHARE, ["sample_id"], seed)
     indexer = StringIndexer(inputCol="species", outputCol="label", stringOrderType="alphabetAsc").fit(data)
     assembled = VectorAssembler(inputCols=FLOWER_FEATURES, outputCol="features").transform(indexer.transform(data))
-    assembled = assembled.cache()
+    from sparkwright.session import CacheScope
+
+    assembled = (scope or CacheScope(release=False)).keep(assembled)
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
     return train, test, list(indexer.labels)
@@ -152,15 +154,17 @@ def flower_tree_classifier(spark: SparkSession, root: str, max_depth: int = 6) -
 def flower_tree_depth_curve(spark: SparkSession, root: str, depths: range = range(1, 15)) -> DataFrame:
     """Test accuracy and error rate of the entropy species tree for each depth."""
     from sparkwright.models import trees, tuning
+    from sparkwright.session import CacheScope
 
-    train, test, _ = _species_data(spark, root)
+    with CacheScope() as scope:
+        train, test, _ = _species_data(spark, root, scope=scope)
 
-    def fit_and_score(params):
-        model = trees.tree_classifier("entropy", params["max_depth"], 32).fit(train)
-        acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        return acc, None
+        def fit_and_score(params):
+            model = trees.tree_classifier("entropy", params["max_depth"], 32).fit(train)
+            acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            return acc, None
 
-    results = tuning.evaluate(tuning.grid(max_depth=list(depths)), fit_and_score)
+        results = tuning.evaluate(tuning.grid(max_depth=list(depths)), fit_and_score)
     return spark.createDataFrame([(r.params["max_depth"], r.metric, 1 - r.metric) for r in results],
                                  "max_depth int, accuracy double, error_rate double")
 
@@ -199,8 +203,12 @@ def flower_logistic_grid_search(spark: SparkSession, root: str, folds: int = 3,
     data = complete_flowers(spark, root)
     data = StringIndexer(inputCol="species", outputCol="label", stringOrderType="alphabetAsc").fit(data).transform(data)
     data = VectorAssembler(inputCols=FLOWER_FEATURES, outputCol="features").transform(data)
-    data = stratified_folds(data, "label", "sample_id", folds, seed).select("features", "label", "fold").cache()
-    parts = [(data.where(F.col("fold") != k).cache(), data.where(F.col("fold") == k).cache()) for k in range(folds)]
+    from sparkwright.session import CacheScope
+
+    scope = CacheScope()
+    data = scope.keep(stratified_folds(data, "label", "sample_id", folds, seed).select("features", "label", "fold"))
+    parts = [(scope.keep(data.where(F.col("fold") != k)), scope.keep(data.where(F.col("fold") == k)))
+             for k in range(folds)]
     sizes = [tr.count() for tr, _ in parts]
 
     def fit_and_score(params):
@@ -216,6 +224,7 @@ def flower_logistic_grid_search(spark: SparkSession, root: str, folds: int = 3,
         return mean, None, (std, time.perf_counter() - start)
 
     results = tuning.evaluate(tuning.grid(tol=LOGISTIC_TOLS, c=LOGISTIC_CS), fit_and_score)
+    scope.release()
     rows = []
     for r in results:
         higher = sum(1 for o in results if o.metric > r.metric)

@@ -70,3 +70,35 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+class CacheScope:
+    """Owns the frames a job caches, and releases them when the job is done with them.
+
+    Jobs whose result is built from driver-side values (metrics, chosen
+    parameters) release everything on exit; jobs that return a lazy frame
+    built on cached data keep it (``release=False``).
+    """
+
+    def __init__(self, release: bool = True):
+        self.release_on_exit = release
+        self.frames: list = []
+
+    def keep(self, df):
+        from pyspark import StorageLevel
+
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.frames.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames.clear()
+
+    def __enter__(self) -> CacheScope:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self.release_on_exit:
+            self.release()
