@@ -23,6 +23,10 @@ DEFAULT_CONF = {
     # Streaming state in RocksDB: large keyed state spills to local disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Upload each batch's state changes rather than full snapshots, and skip the
+    # extra lookup per write that exact state row counts would need.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Heap for a local-mode session, where the driver JVM also runs every task.
