@@ -24,15 +24,24 @@ def _name(c: Column | str) -> str:
     return c if isinstance(c, str) else str(c)
 
 
+# Inputs up to this many rows are ranked or summed in a single task (one job, no checkpoint).
+SINGLE_TASK_ROWS = 100_000
+
+
 def running_totals(df: DataFrame, order_by: Sequence[Column | str], sums: Sequence[str],
                    partition_by: Sequence[str] = (), suffix: str = "_before",
-                   num_ranges: int | None = None) -> DataFrame:
+                   num_ranges: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``<c><suffix>``: the sum of ``c`` over all rows strictly before each row.
 
     Rows are ordered by ``order_by`` within each ``partition_by`` group; the
     order should be total (ties are broken arbitrarily). Work is spread over
     ``num_ranges`` range partitions, so one huge group is split as well.
+    After a size check, inputs of at most ``single_task_rows`` rows use a
+    plain window instead.
     """
+    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}{suffix}") for c in sums])
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_ranges or shuffle_partitions(spark)
@@ -60,10 +69,6 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], sums: Sequen
                            for c in sums])
 
 
-# Inputs up to this many rows are ranked in a single task (one job, no checkpoint).
-SINGLE_TASK_ROWS = 100_000
-
-
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], rank_col: str = "rank",
                 partition_by: Sequence[str] = (), num_ranges: int | None = None,
                 single_task_rows: int = SINGLE_TASK_ROWS, known_rows: int | None = None) -> DataFrame:
@@ -79,5 +84,5 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], rank_col: str =
         w = Window.partitionBy(*partition_by).orderBy(*order_by)
         return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
     ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = running_totals(ones, order_by, ["_one"], partition_by, num_ranges=num_ranges)
+    ranked = running_totals(ones, order_by, ["_one"], partition_by, num_ranges=num_ranges, single_task_rows=0)
     return ranked.withColumn(rank_col, F.col("_one_before") + 1).drop("_one", "_one_before")

@@ -46,8 +46,9 @@ def test_odd_tables_match_sql(spark, odd_dir, job, sql):
 def test_entropy_and_best_split_goldens(spark):
     df = spark.createDataFrame([(float(x), y) for x, y in zip(range(1, 7), [0, 0, 1, 1, 2, 2])], "x double, y int")
     assert stats.entropy(df, "y").first()["entropy"] == pytest.approx(1.584963, abs=1e-6)
-    best = stats.best_split(stats.split_gains(df, ["x"], "y")).collect()
-    assert [(r.threshold, round(r.gain, 6)) for r in best] == [(3.0, 0.918296)]
+    for rows_limit in (0, 100):
+        best = stats.best_split(stats.split_gains(df, ["x"], "y", single_task_rows=rows_limit)).collect()
+        assert [(r.threshold, round(r.gain, 6)) for r in best] == [(3.0, 0.918296)]
     none = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, y int")
     assert stats.best_split(stats.split_gains(none, ["x"], "y")).count() == 0
 
@@ -56,7 +57,10 @@ def test_running_totals_match_pandas(spark):
     pdf = pd.DataFrame({"g": [i % 3 for i in range(500)], "k": [(i * 7919) % 1000 for i in range(500)],
                         "v": [i % 11 for i in range(500)]})
     df = spark.createDataFrame(pdf)
-    got = running_totals(df, [F.col("k").asc()], ["v"], partition_by=["g"], num_ranges=5).toPandas()
+    got = running_totals(df, [F.col("k").asc()], ["v"], partition_by=["g"], num_ranges=5,
+                         single_task_rows=0).toPandas()
+    small = running_totals(df, [F.col("k").asc()], ["v"], partition_by=["g"]).toPandas()
+    assert sorted(map(tuple, small.values.tolist())) == sorted(map(tuple, got.values.tolist()))
     want = pdf.sort_values(["g", "k"]).assign(v_before=lambda d: d.groupby("g")["v"].cumsum() - d["v"])
     merged = got.merge(want, on=["g", "k", "v"], suffixes=("", "_want"))
     assert len(merged) == 500
