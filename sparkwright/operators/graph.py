@@ -10,7 +10,7 @@ rounds.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import whitespace_tokens
@@ -151,7 +151,3 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
             break
     weighted.unpersist()
     return state.select("node", "mass", F.lit(rounds).alias("rounds"))
-
-
-def as_column(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
