@@ -286,16 +286,17 @@ def _rows_to_numpy(batches, features: str, label: str, role: str | None):
     return np.concatenate(xs), np.concatenate(ys), (np.concatenate(rs) if rs else None)
 
 
-def _emit(kind: int, vec: np.ndarray):
-    """Fixed-size chunks of a vector as ``(kind, chunk, values)`` rows, built without Python lists."""
+def _emit(kind: int, vec: np.ndarray, part: int = 0):
+    """Fixed-size chunks of a vector as ``(part, kind, chunk, values)`` rows, built without Python lists."""
     vec = np.asarray(vec, dtype=np.float64)
     starts = np.arange(0, max(len(vec), 1), CHUNK)
     offsets = np.append(np.minimum(starts, len(vec)), len(vec)).astype(np.int32)
     values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(vec))
     n = len(starts)
-    return pa.RecordBatch.from_arrays([pa.array(np.full(n, kind, dtype=np.int32)),
+    return pa.RecordBatch.from_arrays([pa.array(np.full(n, part, dtype=np.int32)),
+                                       pa.array(np.full(n, kind, dtype=np.int32)),
                                        pa.array(np.arange(n, dtype=np.int32)), values],
-                                      names=["kind", "chunk", "values"])
+                                      names=["part", "kind", "chunk", "values"])
 
 
 KIND_PARAMS, KIND_STATE, KIND_SUMS, KIND_MIN, KIND_MAX = 0, 1, 2, 3, 4
@@ -323,11 +324,17 @@ def _gather(df: DataFrame, partitions: int) -> dict[int, np.ndarray]:
     """Combine emitted chunks across partitions and reassemble one vector per kind.
 
     With few partitions the chunks are collected as Arrow and combined on the
-    driver (at most ``DRIVER_SUM_COPIES`` copies); otherwise they are combined
-    per chunk by a grouped Spark job first, so each chunk meets in one task.
+    driver (at most ``DRIVER_SUM_COPIES`` copies). Otherwise sums are combined
+    in a tree of Spark groups (``operators.vectors.tree_sum``) and minima and
+    maxima (a few scalars per partition) in one grouped step.
     """
     if partitions > DRIVER_SUM_COPIES:
-        df = df.groupBy("kind", "chunk").applyInPandas(_sum_chunks, "kind int, chunk int, values array<double>")
+        from sparkwright.operators.vectors import tree_sum
+
+        sums = df.where(~F.col("kind").isin(KIND_MIN, KIND_MAX))
+        extremes = df.where(F.col("kind").isin(KIND_MIN, KIND_MAX)).groupBy("kind", "chunk").applyInPandas(
+            _sum_chunks, "kind int, chunk int, values array<double>")
+        df = tree_sum(sums, ["kind", "chunk"], partitions).unionByName(extremes)
     table = df.toArrow()
     kinds = table.column("kind").to_numpy()
     chunks = table.column("chunk").to_numpy()
@@ -429,16 +436,16 @@ def train_rounds(data: DataFrame, net: Network, optimizer: Optimizer, steps: int
                     _, grad = loss_and_grad(net, th, xt[idx], yt[idx], rng)
                     t += 1
                     th, st = optimizer.step(th, grad, st, t)
-            yield _emit(KIND_SUMS, np.array([w] + sums))
+            yield _emit(KIND_SUMS, np.array([w] + sums), pid)
             if w > 0 and todo > 0:
-                yield _emit(KIND_PARAMS, th * w)
+                yield _emit(KIND_PARAMS, th * w, pid)
                 if len(st):
-                    yield _emit(KIND_STATE, st * w)
+                    yield _emit(KIND_STATE, st * w, pid)
             if mins:
-                yield _emit(KIND_MIN, np.array(mins))
-                yield _emit(KIND_MAX, np.array(maxs))
+                yield _emit(KIND_MIN, np.array(mins), pid)
+                yield _emit(KIND_MAX, np.array(maxs), pid)
 
-        got = _gather(data.mapInArrow(run, "kind int, chunk int, values array<double>"), partitions)
+        got = _gather(data.mapInArrow(run, "part int, kind int, chunk int, values array<double>"), partitions)
         bc.unpersist()
         s = got[KIND_SUMS]
         weight = s[0]

@@ -122,35 +122,45 @@ SELECT image_id, list(m ORDER BY bi, bj) AS pixels FROM b GROUP BY image_id
 
 
 def _partial_gram(batches):
+    """One task's ``X'X``, emitted as upper-triangle rows ``(part, i, values = G[i, i:])``."""
+    from pyspark import TaskContext
+
     acc = None
     for b in batches:
         if b.num_rows == 0:
             continue
-        flat = b.column("pixels").combine_chunks() if hasattr(b.column("pixels"), "combine_chunks") else b.column("pixels")
-        x = np.asarray(flat.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(b.num_rows, PIXELS)
+        x = np.asarray(b.column("pixels").flatten().to_numpy(zero_copy_only=False),
+                       dtype=np.float64).reshape(b.num_rows, PIXELS)
         g = x.T @ x
         acc = g if acc is None else acc + g
     if acc is None:
         return
-    iu, ju = np.triu_indices(PIXELS)
-    yield pa.RecordBatch.from_arrays([pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)),
-                                      pa.array(acc[iu, ju])], names=["i", "j", "value"])
+    part = TaskContext.get().partitionId() if TaskContext.get() else 0
+    values = pa.array([acc[i, i:] for i in range(PIXELS)], pa.list_(pa.float64()))
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(PIXELS, part, dtype=np.int32)),
+                                      pa.array(np.arange(PIXELS, dtype=np.int32)), values],
+                                     names=["part", "i", "values"])
 
 
 def digit_pixel_gram(spark: SparkSession, root: str) -> DataFrame:
     """``X'X`` over the training digits as ``(i, j, value)`` for all 784 x 784 pairs.
 
     Each task multiplies its own rows into a partial matrix (upper triangle
-    only, by symmetry); partial matrices are summed per cell with map-side
-    combining, and the lower triangle is mirrored at the end.
+    only, by symmetry, one row vector per pixel ``i``). Partials are summed in
+    a tree of at most 32 per group (``operators.vectors.tree_sum``), so no
+    task receives more than 32 partial rows however many partitions there
+    are; the lower triangle is mirrored at the end.
     """
+    from sparkwright.operators.vectors import tree_sum
+
     train = digits(spark, root).where(F.col("split") == "train").select("pixels")
-    partial = train.mapInArrow(_partial_gram, "i int, j int, value double")
-    upper = partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    parts = train.rdd.getNumPartitions()
+    partial = train.mapInArrow(_partial_gram, "part int, i int, values array<double>")
+    rows = tree_sum(partial, ["i"], parts)
+    upper = rows.select("i", F.posexplode("values").alias("k", "value")).select(
+        "i", (F.col("i") + F.col("k")).cast("int").alias("j"), "value")
     lower = upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
-    cells = upper.unionByName(lower)
-    # Each task emits every upper-triangle cell, zeros included, so all pairs appear.
-    return cells
+    return upper.unionByName(lower)
 
 
 DIGIT_PIXEL_GRAM_SQL = r"""

@@ -94,3 +94,17 @@ def test_read_image_files_gives_rgb(spark, tmp_path):
     row = read_image_files(spark, str(tmp_path)).first()
     assert (row.height, row.width, row.channels) == (1, 2, 3)
     assert row.pixels == [10.0, 20.0, 30.0, 40.0, 50.0, 60.0]
+
+
+def test_tree_sum_matches_direct_sum(spark):
+    import numpy as np
+
+    from sparkwright.operators.vectors import tree_sum
+
+    rng = np.random.default_rng(2)
+    rows = [(p, k, rng.random(5).tolist()) for p in range(100) for k in range(3)]
+    df = spark.createDataFrame(rows, "part int, k int, values array<double>")
+    got = {r.k: np.array(r["values"]) for r in tree_sum(df, ["k"], 100, fanout=4).collect()}
+    for k in range(3):
+        want = np.sum([v for p, kk, v in rows if kk == k], axis=0)
+        assert np.allclose(got[k], want)

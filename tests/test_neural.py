@@ -69,3 +69,17 @@ def test_scoring_top_k_law(spark):
     assert all(r.in_top_3 for r in scored if r.prediction == r.label)
     for r in scored:
         assert r.prediction == int(np.argmax(r.logits))
+
+
+def test_parameter_averaging_over_many_partitions(spark):
+    rng = np.random.default_rng(6)
+    x = rng.random((400, 4))
+    y = (x[:, 0] + x[:, 1] > 1).astype(int)
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i])) for i in range(400)],
+                               "pixels array<double>, label int").repartition(12)
+    data = neural.training_frame(df, df, min_partition_rows=10)
+    assert data.rdd.getNumPartitions() > neural.DRIVER_SUM_COPIES
+    net = Network((4,), [Layer("dense", 8, relu=True), Layer("dense", 2)])
+    results = list(neural.train_rounds(data, net, Optimizer("adam", 0.05), 120, 16, 40, 2))
+    assert results[-1].metrics["eval_accuracy"] > 0.85
+    assert results[-1].metrics["eval_accuracy"] > results[0].metrics["eval_accuracy"]
