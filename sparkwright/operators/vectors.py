@@ -32,10 +32,11 @@ def _summer(keys: Sequence[str], with_part: bool):
     return combine
 
 
-def tree_sum(partials: DataFrame, keys: Sequence[str], parts: int, fanout: int = FANOUT) -> DataFrame:
-    """Element-wise sums of ``values`` per ``keys`` from ``(part, keys..., values)`` rows.
+def tree_reduce(partials: DataFrame, keys: Sequence[str], parts: int, fanout: int = FANOUT) -> DataFrame:
+    """Sum ``(part, keys..., values)`` partials in tree levels until at most ``fanout`` parts remain.
 
-    ``parts`` is the number of distinct ``part`` ids (source partitions).
+    ``parts`` is the number of distinct ``part`` ids (source partitions). The
+    result has the same columns; each key has at most ``fanout`` rows left.
     """
     keys = list(keys)
     types = dict(partials.dtypes)
@@ -46,4 +47,13 @@ def tree_sum(partials: DataFrame, keys: Sequence[str], parts: int, fanout: int =
                  .groupBy("part", *keys)
                  .applyInPandas(_summer(keys, True), f"part int, {key_schema}, values array<double>"))
         n = math.ceil(n / fanout)
+    return level
+
+
+def tree_sum(partials: DataFrame, keys: Sequence[str], parts: int, fanout: int = FANOUT) -> DataFrame:
+    """Element-wise sums of ``values`` per ``keys`` from ``(part, keys..., values)`` rows."""
+    keys = list(keys)
+    types = dict(partials.dtypes)
+    key_schema = ", ".join(f"{k} {types[k]}" for k in keys)
+    level = tree_reduce(partials, keys, parts, fanout)
     return level.groupBy(*keys).applyInPandas(_summer(keys, False), f"{key_schema}, values array<double>")

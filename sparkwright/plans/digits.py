@@ -146,19 +146,21 @@ def digit_pixel_gram(spark: SparkSession, root: str) -> DataFrame:
     """``X'X`` over the training digits as ``(i, j, value)`` for all 784 x 784 pairs.
 
     Each task multiplies its own rows into a partial matrix (upper triangle
-    only, by symmetry, one row vector per pixel ``i``). Partials are summed in
-    a tree of at most 32 per group (``operators.vectors.tree_sum``), so no
-    task receives more than 32 partial rows however many partitions there
-    are; the lower triangle is mirrored at the end.
+    only, by symmetry, one row vector per pixel ``i``). With many partitions
+    the partials are first summed in a tree of at most 32 per group
+    (``operators.vectors.tree_reduce``); the at most 32 left per row are
+    exploded into cells and summed by a JVM aggregation. The lower triangle
+    is mirrored at the end.
     """
-    from sparkwright.operators.vectors import tree_sum
+    from sparkwright.operators.vectors import tree_reduce
 
     train = digits(spark, root).where(F.col("split") == "train").select("pixels")
     parts = train.rdd.getNumPartitions()
     partial = train.mapInArrow(_partial_gram, "part int, i int, values array<double>")
-    rows = tree_sum(partial, ["i"], parts)
-    upper = rows.select("i", F.posexplode("values").alias("k", "value")).select(
-        "i", (F.col("i") + F.col("k")).cast("int").alias("j"), "value")
+    reduced = tree_reduce(partial, ["i"], parts)
+    cells = reduced.select("i", F.posexplode("values").alias("k", "value"))
+    upper = (cells.groupBy("i", (F.col("i") + F.col("k")).cast("int").alias("j"))
+             .agg(F.sum("value").alias("value")))
     lower = upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
     return upper.unionByName(lower)
 
