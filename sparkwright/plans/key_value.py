@@ -49,8 +49,19 @@ def kv_hash_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kv_hash_load(spark: SparkSession, root: str) -> DataFrame:
-    """Winning hash entries; ``sources.sinks.load_hashes`` writes them to a store."""
-    return kv_hash_entries(spark, root)
+    """Winning hash entries, written to the store named by ``sparkwright.kv.client_factory``.
+
+    The setting is ``module:function`` returning a client with ``pipeline()``
+    (``hset``/``execute``); writes go in pipelined batches per partition.
+    Without it the entries are returned unwritten.
+    """
+    from sparkwright.sources.sinks import factory_from_setting, load_hashes
+
+    entries = kv_hash_entries(spark, root)
+    factory = spark.conf.get("sparkwright.kv.client_factory", None)
+    if factory:
+        load_hashes(entries, factory_from_setting(factory))
+    return entries
 
 
 _KV_FIELDS_SQL = r"""

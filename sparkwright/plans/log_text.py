@@ -217,17 +217,23 @@ def kafka_payload(spark: SparkSession, root: str) -> DataFrame:
 def kafka_publish_lines(spark: SparkSession, root: str) -> DataFrame:
     """Build the message payload and, when a broker is configured, publish it.
 
-    The broker comes from the session settings ``sparkwright.kafka.bootstrap``
-    and ``sparkwright.kafka.topic`` and is written through Spark's Kafka
-    source; without them the payload is returned unsent. ``publish_messages``
-    sends through any injected client instead.
+    Session settings choose the way out: ``sparkwright.kafka.producer_factory``
+    (``module:function`` returning a client with ``send``/``flush``) sends
+    through that client, batched and flushed per partition;
+    ``sparkwright.kafka.bootstrap`` writes through Spark's Kafka source. The
+    topic is ``sparkwright.kafka.topic``. Without either, the payload is
+    returned unsent.
     """
+    from sparkwright.sources.sinks import factory_from_setting, publish_messages, publish_with_connector
+
     payload = kafka_payload(spark, root)
+    topic = spark.conf.get("sparkwright.kafka.topic", "log-lines")
+    factory = spark.conf.get("sparkwright.kafka.producer_factory", None)
     servers = spark.conf.get("sparkwright.kafka.bootstrap", None)
-    if servers:
-        from sparkwright.sources.sinks import publish_with_connector
-
-        publish_with_connector(payload, spark.conf.get("sparkwright.kafka.topic", "log-lines"), servers)
+    if factory:
+        publish_messages(payload, topic, factory_from_setting(factory))
+    elif servers:
+        publish_with_connector(payload, topic, servers)
     return payload
 
 

@@ -8,6 +8,7 @@ task ends, so a failed task is simply retried by Spark.
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Callable
 from typing import Any
 
@@ -79,3 +80,13 @@ def load_hashes(entries: DataFrame, client_factory: Callable[[], Any], batch_row
             close()
 
     entries.select(hash_col, field_col, value_col).foreachPartition(write_partition)
+
+
+def factory_from_setting(spec: str) -> Callable[[], Any]:
+    """Resolve ``"package.module:function"`` to the client factory it names.
+
+    The module must be importable on the executors (installed, or shipped with
+    ``addPyFile``).
+    """
+    module, _, attr = spec.partition(":")
+    return getattr(importlib.import_module(module), attr)

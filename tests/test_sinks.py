@@ -72,3 +72,70 @@ def test_hash_load_batches_and_last_line_wins(spark, sf001, tmp_path):
     expected = {(r.hash_name, r.field): r.value for r in entries.collect()}
     assert written == expected
     assert os.path.getsize(out) > 0
+
+
+STANDIN_MODULE = '''
+import json
+
+
+class Producer:
+    """Stand-in broker client made up for the test; appends messages to a file."""
+
+    def __init__(self):
+        self.buffer = []
+
+    def send(self, topic, value=None, key=None):
+        self.buffer.append({"topic": topic, "key": key, "value": value.decode("utf-8")})
+
+    def flush(self):
+        with open(OUT + ".kafka", "a", encoding="utf-8") as f:
+            f.writelines(json.dumps(m) + "\\n" for m in self.buffer)
+        self.buffer = []
+
+
+class Store:
+    """Stand-in key/value client made up for the test; appends pipelines to a file."""
+
+    def pipeline(self):
+        class Pipe:
+            ops = []
+
+            def hset(self, name, field, value):
+                self.ops.append([name, field, value])
+
+            def execute(self):
+                with open(OUT + ".kv", "a", encoding="utf-8") as f:
+                    f.write(json.dumps(self.ops) + "\\n")
+                self.ops = []
+
+        return Pipe()
+
+
+def producer():
+    return Producer()
+
+
+def store():
+    return Store()
+'''
+
+
+def test_jobs_send_through_configured_factories(spark, sf001, tmp_path):
+    out = str(tmp_path / "sent")
+    module = tmp_path / "standin_clients_for_sinks.py"
+    module.write_text(f"OUT = {out!r}\n" + STANDIN_MODULE, encoding="utf-8")
+    spark.sparkContext.addPyFile(str(module))
+    sys.path.insert(0, str(tmp_path))
+    try:
+        spark.conf.set("sparkwright.kafka.producer_factory", "standin_clients_for_sinks:producer")
+        spark.conf.set("sparkwright.kv.client_factory", "standin_clients_for_sinks:store")
+        log_text.kafka_publish_lines(spark, sf001)
+        key_value.kv_hash_load(spark, sf001)
+    finally:
+        spark.conf.unset("sparkwright.kafka.producer_factory")
+        spark.conf.unset("sparkwright.kv.client_factory")
+        sys.path.remove(str(tmp_path))
+    sent = [json.loads(x) for x in open(out + ".kafka", encoding="utf-8")]
+    assert len(sent) == log_text.log_lines(spark, sf001).count()
+    written = {(n, f): v for line in open(out + ".kv", encoding="utf-8") for n, f, v in json.loads(line)}
+    assert written == {(r.hash_name, r.field): r.value for r in key_value.kv_hash_entries(spark, sf001).collect()}
