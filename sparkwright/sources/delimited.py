@@ -23,7 +23,9 @@ def all_string_schema(columns: Sequence[str]) -> str:
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "\t") -> DataFrame:
-    return spark.read.schema(all_string_schema(columns)).option("header", True).option("sep", sep).csv(path)
+    """Headered files through Spark's CSV reader; a doubled quote inside a quoted field is one quote."""
+    return (spark.read.schema(all_string_schema(columns)).option("header", True).option("sep", sep)
+            .option("quote", '"').option("escape", '"').csv(path))
 
 
 def read_raw_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "\t") -> DataFrame:

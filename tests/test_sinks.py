@@ -139,3 +139,20 @@ def test_jobs_send_through_configured_factories(spark, sf001, tmp_path):
     assert len(sent) == log_text.log_lines(spark, sf001).count()
     written = {(n, f): v for line in open(out + ".kv", encoding="utf-8") for n, f, v in json.loads(line)}
     assert written == {(r.hash_name, r.field): r.value for r in key_value.kv_hash_entries(spark, sf001).collect()}
+
+
+def test_quoted_files_read_back_both_ways(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sparkwright.sources.delimited import read_delimited, read_raw_delimited, write_quoted_delimited
+    from sparkwright.sources.tables import PAGE_COLUMNS, read_table
+
+    pages = read_table(spark, sf001, "site_pages")
+    path = str(tmp_path / "pages")
+    write_quoted_delimited(pages, path, "\t", files=3)
+    cleaned = pages.select(*[F.regexp_replace(c, "\r\n|[\r\n\t]", " ").alias(c) for c in PAGE_COLUMNS])
+    parsed = read_delimited(spark, path, PAGE_COLUMNS)
+    assert sorted(parsed.collect()) == sorted(cleaned.collect())
+    raw = read_raw_delimited(spark, path, PAGE_COLUMNS)
+    unquoted = cleaned.select(*[F.translate(c, '"', "").alias(c) for c in PAGE_COLUMNS])
+    assert sorted(raw.collect()) == sorted(unquoted.collect())
