@@ -101,6 +101,16 @@ def digit_box_filter(spark: SparkSession, root: str) -> DataFrame:
         _box_sum, "image_id bigint, pixels array<float>")
 
 
+DIGIT_BOX_FILTER_SQL = r"""
+WITH c AS (SELECT image_id, z[1] // 28 AS y, z[1] % 28 AS x, z[2]::DOUBLE AS v
+           FROM (SELECT image_id, unnest(list_zip(range(784), pixels)) AS z FROM digit_images)),
+o AS (SELECT a.image_id, a.y, a.x, sum(b.v) AS s FROM c a JOIN c b
+      ON a.image_id = b.image_id AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1
+      GROUP BY ALL)
+SELECT image_id, list(s::FLOAT ORDER BY y, x) AS pixels FROM o GROUP BY image_id
+"""
+
+
 def _pool_digits(batches):
     for pdf in batches:
         out = images.max_pool(images.stack_square(pdf["pixels"], SIDE), 2, 2)
@@ -219,3 +229,14 @@ def photo_max_pool(spark: SparkSession, root: str) -> DataFrame:
     """2 x 2 max pooling with stride 2 per channel; padded cells ignored."""
     return photos(spark, root).mapInPandas(
         _photo_pool, "photo_id bigint, out_height int, out_width int, channels int, pixels array<float>")
+
+
+PHOTO_MAX_POOL_SQL = r"""
+WITH p AS (SELECT photo_id, height, width, channels, unnest(list_zip(range(len(pixels)), pixels)) AS z FROM photos),
+c AS (SELECT photo_id, height, width, channels, (z[1] // channels) // width AS y, (z[1] // channels) % width AS x,
+             z[1] % channels AS ch, z[2] AS v FROM p),
+m AS (SELECT photo_id, height, width, channels, y // 2 AS i, x // 2 AS j, ch, max(v) AS v FROM c GROUP BY ALL)
+SELECT photo_id, ((height + 1) // 2)::INTEGER AS out_height, ((width + 1) // 2)::INTEGER AS out_width,
+       channels, list(v ORDER BY i, j, ch) AS pixels
+FROM m GROUP BY photo_id, height, width, channels
+"""

@@ -30,6 +30,8 @@ SQL_CASES = [
     (digits.digit_pixel_summary, digits.DIGIT_PIXEL_SUMMARY_SQL),
     (digits.digit_pixel_histogram, digits.DIGIT_PIXEL_HISTOGRAM_SQL),
     (digits.digit_max_pool, digits.DIGIT_MAX_POOL_SQL),
+    (digits.digit_box_filter, digits.DIGIT_BOX_FILTER_SQL),
+    (digits.photo_max_pool, digits.PHOTO_MAX_POOL_SQL),
 ]
 
 
