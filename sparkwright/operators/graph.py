@@ -10,7 +10,7 @@ rounds.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import whitespace_tokens
@@ -119,7 +119,7 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
     edges (co-partitioned on the node), and every joined row emits its share
     to the target plus a self row carrying its part of the old mass, so one
     aggregation yields the new mass, the old mass and the change. Only that
-    scalar change reaches the driver, observed during the round's own job.
+    scalar change reaches the driver.
     The state is checkpointed every ``checkpoint_every`` rounds (default
     every round: re-analysing a plan that is many rounds deep costs more
     than writing the small state).
@@ -143,15 +143,9 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
                      .groupBy(F.col("p.node").alias("node"))
                      .agg(F.sum("p.add").alias("mass"), F.sum("p.old").alias("old")))
         new_state = new_state.select("node", "mass", F.abs(F.col("mass") - F.col("old")).alias("change"))
-        # The largest change is observed while the round is materialised: no extra job.
-        seen = Observation(f"mass-flow-{rounds}")
-        new_state = new_state.observe(seen, F.max("change").alias("max_change"))
-        if rounds % checkpoint_every == 0:
-            new_state = new_state.checkpoint(eager=True)
-        else:
-            new_state = _persist(new_state)
-            new_state.count()
-        change = seen.get.get("max_change") or 0.0
+        new_state = (new_state.checkpoint(eager=True) if rounds % checkpoint_every == 0
+                     else _persist(new_state))
+        change = new_state.agg(F.max("change")).first()[0] or 0.0
         state.unpersist()
         state = new_state.drop("change")
         if change <= tol:

@@ -240,3 +240,29 @@ SELECT photo_id, ((height + 1) // 2)::INTEGER AS out_height, ((width + 1) // 2):
        channels, list(v ORDER BY i, j, ch) AS pixels
 FROM m GROUP BY photo_id, height, width, channels
 """
+
+
+PHOTO_LINE_FEATURE_MAPS_SQL = r"""
+WITH g AS (SELECT photo_id, (height + 1) // 2 AS oh, (width + 1) // 2 AS ow,
+                  greatest(((height + 1) // 2 - 1) * 2 + 7 - height, 0) // 2 AS top,
+                  greatest(((width + 1) // 2 - 1) * 2 + 7 - width, 0) // 2 AS lft FROM photos),
+cells AS (SELECT photo_id, (z[1] // channels) // width AS yy, (z[1] // channels) % width AS xx, z[2]::DOUBLE AS v
+          FROM (SELECT photo_id, channels, width, unnest(list_zip(range(len(pixels)), pixels)) AS z FROM photos)),
+px AS (SELECT photo_id, yy, xx, sum(v) AS v FROM cells GROUP BY ALL),
+pg AS (SELECT px.*, g.oh, g.ow, g.top, g.lft FROM px JOIN g USING (photo_id)),
+vert AS (SELECT photo_id, y * ow + (xx + lft - 3) // 2 AS q, v
+         FROM (SELECT *, unnest(range(greatest(0, (yy + top - 5) // 2), least(oh - 1, (yy + top) // 2) + 1)) AS y
+               FROM pg WHERE xx + lft - 3 >= 0 AND (xx + lft - 3) % 2 = 0 AND (xx + lft - 3) // 2 < ow)),
+horz AS (SELECT photo_id, ((yy + top - 3) // 2) * ow + x AS q, v
+         FROM (SELECT *, unnest(range(greatest(0, (xx + lft - 5) // 2), least(ow - 1, (xx + lft) // 2) + 1)) AS x
+               FROM pg WHERE yy + top - 3 >= 0 AND (yy + top - 3) % 2 = 0 AND (yy + top - 3) // 2 < oh)),
+vs AS (SELECT photo_id, q, sum(v) AS v FROM vert GROUP BY ALL),
+hs AS (SELECT photo_id, q, sum(v) AS v FROM horz GROUP BY ALL),
+grid AS (SELECT photo_id, oh, ow, unnest(range(oh * ow)) AS q FROM g)
+SELECT grid.photo_id, grid.oh::INTEGER AS out_height, grid.ow::INTEGER AS out_width,
+       list(coalesce(vs.v, 0)::FLOAT ORDER BY grid.q) AS vertical,
+       list(coalesce(hs.v, 0)::FLOAT ORDER BY grid.q) AS horizontal
+FROM grid LEFT JOIN vs ON vs.photo_id = grid.photo_id AND vs.q = grid.q
+          LEFT JOIN hs ON hs.photo_id = grid.photo_id AND hs.q = grid.q
+GROUP BY grid.photo_id, grid.oh, grid.ow
+"""
