@@ -32,6 +32,7 @@ SQL_CASES = [
     (digits.digit_max_pool, digits.DIGIT_MAX_POOL_SQL),
     (digits.digit_box_filter, digits.DIGIT_BOX_FILTER_SQL),
     (digits.photo_max_pool, digits.PHOTO_MAX_POOL_SQL),
+    (digits.photo_line_feature_maps, digits.PHOTO_LINE_FEATURE_MAPS_SQL),
 ]
 
 
