@@ -80,3 +80,31 @@ def pagerank_converged(spark: SparkSession, root: str, tol: float = 1e-6, max_ro
     """Naive damped PageRank until the largest rank change is at most ``tol``: ``url, rank, rounds``."""
     ranks = graph.pagerank_until_stable(link_edges(spark, root), tol=tol, max_rounds=max_rounds)
     return ranks.select(F.col("node").alias("url"), "rank", "rounds")
+
+
+def link_degree_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Pages per out-degree and per in-degree (``direction, degree, pages``), zeros included.
+
+    Shows how concentrated the link graph is before ranking it: each edge adds
+    to its source's out-degree and its target's in-degree in one aggregation
+    (partial counts per task keep hub pages from skewing it).
+    """
+    edges = link_edges(spark, root)
+    ends = (edges.select(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i"))
+            .unionByName(edges.select(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i"))))
+    degrees = ends.groupBy("node").agg(F.sum("o").cast("long").alias("out"), F.sum("i").cast("long").alias("inn"))
+    both = degrees.select(F.explode(F.array(
+        F.struct(F.lit("out").alias("direction"), F.col("out").alias("degree")),
+        F.struct(F.lit("in").alias("direction"), F.col("inn").alias("degree")))).alias("d"))
+    return both.groupBy("d.direction", "d.degree").agg(F.count(F.lit(1)).alias("pages"))
+
+
+LINK_DEGREE_HISTOGRAM_SQL = r"""
+WITH e AS (""" + PARSE_LINKS_SQL + r"""),
+n AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+d AS (SELECT n.node, (SELECT count(*) FROM e WHERE e.src = n.node) AS o,
+             (SELECT count(*) FROM e WHERE e.dst = n.node) AS i FROM n)
+SELECT 'out' AS direction, o::BIGINT AS degree, count(*)::BIGINT AS pages FROM d GROUP BY o
+UNION ALL
+SELECT 'in' AS direction, i::BIGINT AS degree, count(*)::BIGINT AS pages FROM d GROUP BY i
+"""

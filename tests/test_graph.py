@@ -10,6 +10,7 @@ SQL_CASES = [
     (links.link_adjacency, links.LINK_ADJACENCY_SQL),
     (links.inbound_contributions, links.INBOUND_CONTRIBUTIONS_SQL),
     (links.pagerank, links.PAGERANK_SQL),
+    (links.link_degree_histogram, links.LINK_DEGREE_HISTOGRAM_SQL),
     (key_value.kv_hash_load, key_value.KV_HASH_LOAD_SQL),
     (key_value.item_history_cogroup, key_value.ITEM_HISTORY_COGROUP_SQL),
     (key_value.top_items_by_history, key_value.TOP_ITEMS_BY_HISTORY_SQL),
