@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sparkwright.session import ship_package
+
 
 def apply_to_columns(df: DataFrame, fn: Callable[[pd.Series], pd.Series], cols: Sequence[str],
                      return_type: str) -> DataFrame:
     """Apply one vectorised function to many columns, keeping names and column order."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, return_type)
     return df.select(*[udf(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
@@ -30,6 +33,7 @@ def reduce_by_key_with(df: DataFrame, key: str, value: str, fn: Callable[[pd.Ser
     one partial value per key and partition is shuffled; the partials are then
     folded per key (``applyInPandas``).
     """
+    ship_package(df.sparkSession)
     schema = f"{key} {dict(df.dtypes)[key]}, {value} {value_type}"
 
     def partial(batches):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.features import column_moments, scaled
+from sparkwright.session import ship_package
 
 INTERCEPT = "intercept"
 
@@ -228,6 +229,7 @@ def sgd_fit(df: DataFrame, features: Sequence[str], target: str, epochs: int = 5
     merged (without a shuffle) until each holds about ``min_partition_rows``
     rows, because averaging the local optima of tiny partitions is biased.
     """
+    ship_package(df.sparkSession)
     features = list(features)
     data = df.select(*[F.col(c).cast("double") for c in features], F.col(target).cast("double")).dropna()
     n = data.count()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.operators.images import same_padding
+from sparkwright.session import ship_package
 
 CHUNK = 1 << 16
 
@@ -373,6 +374,7 @@ def train_rounds(data: DataFrame, net: Network, optimizer: Optimizer, steps: int
     round with no training closes the sequence.
     """
     spark = data.sparkSession
+    ship_package(spark)
     sc = spark.sparkContext
     theta = net.initial(seed) if theta0 is None else np.array(theta0, dtype=float)
     state = np.zeros(optimizer.state_size(len(theta)))
@@ -501,6 +503,7 @@ def score(df: DataFrame, net: Network, theta: np.ndarray, features: str = "pixel
 
     Parameters are broadcast once; each task scores its rows in Arrow batches.
     """
+    ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
     bc = sc.broadcast(theta)
     keep = list(keep)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.session import ship_package
+
 FANOUT = 32
 
 
@@ -38,6 +40,7 @@ def tree_reduce(partials: DataFrame, keys: Sequence[str], parts: int, fanout: in
     ``parts`` is the number of distinct ``part`` ids (source partitions). The
     result has the same columns; each key has at most ``fanout`` rows left.
     """
+    ship_package(partials.sparkSession)
     keys = list(keys)
     types = dict(partials.dtypes)
     key_schema = ", ".join(f"{k} {types[k]}" for k in keys)

@@ -106,3 +106,37 @@ class CacheScope:
     def __exit__(self, *exc) -> None:
         if self.release_on_exit:
             self.release()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sparkwright`` importable in the Python workers of this Spark context.
+
+    The package is zipped once per application into the checkpoint folder
+    (through the cluster's file system) and registered with ``addPyFile``, so
+    tasks that run Python (Arrow-batched kernels, training, sinks) can import
+    it whatever the executors have installed.
+    """
+    import io
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, os.path.join("sparkwright", str(path.relative_to(package))))
+    target = f"{fresh_dir(spark, 'package')}/sparkwright.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    stream = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+    stream.write(bytearray(buffer.getvalue()))
+    stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

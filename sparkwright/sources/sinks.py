@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from sparkwright.session import ship_package
+
 
 def publish_messages(payload: DataFrame, topic: str, producer_factory: Callable[[], Any],
                      key_col: str = "msg_key", value_col: str = "msg_value",
@@ -25,6 +27,8 @@ def publish_messages(payload: DataFrame, topic: str, producer_factory: Callable[
     fails the task, which Spark retries.
     """
 
+    ship_package(payload.sparkSession)
+
     def send_partition(rows):
         producer = producer_factory()
         sent = 0
@@ -62,6 +66,8 @@ def load_hashes(entries: DataFrame, client_factory: Callable[[], Any], batch_row
     pipeline round trip carries ``batch_rows`` writes.
     """
 
+    ship_package(entries.sparkSession)
+
     def write_partition(rows):
         client = client_factory()
         pipe = client.pipeline()

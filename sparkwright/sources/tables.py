@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkwright.session import ship_package
+
 PAGE_NUMERIC_COLUMNS = [
     "alchemy_category_score", "avglinksize", "commonlinkratio_1", "commonlinkratio_2",
     "commonlinkratio_3", "commonlinkratio_4", "compression_ratio", "embed_ratio",
@@ -50,6 +52,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under folder ``root`` with its declared schema."""
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -71,6 +74,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     files become new micro-batches); a single file is streamed from its
     parent folder through a file-name filter.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
