@@ -1,11 +1,10 @@
 """Global orderings that stay distributed.
 
 A window over the whole table (``row_number().over(Window.orderBy(...))``)
-moves every row into one task. Here the rows are range-partitioned on the
-sort key, each range is numbered and summed locally, and each range then adds
-the totals of the ranges before it - a table with one row per range. The
-range-partitioned data is checkpointed so that both uses see identical ranges
-and the lineage is cut.
+moves every row into one task. Here the rows are range-partitioned and sorted on
+the sort key and written once to the checkpoint folder. Each range then numbers
+its own rows by their place in it, and adds the totals of the ranges before it -
+a table with one row per range and group. Tables of every size take this plan.
 """
 
 from __future__ import annotations
@@ -15,74 +14,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwright.session import checkpoint_root, shuffle_partitions
+from sparkwright.session import checkpointed, shuffle_partitions
 
-_RANGE = "_range_id"
+_RANGE, _ROW = "_range_id", "_range_row"
 
 
-def _name(c: Column | str) -> str:
-    return c if isinstance(c, str) else str(c)
+def _ranged(df: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str],
+            num_ranges: int | None) -> DataFrame:
+    """``df`` in sorted range partitions, with the range of each row and its place in the range."""
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*partition_by, *order_by]]
+    n = num_ranges or shuffle_partitions(df.sparkSession)
+    ranged = checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    # The generated id holds the partition above its lower 33 bits, and the row's place in them.
+    return (ranged.withColumn(_RANGE, F.spark_partition_id())
+            .withColumn(_ROW, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
 
 
-# Inputs up to this many rows are ranked or summed in a single task (one job, no checkpoint).
-SINGLE_TASK_ROWS = 100_000
+def _join_per_range(rows: DataFrame, per_range: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per range and group (null groups included)."""
+    extra = [c for c in per_range.columns if c not in (_RANGE, *partition_by)]
+    right = per_range.select(*extra, *[F.col(c).alias(f"{c}_of_range") for c in (_RANGE, *partition_by)])
+    # Without groups there is one row per range partition: bounded by the partition count.
+    right = right if partition_by else F.broadcast(right)
+    same = F.col(_RANGE) == F.col(f"{_RANGE}_of_range")
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_of_range"))
+    return rows.join(right, same).select(*rows.columns, *extra)
 
 
 def running_totals(df: DataFrame, order_by: Sequence[Column | str], sums: Sequence[str],
                    partition_by: Sequence[str] = (), suffix: str = "_before",
-                   num_ranges: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                   num_ranges: int | None = None) -> DataFrame:
     """Add ``<c><suffix>``: the sum of ``c`` over all rows strictly before each row.
 
     Rows are ordered by ``order_by`` within each ``partition_by`` group; the
     order should be total (ties are broken arbitrarily). Work is spread over
     ``num_ranges`` range partitions, so one huge group is split as well.
-    After a size check, inputs of at most ``single_task_rows`` rows use a
-    plain window instead.
     """
-    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}{suffix}") for c in sums])
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_ranges or shuffle_partitions(spark)
-    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).checkpoint(eager=True)
-    ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
-
-    local_w = (Window.partitionBy(_RANGE, *partition_by).orderBy(*order_by)
+    ranged = _ranged(df, order_by, partition_by, num_ranges)
+    local_w = (Window.partitionBy(_RANGE, *partition_by).orderBy(_ROW)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select("*", *[F.coalesce(F.sum(c).over(local_w), F.lit(0)).alias(f"_{c}_local")
                                  for c in sums])
-
     totals = ranged.groupBy(_RANGE, *partition_by).agg(*[F.sum(c).alias(f"_{c}_range") for c in sums])
     prev_w = (Window.partitionBy(*partition_by).orderBy(_RANGE)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(_RANGE, *partition_by,
                             *[F.coalesce(F.sum(f"_{c}_range").over(prev_w), F.lit(0)).alias(f"_{c}_offset")
                               for c in sums])
-    if not partition_by:
-        # One row per range partition: bounded by the partition count.
-        offsets = F.broadcast(offsets)
-    joined = local.join(offsets, [_RANGE, *partition_by])
+    joined = _join_per_range(local, offsets, partition_by)
     return joined.select(*[F.col(c) for c in df.columns],
                          *[(F.col(f"_{c}_local") + F.col(f"_{c}_offset")).alias(f"{c}{suffix}")
                            for c in sums])
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], rank_col: str = "rank",
-                partition_by: Sequence[str] = (), num_ranges: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS, known_rows: int | None = None) -> DataFrame:
+                partition_by: Sequence[str] = (), num_ranges: int | None = None) -> DataFrame:
     """1-based position of each row in ``order_by`` (per ``partition_by`` group), no gaps.
 
-    After a size check, small inputs (at most ``single_task_rows``) use a
-    plain window; larger ones use range buckets and offsets. Pass
-    ``known_rows`` when the row count is already known (it skips the check).
+    A row's rank is its place in its range, less the place where its group
+    begins there, plus the group's rows in earlier ranges; rows are not
+    shuffled again for it.
     """
-    rows = known_rows if known_rows is not None else (
-        df.limit(single_task_rows + 1).count() if single_task_rows > 0 else None)
-    if rows is not None and rows <= single_task_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = running_totals(ones, order_by, ["_one"], partition_by, num_ranges=num_ranges, single_task_rows=0)
-    return ranked.withColumn(rank_col, F.col("_one_before") + 1).drop("_one", "_one_before")
+    ranged = _ranged(df, order_by, partition_by, num_ranges)
+    spans = ranged.groupBy(_RANGE, *partition_by).agg(F.min(_ROW).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    prev_w = Window.partitionBy(*partition_by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(_RANGE, *partition_by,
+                         (F.coalesce(F.sum("_rows").over(prev_w), F.lit(0)) - F.col("_first")).alias("_shift"))
+    ranked = _join_per_range(ranged, spans, partition_by)
+    return ranked.select(*[F.col(c) for c in df.columns if c != rank_col],
+                         (F.col(_ROW) + F.col("_shift") + 1).alias(rank_col))

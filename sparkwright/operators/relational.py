@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest measured size a side may have to be shipped whole to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring its size in bytes.
 
-    A side larger than ``max_rows`` is returned unchanged and joined by
-    shuffle (AQE can still switch strategy at run time).
+    The size is the summed length of the rows written as JSON, which is above
+    their size in memory for most columns. A larger side is returned unchanged
+    and joined by shuffle (AQE can still switch strategy at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,

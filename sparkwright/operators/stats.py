@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.operators.ordering import SINGLE_TASK_ROWS, running_totals
+from sparkwright.operators.ordering import running_totals
 from sparkwright.operators.relational import broadcast_if_small
+from sparkwright.session import checkpointed
 
 MAX_CLASSES = 10_000
 
@@ -86,8 +87,7 @@ def _gain_columns(left: list[Column], right: list[Column]) -> list[Column]:
     return [nl.cast("long").alias("left_rows"), nr.cast("long").alias("right_rows"), gain.alias("gain")]
 
 
-def split_gains(df: DataFrame, features: Sequence[str], label: str,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def split_gains(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Gain of ``x < t`` against ``x >= t`` for every feature and observed value ``t``.
 
     Rows are first reduced to class counts per ``(feature, value)``; the counts
@@ -101,10 +101,9 @@ def split_gains(df: DataFrame, features: Sequence[str], label: str,
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("p"))
     points = (stacked.select(label, "p.feature", "p.value")
               .where(F.col(label).isNotNull() & F.col("value").isNotNull()))
-    per_value = points.groupBy("feature", "value").agg(*_class_count_columns(label, classes))
+    per_value = checkpointed(points.groupBy("feature", "value").agg(*_class_count_columns(label, classes)))
     sums = [f"_c{i}" for i in range(k)]
-    left = running_totals(per_value, [F.col("value").asc()], sums, partition_by=["feature"],
-                          single_task_rows=single_task_rows)
+    left = running_totals(per_value, [F.col("value").asc()], sums, partition_by=["feature"])
     totals = per_value.groupBy("feature").agg(*[F.sum(c).alias(f"{c}_all") for c in sums])
     joined = left.join(broadcast_if_small(totals), "feature")
     lcols = [F.col(f"{c}_before") for c in sums]

@@ -22,7 +22,6 @@ def test_auc_with_ties_matches_pair_count(spark):
     want = np.mean([1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg)])
     row = auc_table(df, "s", "y").first()
     assert row.auc == pytest.approx(want)
-    assert auc_table(df, "s", "y", single_task_rows=0).first().auc == pytest.approx(want)
 
 
 def test_auc_empty_class_is_null(spark):

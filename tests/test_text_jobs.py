@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
@@ -52,15 +53,14 @@ def test_sender_split(spark):
     assert [(r.n, r.l) for r in got] == [("alice", "login now"), ("bob", None), ("", "lead"), ("", None)]
 
 
-def test_ranking_distributed_path_equals_window(spark, sf001):
+def test_ranking_over_ranges_equals_one_window(spark, sf001):
     from sparkwright.operators.ordering import global_rank
 
     counts = log_text.word_count_space(spark, sf001)
-    fast = global_rank(counts, by_count_then_word())
-    ranged = global_rank(counts, by_count_then_word(), single_task_rows=0, num_ranges=7)
-    assert sorted(fast.collect()) == sorted(ranged.collect())
-    ranks = sorted(r["rank"] for r in ranged.collect())
-    assert ranks == list(range(1, len(ranks) + 1))
+    ranged = global_rank(counts, by_count_then_word(), num_ranges=7)
+    window = Window.orderBy(*by_count_then_word())
+    whole = counts.withColumn("rank", F.row_number().over(window).cast("long"))
+    assert sorted(whole.collect()) == sorted(ranged.collect())
 
 
 def test_bootstrap_laws(spark, sf001):
