@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.decontamination import contaminated
+from sparkwright.llm.html_text import extract_main_text
 from sparkwright.llm.language import language, train
 from sparkwright.llm.mixing import mix_sources
 from sparkwright.llm.near_duplicates import near_duplicates
 from sparkwright.llm.quality import resample
 from sparkwright.llm.sharding import shard_documents
+from sparkwright.llm.vectors import near_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +57,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def quality_selection(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likelihood ratio of good text to raw text, and whether resampling selects it."""
     return resample(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page, without menus, notices, adverts and other furniture."""
+    return extract_main_text(_table(spark, root, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The number of near-equal vectors of every embedding at a cosine of 0.95, and its group."""
+    return near_vectors(_table(spark, root, "embeddings"))
