@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.decontamination import contaminated
 from sparkwright.llm.html_text import extract_main_text
 from sparkwright.llm.language import language, train
+from sparkwright.llm.language_model import score_texts
 from sparkwright.llm.mixing import mix_sources
 from sparkwright.llm.near_duplicates import near_duplicates
 from sparkwright.llm.quality import resample
 from sparkwright.llm.sharding import shard_documents
+from sparkwright.llm.token_files import read_tokens, write_tokens
 from sparkwright.llm.vectors import near_vectors
+from sparkwright.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +72,22 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The number of near-equal vectors of every embedding at a cosine of 0.95, and its group."""
     return near_vectors(_table(spark, root, "embeddings"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of six of seven folds of the corpus."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scores = score_texts(docs, _fold(7) != 2)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of every document as compressed files and read place, count and checksum back from them.
+
+    The vocabulary is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    path = fresh_dir(spark, "tokens")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    write_tokens(_table(spark, root, "documents"), path, os.path.join(folder, "byte_bpe_50k.json"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
