@@ -22,9 +22,8 @@ from sparkwright.session import checkpointed
 RANGES = 4096
 
 
-def quality_weight(text: str) -> Column:
+def quality_weight(text: str, words: Column) -> Column:
     """From 1 to 4: documents with fewer runs of digits and symbols per word weigh more."""
-    words = word_count(text)
     runs = F.coalesce(F.regexp_count(text, F.lit(r"[^\p{L}\s]+")), F.lit(0))
     return F.lit(1.0) + F.lit(3.0) * words / F.greatest(words + runs, F.lit(1))
 
@@ -66,10 +65,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     source is a source of its own. The draw depends on id, text and seed alone: reruns
     agree, and rows equal in both are taken or left together.
     """
-    weight = quality if quality is not None else quality_weight(text)
+    # Counted in a column of its own, or every expression on it would count the words again.
+    docs = docs.withColumn("_mix_words", word_count(text))
+    size = F.col("_mix_words")
+    weight = quality if quality is not None else quality_weight(text, size)
     # Rises with the exponential key, and spreads it over 0 to 1.
     key = F.lit(1.0) - F.pow(F.lit(1.0) - uniform(seed, F.col(doc_id), F.col(text)), F.lit(1.0) / weight)
-    drawn = docs.select(F.col(source).alias("source"), word_count(text).alias("size"), key.alias("key"))
+    docs = docs.withColumn("_mix_key", key)
+    drawn = docs.select(F.col(source).alias("source"), size.alias("size"), F.col("_mix_key").alias("key"))
     in_range = F.floor(F.col("key") * RANGES)
     drawn = checkpointed(drawn.withColumn("range", in_range).where("size > 0"))
     ranges = checkpointed(drawn.groupBy("source", "range").agg(F.sum("size").alias("words")))
@@ -96,8 +99,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
             .select(F.col("p.source").alias("mix_source"), "source_size", "target", "epochs",
                     (F.coalesce("range", F.lit(0)) / RANGES).alias("mix_full"),
                     F.coalesce("cut", F.lit(-1.0)).alias("mix_cut")))
-    size = word_count(text)
+    key = F.col("_mix_key")
     copies = F.col("epochs") + ((key < F.col("mix_full")) | (key <= F.col("mix_cut"))).cast("int")
     joined = docs.join(broadcast_if_small(plan), docs[source].eqNullSafe(F.col("mix_source")))
     mix = F.struct(size.alias("size"), "source_size", "target", copies.alias("copies"), (size * copies).alias("taken"))
-    return joined.select(*[docs[c] for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return joined.select(*[docs[c] for c in docs.columns if c not in ("mix", "_mix_words", "_mix_key")], mix.alias("mix"))
