@@ -2,7 +2,7 @@
 
 The model never exists in one place. Documents are dealt into blocks of bounded size, and
 each block counts its own words and pairs. Counts meet their equals of other blocks by
-hash, and a block gets back the corpus totals that exceed its own counts. From these it
+hash, and a block gets back the corpus totals in the order of its keys. From these it
 builds a small trie of just the entries its documents need: sorted successors of every
 context as one monotone Elias-Fano sequence, with smoothed probabilities quantised to a
 byte, in memory-mapped levels.
@@ -153,37 +153,28 @@ def _vocabulary(table: pa.Table) -> pa.Table:
 
 
 def _totals(table: pa.Table) -> pa.Table:
-    """For each block, the corpus counts that exceed its own."""
-    order, own, place, total = _merge(table)
-    keys, counts, at = [], [], 0
-    for packed, mine in zip(table.column("keys").to_pylist(), own):
-        all_of_them = total[place[at:at + len(mine)]]
-        at += len(mine)
-        more = all_of_them > mine
-        keys.append(np.frombuffer(packed, np.uint8).reshape(-1, _WIDTH[order])[more].tobytes())
-        counts.append(all_of_them[more].astype(np.uint32).tobytes())
-    arrays = [table.column("order"), table.column("part"), table.column("block"), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())]
-    return pa.Table.from_arrays(arrays, schema=_SCHEMA)
-
-
-def _corpus_counts(keys: np.ndarray, own: np.ndarray, model: pa.Table, order: int) -> np.ndarray:
-    own = own.astype(np.int64)
-    some = model.filter(pa.array(model.column("order").to_numpy() == order))
-    if len(some):
-        own[np.searchsorted(keys, _unpack(some.column("keys").to_pylist(), order))] = np.concatenate(
-            [np.frombuffer(x, np.uint32) for x in some.column("counts").to_pylist()])
-    return own
+    """For each block, the corpus counts of its keys in their order; the block knows the keys."""
+    _, own, place, total = _merge(table)
+    ends = np.cumsum([len(x) for x in own])
+    counts = [total[place[end - len(x):end]].astype(np.uint32).tobytes() for x, end in zip(own, ends)]
+    return pa.Table.from_arrays([*table.select(["order", "part", "block"]).columns, pa.nulls(len(own), pa.binary()),
+                                 pa.array(counts, pa.binary())], schema=_SCHEMA)
+
+
+def _corpus_counts(model: pa.Table, order: int) -> np.ndarray:
+    """Corpus counts of a block's sorted words or pairs."""
+    some = model.filter(pa.array(model.column("order").to_numpy() == order)).sort_by("part")
+    return np.frombuffer(b"".join(some.column("counts").to_pylist()), np.uint32).astype(np.int64)
 
 
 def _score(docs: pa.Table, model: pa.Table, total: int, distinct: int) -> pa.Table:
     tokens, previous, sizes = _tokens(docs.column("text"))
-    learn = np.repeat(docs.column("learn").to_numpy(), sizes)
     words, word = np.unique(tokens, return_inverse=True)
-    count = _corpus_counts(words, np.bincount(word, learn, len(words)), model, 1)
+    count = _corpus_counts(model, 1)
     log_word = np.log10(count + 1) - np.log10(total + distinct + 1)
 
-    pairs, first, pair = np.unique(_pairs(tokens, previous), return_index=True, return_inverse=True)
-    pair_count = _corpus_counts(pairs, np.bincount(pair, learn, len(pairs)), model, 2)
+    _, first, pair = np.unique(_pairs(tokens, previous), return_index=True, return_inverse=True)
+    pair_count = _corpus_counts(model, 2)
     # As many texts begin as end.
     context = np.searchsorted(words, np.where(previous == _BEGIN, _END, previous))
     context = np.where(previous == _BEGIN, len(words), context)
