@@ -57,12 +57,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 8, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                quality: Column | None = None) -> DataFrame:
-    """All rows of ``docs`` with a struct column ``mix``: ``size, source_size, target, copies, taken``.
+                quality: Column | None = None, out: str = "mix") -> DataFrame:
+    """All rows of ``docs`` with a struct column ``out``: ``size, source_size, target, copies, taken``.
 
     ``size`` counts words, ``copies`` says how often the mix repeats the document and
     ``taken`` is their product. Null and empty texts have size 0 and take nothing; a null
-    source is a source of its own. The draw depends on id, text and seed alone: reruns
+    source is a source of its own. A column that bears the name ``out`` is replaced. The draw depends on id, text and seed alone: reruns
     agree, and rows equal in both are taken or left together.
     """
     # Counted in a column of its own, or every expression on it would count the words again.
@@ -103,4 +103,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     copies = F.col("epochs") + ((key < F.col("mix_full")) | (key <= F.col("mix_cut"))).cast("int")
     joined = docs.join(broadcast_if_small(plan), docs[source].eqNullSafe(F.col("mix_source")))
     mix = F.struct(size.alias("size"), "source_size", "target", copies.alias("copies"), (size * copies).alias("taken"))
-    return joined.select(*[docs[c] for c in docs.columns if c not in ("mix", "_mix_words", "_mix_key")], mix.alias("mix"))
+    return joined.select(*[docs[c] for c in docs.columns if c not in (out, "_mix_words", "_mix_key")], mix.alias(out))

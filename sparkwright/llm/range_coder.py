@@ -53,7 +53,7 @@ class _Coder:
             if self.words is None:
                 self.out.append((lanes, low >> _HALF))
             else:
-                self.code[lanes] = self.code[lanes] << _HALF | self.words[self.next[lanes]]
+                self.code[lanes] = self.code[lanes] << _HALF | self.words[np.minimum(self.next[lanes], len(self.words) - 1)]
                 self.next[lanes] += 1
             self.low[lanes], self.range[lanes] = low << _HALF, wide << _HALF
 
@@ -133,7 +133,7 @@ def decode(block: bytes) -> np.ndarray:
         words = np.frombuffer(block, "<u4", offset=_HEADER.size + 4 * lanes)
         if lengths.sum() != len(words):
             raise ValueError("token block is cut short")
-        # One word more, for a damaged block that reads beyond its end.
+        # A damaged block may read beyond its end, to this word.
         coder, model = _Coder(lanes, (np.append(words, 0), np.cumsum(lengths) - lengths)), _Model(lanes, vocabulary)
         steps = [model.step(coder, None) for _ in range(-(-n // lanes))]
         ids = np.stack(steps, axis=1).ravel()[:n].astype("<u4")
