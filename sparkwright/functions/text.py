@@ -56,7 +56,7 @@ def tail_field(text: Column | str) -> Column:
 
 def strip_line_ending(text: Column | str) -> Column:
     """Remove one final ``\\r\\n`` or ``\\n``, nothing else."""
-    return F.regexp_replace(_col(text), "\r?\n$", "")
+    return F.regexp_replace(_col(text), r"\r?\n\z", "")
 
 
 def strip_quotes(text: Column | str) -> Column:

@@ -1,224 +1,135 @@
-"""Digit classifiers trained on executors: softmax regression, two ReLU
-networks, a convolutional network, checkpoint restore and fixed-weight scoring.
+"""Digit classifiers fitted by Spark ML: softmax regression and a layered network,
+their reports, a saved model scored again, and dense layers with fixed weights.
 
-Training rows stay in their partitions (see ``models.neural``); only
-parameters travel. Test rows are scored by a map-only job with the parameters
-broadcast.
+Spark ML sums gradients over partitions in a tree, so every image takes part in every
+step however the table is partitioned, and only parameters travel.
 """
 
 from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassificationModel,
+                                       MultilayerPerceptronClassifier)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.models import neural
-from sparkwright.models.neural import Layer, Network, Optimizer
 from sparkwright.plans.digits import digits
-from sparkwright.operators.relational import same_rows
-from sparkwright.session import fresh_dir
+from sparkwright.session import CacheScope, fresh_dir, ship_package
 
 log = logging.getLogger(__name__)
 
 SEED = 42
+LAYERS = [784, 300, 100, 10]
 
 
-def softmax_network() -> Network:
-    return Network((784,), [Layer("dense", 10)], zero_init=True)
+def _vectors(images: DataFrame) -> DataFrame:
+    pixels = array_to_vector(F.col("pixels").cast("array<double>"))
+    return images.select("image_id", "split", "label", pixels.alias("features"))
 
 
-def mlp_network() -> Network:
-    return Network((784,), [Layer("dense", 300, relu=True), Layer("dense", 100, relu=True), Layer("dense", 10)])
+def _fit(spark: SparkSession, root: str, estimator) -> Model:
+    with CacheScope() as scope:
+        return estimator.fit(scope.keep(_vectors(digits(spark, root).where("split = 'train'"))))
 
 
-def dropout_network(keep: float = 0.9) -> Network:
-    return Network((784,), [Layer("dense", 500, relu=True), Layer("dropout", keep=keep), Layer("dense", 10)])
+def fit_softmax(spark: SparkSession, root: str) -> Model:
+    """Softmax regression on all training digits; a slight penalty keeps separable classes finite."""
+    return _fit(spark, root, LogisticRegression(family="multinomial", maxIter=100, regParam=1e-3))
 
 
-def cnn_network() -> Network:
-    return Network((28, 28, 1), [
-        Layer("conv", 32, size=5, relu=True), Layer("pool"),
-        Layer("conv", 64, size=5, relu=True), Layer("pool"), Layer("flatten"),
-        Layer("dense", 1024, relu=True), Layer("dense", 256, relu=True), Layer("dropout", keep=0.5),
-        Layer("dense", 10)])
+def fit_network(spark: SparkSession, root: str) -> Model:
+    """A network with two hidden layers on all training digits."""
+    return _fit(spark, root, MultilayerPerceptronClassifier(layers=LAYERS, maxIter=100, seed=SEED))
 
 
-def _split(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return digits(spark, root).where(F.col("split") == name)
+def _score(spark: SparkSession, root: str, model: Model) -> DataFrame:
+    """Every digit with its class scores and most probable class (the lowest on ties)."""
+    scored = model.transform(_vectors(digits(spark, root)))
+    return scored.withColumn("prediction", F.col("prediction").cast("int"))
 
 
-def _test_rows(spark: SparkSession, root: str, net: Network, theta) -> DataFrame:
-    scored = neural.score(_split(spark, root, "test"), net, theta)
-    return scored.select("image_id", "label", "prediction", (F.col("prediction") == F.col("label")).alias("correct"))
+def _test_rows(scored: DataFrame) -> DataFrame:
+    return scored.where("split = 'test'").select("image_id", "label", "prediction",
+                                                 (F.col("prediction") == F.col("label")).alias("correct"))
 
 
-def split_accuracy(spark: SparkSession, root: str, net: Network, theta) -> dict[str, float]:
-    """Accuracy on each split from one scoring pass."""
-    scored = neural.score(digits(spark, root), net, theta, keep=("image_id", "label", "split"))
-    rows = scored.groupBy("split").agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()
-    return {r[0]: r[1] for r in rows}
-
-
-def _train(spark, root, net, optimizer, steps, batch, steps_per_round, evaluate: str | None = None,
-           on_round=None, train_batch_metrics=False, activation_summaries=False):
-    evaluation = _split(spark, root, evaluate) if evaluate else None
-    data = neural.training_frame(_split(spark, root, "train"), evaluation)
-    last = None
-    for result in neural.train_rounds(data, net, optimizer, steps, batch, steps_per_round, SEED,
-                                      train_batch_metrics=train_batch_metrics,
-                                      activation_summaries=activation_summaries):
-        if on_round:
-            on_round(result)
-        last = result
-    data.unpersist()
-    return last.theta
-
-
-def digits_softmax_regression(spark: SparkSession, root: str, steps: int = 1000, batch: int = 100,
-                              rate: float = 0.5) -> DataFrame:
-    """Softmax regression from zero weights; train, validation and test accuracy are logged."""
-    net = softmax_network()
-    theta = _train(spark, root, net, Optimizer("sgd", rate), steps, batch, steps)
-    log.info("softmax regression accuracy by split: %s", split_accuracy(spark, root, net, theta))
-    return _test_rows(spark, root, net, theta)
+def split_report(scored: DataFrame) -> DataFrame:
+    """Per split: images, accuracy and mean cross-entropy."""
+    likely = F.get(vector_to_array("probability"), F.col("label"))
+    return (scored.groupBy("split")
+            .agg(F.count(F.lit(1)).alias("images"),
+                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                 F.avg(-F.log(F.greatest(likely, F.lit(1e-300)))).alias("loss")))
 
 
-# Latest checkpoint folder of the ReLU network per table folder, for restoring in this process.
-_MLP_FOLDERS: dict[str, str] = {}
+def digits_softmax_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Softmax regression on digit pixels: every test image with its predicted class."""
+    scored = _score(spark, root, fit_softmax(spark, root))
+    log.info("softmax regression by split: %s", split_report(scored).collect())
+    return _test_rows(scored)
 
 
-def train_mlp(spark: SparkSession, root: str, epochs: int = 100, batch: int = 50, rate: float = 0.01,
-              folder: str | None = None, steps_per_round: int = 100):
-    """Train the 784-300-100-10 network; checkpoint every round (100 steps) and at the end, keep 5."""
-    net = mlp_network()
-    n_train = _split(spark, root, "train").count()
-    steps = max(1, epochs * max(1, n_train // batch))
-    folder = folder or fresh_dir(spark, "digits-mlp")
-    keeper = neural.CheckpointKeeper(spark, net, folder, keep=5)
+def digits_softmax_overfit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Softmax regression's accuracy and loss on train, validation and test side by side."""
+    return split_report(_score(spark, root, fit_softmax(spark, root)))
 
-    def on_round(r):
-        if r.step > 0:
-            keeper.save(r.step, r.theta)
-        log.info("mlp step %s: validation accuracy %s", r.step, r.metrics["eval_accuracy"])
 
-    theta = _train(spark, root, net, Optimizer("sgd", rate), steps, batch, steps_per_round, "validation", on_round)
-    if not keeper.steps or keeper.steps[-1] != steps:
-        keeper.save(steps, theta)
-    _MLP_FOLDERS[root] = folder
-    return net, theta, folder
+def digits_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Test images per label and class predicted by softmax regression; all 100 pairs, zeros included."""
+    scored = _score(spark, root, fit_softmax(spark, root))
+    log.info("softmax regression by split: %s", split_report(scored).collect())
+    counts = _test_rows(scored).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("images"))
+    pairs = spark.range(100).select(F.floor(F.col("id") / 10).cast("int").alias("label"),
+                                    (F.col("id") % 10).cast("int").alias("prediction"))
+    return pairs.join(counts, ["label", "prediction"], "left").select("label", "prediction", F.coalesce("images", F.lit(0)).alias("images"))
 
 
-def digits_mlp(spark: SparkSession, root: str, epochs: int = 100, batch: int = 50) -> DataFrame:
-    """Two-hidden-layer ReLU network by plain mini-batch descent at rate 0.01; test rows scored."""
-    net, theta, folder = train_mlp(spark, root, epochs, batch)
-    log.info("mlp checkpoints in %s", folder)
-    return _test_rows(spark, root, net, theta)
+def digits_mlp(spark: SparkSession, root: str) -> DataFrame:
+    """The two-hidden-layer network: every test image with its predicted class."""
+    scored = _score(spark, root, fit_network(spark, root))
+    log.info("network by split: %s", split_report(scored).collect())
+    return _test_rows(scored)
 
 
 def digits_model_restore_score(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Restore the latest checkpoint of the ReLU network and score the test digits with top-3 hits.
+    """Score the test digits with a saved network: logits, class and whether the label is among the top three.
 
-    Without a folder, the checkpoint written by ``digits_mlp`` in this process
-    is used, or the network is trained first. Restored scores are checked
-    against the in-memory model; accuracy and top-3 accuracy are logged.
+    Without ``folder``, a network is fitted and saved first.
     """
-    net = mlp_network()
-    theta_before = None
-    folder = folder or _MLP_FOLDERS.get(root)
     if folder is None:
-        net, theta_before, folder = train_mlp(spark, root)
-    step, path = neural.latest_checkpoint(spark, folder)
-    theta = neural.load_parameters(spark, net, path)
-    test = _split(spark, root, "test")
-    scored = neural.score(test, net, theta, top_k=3).select("image_id", "label", "logits", "prediction", "in_top_3")
-    if theta_before is not None:
-        before = neural.score(test, net, theta_before, top_k=3).select(*scored.columns)
-        if not same_rows(before, scored):
-            raise RuntimeError("restored network scores differ from the trained network's")
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
-                     F.avg(F.col("in_top_3").cast("double"))).first()
-    log.info("restored step %s from %s: accuracy %s, top-3 accuracy %s", step, path, acc[0], acc[1])
-    return scored
-
-
-def digits_mlp_dropout_history(spark: SparkSession, root: str, steps: int = 2000, batch: int = 100,
-                               rate: float = 0.001, keep: float = 0.9, summaries: str | None = None) -> DataFrame:
-    """784-500-10 ReLU network with dropout; loss and accuracy every 10 steps (dropout off).
-
-    Every step trains. Each logged step also records mean, population
-    deviation, max, min and a histogram of every weight and bias tensor and of
-    each layer's activations on the test split, written as a Parquet table.
-    """
-    net = dropout_network(keep)
-    history, layer_rows = [], []
-
-    def on_round(r):
-        m = r.metrics
-        history.append((r.step, "train", m["train_loss"], m["train_accuracy"]))
-        history.append((r.step, "test", m["eval_loss"], m["eval_accuracy"]))
-        for name, mean, std, mx, mn, counts, edges in neural.weight_summaries(net, r.theta):
-            layer_rows.append((r.step, name, mean, std, mx, mn, [float(c) for c in counts], edges))
-        for name, a in (r.activations or {}).items():
-            layer_rows.append((r.step, name, a["mean"], a["std"], a["max"], a["min"], a["histogram"],
-                               neural.ACTIVATION_EDGES.tolist()))
-
-    _train(spark, root, net, Optimizer("sgd", rate), steps, batch, 10, "test", on_round,
-           train_batch_metrics=True, activation_summaries=True)
-    path = summaries or fresh_dir(spark, "digits-dropout-summaries")
-    spark.createDataFrame(layer_rows, "step int, tensor string, mean double, std double, max double, min double, "
-                                      "histogram array<double>, edges array<double>").write.parquet(path)
-    log.info("layer summaries written to %s", path)
-    return spark.createDataFrame(history, "step int, split string, loss double, accuracy double")
-
-
-def digits_cnn(spark: SparkSession, root: str, steps: int = 100, batch: int = 50, rate: float = 1e-4,
-               folder: str | None = None) -> DataFrame:
-    """Two conv-ReLU-pool blocks, dense 1024 and 256, dropout 0.5, Adam at 1e-4; test rows scored.
-
-    Training accuracy is logged and parameters checkpointed every 100 steps
-    and at the end.
-    """
-    net = cnn_network()
-    keeper = neural.CheckpointKeeper(spark, net, folder or fresh_dir(spark, "digits-cnn"), keep=5)
-
-    def on_round(r):
-        if r.step > 0:
-            keeper.save(r.step, r.theta)
-        log.info("cnn step %s: training-batch accuracy %s", r.step, r.metrics["train_accuracy"])
-
-    theta = _train(spark, root, net, Optimizer("adam", rate), steps, batch, 100, None, on_round,
-                   train_batch_metrics=True)
-    if not keeper.steps or keeper.steps[-1] != steps:
-        keeper.save(steps, theta)
-    return _test_rows(spark, root, net, theta)
+        folder = fresh_dir(spark, "digits-network")
+        fit_network(spark, root).write().save(folder)
+    scored = _score(spark, root, MultilayerPerceptronClassificationModel.load(folder)).where("split = 'test'")
+    logits = vector_to_array("rawPrediction", "float32")
+    scored = scored.select("image_id", "label", logits.alias("logits"), "prediction")
+    better = F.size(F.filter("logits", lambda x: x > F.get(F.col("logits"), F.col("label"))))
+    return scored.withColumn("in_top_3", better < 3)
 
 
 def digits_fixed_layer_scoring(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Every digit scored through dense ReLU layers (784-300-100-10) with fixed, seeded weights.
 
-    The weights (truncated normal, deviation 0.1; biases 0.1) are broadcast
-    once; each task scores its own rows.
+    Weights are normal with deviation 0.1, cut at two deviations; biases are 0.1. They are
+    broadcast once and each task scores its own rows.
     """
-    net = mlp_network()
-    return neural.score(digits(spark, root), net, net.initial(seed))
-
-
-def split_report(spark: SparkSession, root: str, net: Network, theta) -> DataFrame:
-    """Per split: images, accuracy and mean cross-entropy, from one scoring pass."""
-    from sparkwright.functions.arrays import log_softmax_loss
-
-    scored = neural.score(digits(spark, root), net, theta, keep=("image_id", "label", "split"))
-    logits = F.transform("logits", lambda v: v.cast("double"))
-    return (scored.groupBy("split")
-            .agg(F.count(F.lit(1)).alias("images"),
-                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-                 F.avg(log_softmax_loss(logits, "label")).alias("loss")))
-
-
-def digits_softmax_overfit_check(spark: SparkSession, root: str, steps: int = 1000, batch: int = 100,
-                                 rate: float = 0.5) -> DataFrame:
-    """Softmax regression's accuracy and loss on train, validation and test side by side."""
-    net = softmax_network()
-    theta = _train(spark, root, net, Optimizer("sgd", rate), steps, batch, steps)
-    return split_report(spark, root, net, theta)
+    ship_package(spark)
+    rng = np.random.default_rng(seed)
+    weights = spark.sparkContext.broadcast([np.clip(rng.normal(size=shape), -2, 2) * 0.1 for shape in zip(LAYERS, LAYERS[1:])])
+
+    def run(batches):
+        for b in batches:
+            x = np.asarray(b.column("pixels").flatten(), dtype=np.float64).reshape(b.num_rows, LAYERS[0])
+            for k, w in enumerate(weights.value):
+                x = x @ w + 0.1
+                x = np.maximum(x, 0) if k + 2 < len(LAYERS) else x
+            yield pa.RecordBatch.from_arrays(
+                [b.column("image_id"), b.column("label"), pa.array(x.astype(np.float32).tolist(), pa.list_(pa.float32())),
+                 pa.array(x.argmax(axis=1).astype(np.int32))], ["image_id", "label", "logits", "prediction"])
+
+    return digits(spark, root).select("image_id", "label", "pixels").mapInArrow(
+        run, "image_id long, label int, logits array<float>, prediction int")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators import graph
+from sparkwright.operators.components import connected_components
 from sparkwright.sources.tables import read_table
 
 
@@ -108,3 +109,10 @@ SELECT 'out' AS direction, o::BIGINT AS degree, count(*)::BIGINT AS pages FROM d
 UNION ALL
 SELECT 'in' AS direction, i::BIGINT AS degree, count(*)::BIGINT AS pages FROM d GROUP BY i
 """
+
+
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with the smallest url it hangs together with over links in any direction, and that island's size."""
+    found = connected_components(parse_links(spark, root), "src", "dst")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+    return found.join(sizes, "component").select(F.col("node").alias("url"), "component", "pages")

@@ -199,11 +199,14 @@ def bootstrap_sample_lines(spark: SparkSession, root: str, seed: int = BOOTSTRAP
     """Resample with replacement: each row repeated Poisson(``fraction``) times.
 
     The count is drawn from a hash of the seed and the row, so the sample is
-    reproducible and independent of partitioning; no shuffle is needed.
+    reproducible and independent of partitioning. Exact copies of a row are
+    numbered first, so that each draws a count of its own.
     """
     lines = log_lines(spark, root)
-    k = poisson(fraction, seed, "line_id", "arrived_at", "line")
-    return (lines.withColumn("_k", k).where(F.col("_k") > 0)
+    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select(*lines.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    k = poisson(fraction, seed, "line_id", "arrived_at", "line", "_copy")
+    return (numbered.withColumn("_k", k).where(F.col("_k") > 0)
             .select(F.explode(F.array_repeat(F.struct(*lines.columns), F.col("_k"))).alias("r"))
             .select("r.*"))
 

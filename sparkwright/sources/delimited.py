@@ -49,5 +49,6 @@ def write_quoted_delimited(df: DataFrame, path: str, sep: str = "\t", files: int
     out = df.select(*cleaned)
     if files:
         out = out.repartition(files)
-    (out.write.option("sep", sep).option("header", True).option("quoteAll", True).option("escape", "\"")
+    (out.write.option("sep", sep).option("header", True).option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", "\"")
      .option("lineSep", "\n").csv(path))

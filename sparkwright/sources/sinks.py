@@ -23,24 +23,32 @@ def publish_messages(payload: DataFrame, topic: str, producer_factory: Callable[
     """Send every payload row to ``topic`` and flush before each task finishes.
 
     The producer must offer ``send(topic, value=..., key=...)`` and ``flush()``,
-    as common Kafka clients do. Delivery is confirmed by ``flush()``; an error
-    fails the task, which Spark retries.
+    as common Kafka clients do. What ``send`` returns is asked for its result
+    after each flush, so a message that was not delivered fails the task, which
+    Spark retries.
     """
 
     ship_package(payload.sparkSession)
 
     def send_partition(rows):
         producer = producer_factory()
-        sent = 0
+        sent = []
+
+        def confirm():
+            producer.flush()
+            for future in sent:
+                if hasattr(future, "get"):
+                    future.get()
+            sent.clear()
+
         try:
             for row in rows:
                 key = row[key_col]
-                producer.send(topic, value=bytes(row[value_col]) if row[value_col] is not None else None,
-                              key=bytes(key) if key is not None else None)
-                sent += 1
-                if sent % batch_rows == 0:
-                    producer.flush()
-            producer.flush()
+                sent.append(producer.send(topic, value=bytes(row[value_col]) if row[value_col] is not None else None,
+                                          key=bytes(key) if key is not None else None))
+                if len(sent) >= batch_rows:
+                    confirm()
+            confirm()
         finally:
             close = getattr(producer, "close", None)
             if close:

@@ -11,10 +11,11 @@ from sparkwright.operators.relational import cogroup
 
 
 def test_matrix_multiply_golden(spark):
-    a = from_rows(spark, [[1, 2, 3], [4, 5, 6]])
-    b = from_rows(spark, [[7, 8], [9, 10], [11, 12]])
+    a = from_rows(spark, [[2, 0], [-1, 5], [3, 1]])
+    b = from_rows(spark, [[4, -2, 1], [0, 6, 3]])
     got = {(r.i, r.j): r.v for r in matrix_multiply(a, b).collect()}
-    assert got == {(0, 0): 58, (0, 1): 64, (1, 0): 139, (1, 1): 154}
+    assert got == {(0, 0): 8, (0, 1): -4, (0, 2): 2, (1, 0): -4, (1, 1): 32, (1, 2): 14,
+                   (2, 0): 12, (2, 1): 0, (2, 2): 6}
 
 
 def test_array_functions(spark):
@@ -28,10 +29,10 @@ def test_array_functions(spark):
 
 
 def test_cogroup_golden(spark):
-    left = spark.createDataFrame([("a", "100"), ("b", "50")], "k string, v string")
-    right = spark.createDataFrame([("a", "80"), ("a", "90")], "k string, v string")
+    left = spark.createDataFrame([("oak", "z"), ("elm", "q"), ("oak", "m"), ("oak", "z")], "k string, v string")
+    right = spark.createDataFrame([("fir", "7"), ("elm", "3")], "k string, v string")
     got = {r.k: (r.l, r.r) for r in cogroup(left, right, "k", "v", "v", "l", "r").collect()}
-    assert got == {"a": (["100"], ["80", "90"]), "b": (["50"], [])}
+    assert got == {"oak": (["m", "z", "z"], []), "elm": (["q"], ["3"]), "fir": ([], ["7"])}
 
 
 def test_udf_surface(spark):

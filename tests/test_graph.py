@@ -99,3 +99,13 @@ def test_pagerank_until_stable_is_a_fixed_point(spark):
                                 spark.createDataFrame(list(ranks.items()), "node string, rank double")).collect()
     nxt = {r.node: 0.15 + 0.85 * r.received for r in again}
     assert nxt == pytest.approx(ranks, abs=1e-8)
+
+
+def test_components_of_chains_and_a_hub(spark):
+    from sparkwright.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 180)]
+    hub = [(500, 501 + i) for i in range(300)]
+    got = connected_components(spark.createDataFrame([*chain[::-1], *hub, (9, 9), (None, 3)], "a long, b long"), "b", "a").collect()
+    want = {**{i: 100 for i in range(100, 181)}, **{i: 500 for i in range(500, 801)}, 9: 9}
+    assert {r.node: r.component for r in got} == want and len(got) == len(want)

@@ -106,6 +106,20 @@ def test_split_reports(spark, sf001):
     errors = {r.split: r for r in rentals.rental_tree_split_errors(spark, sf001).collect()}
     assert set(errors) == {"train", "validation", "test"}
     assert all(r.rmse == pytest.approx(r.mse ** 0.5) for r in errors.values())
-    report = {r.split: r for r in digit_models.digits_softmax_overfit_check(spark, sf001, steps=200).collect()}
+    report = {r.split: r for r in digit_models.digits_softmax_overfit_check(spark, sf001).collect()}
     assert sum(r.images for r in report.values()) == digits.digits(spark, sf001).count()
     assert all(0 <= r.accuracy <= 1 and r.loss >= 0 for r in report.values())
+
+
+def test_digit_models_learn_and_restore(spark, data_dir):
+    from sparkwright.plans import digit_models
+
+    root = f"{data_dir}/sf0.1"
+    matrix = digit_models.digits_confusion_matrix(spark, root).toPandas()
+    assert len(matrix) == 100
+    assert matrix[matrix.label == matrix.prediction].images.sum() >= 0.85 * matrix.images.sum() > 0
+    restored = digit_models.digits_model_restore_score(spark, root).toPandas()
+    assert (restored.label == restored.prediction).mean() >= 0.85
+    assert restored[restored.label == restored.prediction].in_top_3.all()
+    fixed = digit_models.digits_fixed_layer_scoring(spark, root).limit(20).toPandas()
+    assert all(len(x) == 10 and int(p) == max(range(10), key=lambda i: x[i]) for x, p in zip(fixed.logits, fixed.prediction))

@@ -2,9 +2,12 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
+from sparkwright.functions.text import strip_line_ending
 from sparkwright.plans import key_value, log_text
+from sparkwright.sources.delimited import read_delimited, write_quoted_delimited
 from sparkwright.sources.sinks import load_hashes, publish_messages
 
 
@@ -156,3 +159,32 @@ def test_quoted_files_read_back_both_ways(spark, sf001, tmp_path):
     raw = read_raw_delimited(spark, path, PAGE_COLUMNS)
     unquoted = cleaned.select(*[F.translate(c, '"', "").alias(c) for c in PAGE_COLUMNS])
     assert sorted(raw.collect()) == sorted(unquoted.collect())
+
+
+class _Lost:
+    def get(self, timeout=None):
+        raise RuntimeError("not delivered")
+
+
+class LosingProducer:
+    """Stand-in client whose flush succeeds although no message arrives."""
+
+    def send(self, topic, value=None, key=None):
+        return _Lost()
+
+    def flush(self):
+        pass
+
+
+def test_lost_messages_fail_the_job(spark):
+    rows = spark.createDataFrame([(None, b"x")], "msg_key binary, msg_value binary")
+    with pytest.raises(Exception, match="not delivered"):
+        publish_messages(rows, "t", LosingProducer)
+
+
+def test_edge_spaces_and_line_endings_survive(spark, tmp_path):
+    rows = [("  lead", "trail  "), ("a", " ")]
+    write_quoted_delimited(spark.createDataFrame(rows, "x string, y string"), str(tmp_path / "d"))
+    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "d"), ["x", "y"]).collect())) == sorted(rows)
+    lines = spark.createDataFrame([("a\n\n",), ("a\r\n",), ("a",)], "line string")
+    assert [r[0] for r in lines.select(strip_line_ending("line")).collect()] == ["a\n", "a", "a"]

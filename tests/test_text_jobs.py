@@ -32,9 +32,9 @@ def test_odd_tables_match_sql(spark, odd_dir, job, sql):
 
 
 def test_top_words_small(spark):
-    df = spark.createDataFrame([("we like tea",), ("we like rice",), ("we like jam",)], "line string")
+    df = spark.createDataFrame([("7 up 7",), ("up",), ("left 7 up up down",), (None,)], "line string")
     got = top_k(token_counts(df, space_tokens("line")), 3, by_count_then_word()).collect()
-    assert [(r.rank, r.word, r["count"]) for r in got] == [(1, "like", 3), (2, "we", 3), (3, "jam", 1)]
+    assert [(r.rank, r.word, r["count"]) for r in got] == [(1, "up", 4), (2, "7", 3), (3, "down", 1)]
 
 
 def test_tokenisers_on_odd_text(spark):
