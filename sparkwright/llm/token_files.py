@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.range_coder import decode, encode
+from sparkwright.operators.relational import broadcast_if_small
 from sparkwright.session import ship_package, shuffle_partitions
 
 END_ID = 0
@@ -135,6 +136,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", up_to(Window.orderBy("part")).alias("before"))
     starts = sizes.withColumn("within", up_to(Window.partitionBy("part").orderBy("block"))).join(parts, "part")
     starts = starts.select("part", "block", (F.col("before") + F.col("within")).alias("base"))
-    return (docs.join(starts, ["part", "block"])
+    # One narrow row per block: sent to the readers while it is small, so that the ids stay where they are.
+    return (docs.join(broadcast_if_small(starts), ["part", "block"])
             .select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "n_tokens", "ids"))
 
