@@ -5,8 +5,9 @@ value, a bin keeps its smallest hash, and an empty bin borrows from the first
 non-empty one in a fixed random order of its own (optimal densification), so a
 single permutation serves the whole signature. Bands of bins name buckets. A
 bucket never lists its pairs: its members link to two hubs only, the member with
-the fullest buckets overall and one drawn at random per bucket, so the pair count
-stays linear in a group of any size. Every candidate link is then confirmed on the
+the fullest buckets overall and one drawn at random per bucket, and again within the
+bucket's parts that agree in the next band too, so the pair count stays linear in a
+group of any size. Every candidate link is then confirmed on the
 full shingle sets, and connected components give the groups.
 
 Documents with equal sets are folded into one before the search and unfolded after it.
@@ -79,10 +80,14 @@ def _sets(size: int):
     return run
 
 
-def candidate_links(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a below b, from rows ``(doc_id, bucket)``: each member to its bucket's two hubs."""
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose bucket has others, with their number."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = checkpointed(members.join(sizes, "bucket"))
+    return checkpointed(members.join(sizes, "bucket"))
+
+
+def _star_links(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, a below b: each member with its bucket's two hubs."""
     # Central documents meet many others in many buckets; the low bits settle ties.
     fullness = shared.groupBy("doc_id").agg(F.sum("members").alias("fullness"))
     rank = F.shiftleft("fullness", 20) + F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 20) - 1))
@@ -92,7 +97,21 @@ def candidate_links(members: DataFrame) -> DataFrame:
     return (shared.join(hubs, "bucket")
             .select("doc_id", F.explode(F.array("central", "drawn")).alias("hub"))
             .where("doc_id <> hub")
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")))
+
+
+def candidate_links(signatures: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a below b, from rows ``(doc_id, buckets)``.
+
+    Buckets where the two hubs don't meet every pair are split by the next band as well:
+    the parts hold closer documents, so one that resembles few of a large bucket meets those.
+    """
+    following = F.get("buckets", (F.col("band") + 1) % BANDS)
+    members = (signatures.select("doc_id", "buckets", F.posexplode("buckets").alias("band", "bucket"))
+               .select("doc_id", "bucket", F.xxhash64("bucket", following).alias("part")))
+    shared = _shared_buckets(members)
+    parts = _shared_buckets(shared.where("members > 2").select("doc_id", F.col("part").alias("bucket")))
+    return _star_links(shared).unionByName(_star_links(parts)).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words: int = 5,
@@ -114,8 +133,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
 
     distinct = (prints.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
                 .agg(F.min("doc_id").alias("same_as"), F.first("buckets").alias("buckets")))
-    members = distinct.select(F.col("same_as").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    pairs = checkpointed(candidate_links(members))
+    pairs = checkpointed(candidate_links(distinct.select(F.col("same_as").alias("doc_id"), "buckets")))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
