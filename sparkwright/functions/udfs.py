@@ -7,7 +7,7 @@ Arrow batches (``pandas_udf``, ``mapInPandas``, ``applyInPandas``,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,19 +49,43 @@ def reduce_by_key_with(df: DataFrame, key: str, value: str, fn: Callable[[pd.Ser
     return df.select(key, value).mapInPandas(partial, schema).groupBy(key).applyInPandas(final, schema)
 
 
-def running_counts_with_state(words: DataFrame, word_col: str = "word") -> DataFrame:
-    """Running count per word with explicit keyed state (``applyInPandasWithState``).
+def generate_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], cols: Sequence[str], schema: str) -> DataFrame:
+    """Every row of ``df`` beside each row that the generator ``fn(*values of cols)`` yields for it.
 
-    The state for a word starts absent and becomes its total; every trigger
-    emits the new totals of the words seen in it. Words not seen in a trigger
-    emit nothing.
+    A row for which it yields nothing is left out. ``fn`` runs as a table function, row by row.
     """
+    ship_package(df.sparkSession)
+
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    return df.lateralJoin(F.udtf(Rows, returnType=schema)(*[F.col(c).outer() for c in cols]))
+
+
+def update_state(stream: DataFrame, keys: Sequence[str], fn: Callable, schema: str, state_schema: str) -> DataFrame:
+    """Keep a state per key and emit what the caller's function returns for the keys of each batch.
+
+    ``fn(key, frames, state)`` gets the key's values, its new rows as an iterator of pandas
+    frames and the last state as a tuple (None at first). It returns the new state and a
+    pandas frame of result rows. Keys without new rows emit nothing.
+    """
+    ship_package(stream.sparkSession)
+
+    def update(key, frames, state):
+        new, rows = fn(key, frames, state.get if state.exists else None)
+        state.update(new)
+        yield rows
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        update, schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+
+
+def running_counts_with_state(words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Running count per word; every trigger emits the new totals of the words seen in it."""
 
-    def update(key, batches, state):
-        seen = sum(len(b) for b in batches)
-        total = (state.get[0] if state.exists else 0) + seen
-        state.update((total,))
-        yield pd.DataFrame({word_col: [key[0]], "count": [total]})
+    def count(key, frames, state):
+        total = (state[0] if state else 0) + sum(map(len, frames))
+        return (total,), pd.DataFrame({word_col: [key[0]], "count": [total]})
 
-    return words.groupBy(word_col).applyInPandasWithState(
-        update, f"{word_col} string, count long", "count long", "update", GroupStateTimeout.NoTimeout)
+    return update_state(words, [word_col], count, f"{word_col} string, count long", "count long")

@@ -5,9 +5,9 @@ Every quadratic-loss fit here needs only the cross-product (Gram) matrix of
 The solve or the descent iterations then run on a (d+2) x (d+2) matrix on the
 driver, so their cost does not grow with the rows.
 
-Stochastic fits run local mini-batch epochs inside each partition (NumPy over
-the partition's Arrow batches) and average the parameters across partitions
-after every round - one Spark job per round, rows never leave their tasks.
+The gradient of a mini-batch needs only that batch's matrix, so stochastic fits deal
+the rows into many small groups, build the matrices of all groups in one aggregation
+and draw groups for every step.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.functions.random import uniform
 from sparkwright.operators.features import column_moments, scaled
-from sparkwright.session import ship_package
 
 INTERCEPT = "intercept"
+# Groups that stochastic fits deal the rows into, and their fewest steps an epoch.
+ROW_GROUPS, EPOCH_STEPS = 1024, 100
 
 
 @dataclass
@@ -57,12 +59,12 @@ def gram_columns(features: Sequence[str], target: str) -> list[str]:
     return ["bias", *features, target]
 
 
-def gram_sums(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """One row holding ``sum(z_i * z_j)`` for ``i <= j`` (one aggregation, partial sums per task)."""
+def gram_sums(df: DataFrame, features: Sequence[str], target: str, *by: Column) -> DataFrame:
+    """``sum(z_i * z_j)`` for ``i <= j``, over all rows or per group (one aggregation, partial sums per task)."""
     names = gram_columns(features, target)
     cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in [*features, target]]
     sums = [F.sum(cols[i] * cols[j]).alias(f"g_{i}_{j}") for i in range(len(names)) for j in range(i, len(names))]
-    return df.agg(*sums)
+    return df.groupBy(*by).agg(*sums)
 
 
 def gram_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -78,13 +80,15 @@ def gram_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame
 def gram(df: DataFrame, features: Sequence[str], target: str) -> Gram:
     """Collect the Gram matrix (parameter-sized) to the driver."""
     names = gram_columns(features, target)
-    row = gram_sums(df, features, target).first()
-    k = len(names)
+    return Gram(names, _symmetric(gram_sums(df, features, target).first(), len(names)))
+
+
+def _symmetric(row: Row, k: int) -> np.ndarray:
     m = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
             m[i, j] = m[j, i] = row[f"g_{i}_{j}"] or 0.0
-    return Gram(names, m)
+    return m
 
 
 def solve_ridge(g: Gram, alpha: float = 0.0) -> np.ndarray:
@@ -164,89 +168,47 @@ def standardized(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (
     return out, moments
 
 
-def _local_sgd(features: list[str], target: str, theta: np.ndarray, start_step: int, epochs: int,
-               batch_size: int, t0: float, t1: float | None, l1: float, l2: float, seed: int,
-               penalise_intercept: bool = False, tail_average: bool = True, min_steps: int = 100):
-    """Per-partition mini-batch SGD on the squared loss; yields ``(rows, steps, theta)``."""
-    import pyarrow as pa
-
-    def run(batches):
-        xs, ys = [], []
-        for b in batches:
-            cols = [np.asarray(b.column(c).to_numpy(zero_copy_only=False), dtype=float) for c in features]
-            xs.append(np.column_stack([np.ones(b.num_rows)] + cols) if b.num_rows else np.zeros((0, len(cols) + 1)))
-            ys.append(np.asarray(b.column(target).to_numpy(zero_copy_only=False), dtype=float))
-        if not xs:
-            return
-        x = np.concatenate(xs)
-        y = np.concatenate(ys)
-        m = len(y)
-        if m == 0:
-            return
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng([seed, start_step, pid])
-        th = theta.copy()
-        t = start_step
-        per_epoch = max(min_steps, m // batch_size)
-        mask = np.ones_like(th)
-        if not penalise_intercept:
-            mask[0] = 0.0
-        avg, seen = np.zeros_like(th), 0
-        for epoch in range(epochs):
-            for _ in range(per_epoch):
-                idx = rng.integers(0, m, size=min(batch_size, m))
-                xb, yb = x[idx], y[idx]
-                grad = 2.0 * xb.T @ (xb @ th - yb) / len(idx) + 2.0 * l2 * mask * th
-                eta = t0 if t1 is None else t0 / (t + t1)
-                th = th - eta * grad
-                if l1:
-                    th = np.where(mask > 0, np.sign(th) * np.maximum(np.abs(th) - eta * l1, 0.0), th)
-                t += 1
-                if tail_average and epoch == epochs - 1:
-                    seen += 1
-                    avg += (th - avg) / seen
-        out = avg if seen else th
-        yield pa.RecordBatch.from_pylist([{"rows": m, "steps": t - start_step, "theta": out.tolist()}])
-
-    return run
-
-
-def sgd_fit(df: DataFrame, features: Sequence[str], target: str, epochs: int = 50, rounds: int = 10,
-            batch_size: int = 32, t0: float = 5.0, t1: float | None = 50.0, l1: float = 0.0, l2: float = 0.0,
-            seed: int = 42, theta0: np.ndarray | None = None, min_partition_rows: int = 10_000) -> np.ndarray:
+def sgd_fit(df: DataFrame, features: Sequence[str], target: str, epochs: int = 50, batch_size: int = 32,
+            t0: float = 5.0, t1: float | None = 50.0, l1: float = 0.0, l2: float = 0.0, seed: int = 42,
+            theta0: np.ndarray | None = None) -> np.ndarray:
     """Mini-batch SGD for ``mean (x.theta - y)^2 + l2*|w|^2 + l1*|w|_1`` (intercept unpenalised).
 
-    Batches are drawn with replacement, the rate is ``t0 / (t + t1)`` with
-    ``t`` the step count (the constant ``t0`` when ``t1`` is None), and L1 is applied by soft thresholding. The
-    ``epochs`` are spread over ``rounds`` synchronisations: each round every
-    partition runs its share of epochs from the current parameters, then the
-    parameters are averaged (weighted by rows). Within a partition the
-    iterates of the last local epoch are averaged (Polyak averaging), which
-    removes most of the gradient noise left at the end. A local pass takes at
-    least 100 steps, so small partitions still converge, and partitions are
-    merged (without a shuffle) until each holds about ``min_partition_rows``
-    rows, because averaging the local optima of tiny partitions is biased.
+    Rows fall into ``ROW_GROUPS`` groups by a hash of their values. Each step draws whole
+    groups with replacement, as many as hold about ``batch_size`` rows (at least one), and
+    follows their gradient. The rate is ``t0 / (t + t1)`` with ``t`` the step count (the
+    constant ``t0`` when ``t1`` is None), and L1 is applied by soft thresholding. An epoch
+    draws as many rows as there are, in at least ``EPOCH_STEPS`` steps. The result is the
+    mean over the second half of all steps (Polyak averaging), which removes most of the
+    gradient noise. Rows with a null in any column are left out; without rows the start
+    values (zeros) return.
     """
-    ship_package(df.sparkSession)
-    features = list(features)
-    data = df.select(*[F.col(c).cast("double") for c in features], F.col(target).cast("double")).dropna()
-    n = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), n // max(1, min_partition_rows)))
-    data = data.coalesce(parts)
+    columns = [*features, target]
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    group = F.floor(uniform(seed, *columns) * ROW_GROUPS).alias("row_group")
+    rows = gram_sums(data, features, target, group).orderBy("row_group").collect()
     theta = np.zeros(len(features) + 1) if theta0 is None else np.array(theta0, dtype=float)
-    per_round = max(1, epochs // rounds)
-    step = 0
-    for r in range(rounds):
-        fn = _local_sgd(features, target, theta, step, per_round, batch_size, t0, t1, l1, l2, seed + r)
-        parts = data.mapInArrow(fn, "rows long, steps long, theta array<double>").collect()
-        if not parts:
-            break
-        w = np.array([p["rows"] for p in parts], dtype=float)
-        theta = np.average(np.array([p["theta"] for p in parts]), axis=0, weights=w)
-        step += int(max(p["steps"] for p in parts))
-    return theta
+    if not rows:
+        return theta
+    groups = np.stack([_symmetric(r, len(columns) + 1) for r in rows])
+    n = groups[:, 0, 0].sum()
+    drawn = max(1, round(batch_size * len(groups) / n))
+    steps = max(EPOCH_STEPS, round(len(groups) / drawn))
+    random = np.random.default_rng(seed)
+    weights = np.arange(len(theta)) > 0
+    mean, t = np.zeros_like(theta), 0
+    for epoch in range(epochs):
+        picks = random.integers(0, len(groups), (steps, drawn))
+        for batch in (groups[p].sum(axis=0) for p in picks):
+            rate = t0 if t1 is None else t0 / (t + t1)
+            gradient = 2 / batch[0, 0] * (batch[:-1, :-1] @ theta - batch[:-1, -1])
+            theta = theta - rate * (gradient + 2 * l2 * weights * theta)
+            if l1:
+                theta = np.where(weights, np.sign(theta) * np.maximum(np.abs(theta) - rate * l1, 0), theta)
+            t += 1
+            late = t - epochs * steps // 2
+            if late > 0:
+                mean += (theta - mean) / late
+    return mean
 
 
 def fit_line_methods(points: DataFrame, x: str = "x", y: str = "y", ridge_alpha: float = 1.0,
@@ -257,7 +219,7 @@ def fit_line_methods(points: DataFrame, x: str = "x", y: str = "y", ridge_alpha:
 
     ols, ridge (``SSE + alpha w^2``), lasso and elastic net (``SSE/2n`` plus
     penalties) and full-batch descent from 0 (gradient ``X'(X theta - y)/m``)
-    all work on one Gram matrix; sgd (rate ``5/(t+50)``) runs on the rows.
+    all work on one Gram matrix; sgd (rate ``5/(t+50)``) draws groups of rows.
     """
     spark = points.sparkSession
     data = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna().cache()
@@ -266,7 +228,7 @@ def fit_line_methods(points: DataFrame, x: str = "x", y: str = "y", ridge_alpha:
             ("lasso", solve_elastic_net(g, lasso_alpha, 1.0)),
             ("elastic_net", solve_elastic_net(g, enet_alpha, enet_l1_ratio)),
             ("batch_gd", gradient_descent(g, np.zeros(2), gd_rate, gd_steps, scale=1.0)[0]),
-            ("sgd", sgd_fit(data, ["x"], "y", epochs=sgd_epochs, rounds=10, batch_size=sgd_batch))]
+            ("sgd", sgd_fit(data, ["x"], "y", epochs=sgd_epochs, batch_size=sgd_batch))]
     data.unpersist()
     return spark.createDataFrame([(m, float(t[0]), float(t[1])) for m, t in fits],
                                  "method string, intercept double, slope double")

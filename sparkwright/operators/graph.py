@@ -1,21 +1,25 @@
 """Link-graph operators on edge tables ``(src, dst)``.
 
-Iterative algorithms keep the weighted edge table cached and partitioned by
-``src`` for the whole loop, so each round shuffles only the per-node ranks and
-the pre-aggregated contributions (map-side sums per ``dst``, which keeps hub
-pages from skewing a task). Lineage is cut by reliable checkpoints every few
-rounds.
+Iterative algorithms keep the weighted edge table cached and partitioned by source
+for the whole loop, so each round shuffles only the per-node ranks and the
+pre-aggregated contributions (map-side sums per ``dst``, which keeps hub pages from
+skewing a task). The links of a source that has very many are split into parts, each
+with a copy of the source's rank. Lineage is cut by reliable checkpoints.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import whitespace_tokens
+from sparkwright.operators.relational import broadcast_if_small
 from sparkwright.session import checkpoint_root, shuffle_partitions
 
+# Links of one source that may share a partition.
+PART_LINKS = 1_000_000
+
 
 def parse_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct ``(src, dst)`` from lines of white-space-separated fields.
@@ -36,15 +40,50 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
-    """Edges with ``weight = 1 / out_degree(src)`` (one shuffle on ``src``)."""
-    out_degree = F.count(F.lit(1)).over(Window.partitionBy("src"))
-    return edges.select("src", "dst", (F.lit(1.0) / out_degree).alias("weight"))
+    """Edges with ``weight = 1 / out_degree(src)``; degrees are counted with partial sums per task."""
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    return edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight"))
+
+
+class SplitEdges:
+    """Weighted edges cached by source for many joins, with heavy sources split over partitions."""
+
+    def __init__(self, edges: DataFrame, part_links: int = PART_LINKS):
+        parts = F.ceil(F.lit(1.0) / F.col("weight") / part_links)
+        part = F.pmod(F.xxhash64("dst"), parts).cast("int")
+        self.edges = _persist(weighted_edges(edges).withColumn("part", part)
+                              .repartition(shuffle_partitions(edges.sparkSession), "src", "part"))
+        # One row per heavy source, each standing for part_links edges or more.
+        heavy = self.edges.where(parts > 1).select(F.col("src").alias("heavy"), parts.cast("int").alias("parts")).distinct()
+        self._heavy = _persist(heavy)
+        self.heavy = broadcast_if_small(self._heavy)
+
+    def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """``values (node, ...)`` beside the edges that leave each node.
+
+        A left join keeps nodes without edges, once and with null edge columns.
+        """
+        parts = F.coalesce(F.col("parts"), F.lit(1))
+        copies = (values.join(self.heavy, F.col("node") == F.col("heavy"), "left")
+                  .withColumn("copy", F.explode(F.sequence(F.lit(0), parts - 1))))
+        joined = copies.join(self.edges, (F.col("node") == F.col("src")) & (F.col("copy") == F.col("part")), how)
+        # A part of a heavy source can be empty; that isn't a node without edges.
+        joined = joined.where(F.col("src").isNotNull() | F.col("heavy").isNull())
+        return joined.select(*values.columns, "src", "dst", "weight")
+
+    def release(self) -> None:
+        self.edges.unpersist()
+        self._heavy.unpersist()
 
 
 def contributions(weighted: DataFrame, ranks: DataFrame, node_col: str = "node",
                   value_col: str = "rank") -> DataFrame:
     """What each node receives when every ranked source sends rank x weight along its edges."""
     sent = weighted.join(ranks.withColumnRenamed(node_col, "src"), "src")
+    return _received(sent, node_col, value_col)
+
+
+def _received(sent: DataFrame, node_col: str = "node", value_col: str = "rank") -> DataFrame:
     return (sent.groupBy(F.col("dst").alias(node_col))
             .agg(F.sum(F.col(value_col) * F.col("weight")).alias("received")))
 
@@ -53,8 +92,12 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _damped(received: DataFrame, damping: float) -> DataFrame:
+    return received.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+
+
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85,
-             checkpoint_every: int = 3) -> DataFrame:
+             checkpoint_every: int = 3, part_links: int = PART_LINKS) -> DataFrame:
     """Naive damped PageRank: ``(node, rank)`` after ``rounds`` rounds.
 
     Sources start at rank 1.0; each round a node's new rank is
@@ -62,52 +105,46 @@ def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85,
     out and dangling nodes send nothing, so mass is not conserved and ranks
     are not normalised.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    n = shuffle_partitions(spark)
-    weighted = _persist(weighted_edges(edges).repartition(n, "src"))
-    ranks = weighted.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
-    cached = []
+    checkpoint_root(edges.sparkSession)
+    links = SplitEdges(edges, part_links)
+    ranks = links.edges.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(1, rounds + 1):
-        got = contributions(weighted, ranks)
-        ranks = got.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
-        if i % checkpoint_every == 0 and i < rounds:
+        ranks = _damped(_received(links.join(ranks)), damping)
+        if i % checkpoint_every == 0 or i == rounds:
             ranks = ranks.checkpoint(eager=True)
+    links.release()
     return ranks
 
 
 def pagerank_until_stable(edges: DataFrame, tol: float = 1e-6, max_rounds: int = 50, damping: float = 0.85,
-                          checkpoint_every: int = 1) -> DataFrame:
+                          part_links: int = PART_LINKS) -> DataFrame:
     """Naive damped PageRank repeated until no rank moves by more than ``tol``: ``(node, rank, rounds)``.
 
     The update is the one of ``pagerank``; a node absent in one round counts
     as rank 0 there. Only the largest change reaches the driver each round.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    n = shuffle_partitions(spark)
-    weighted = _persist(weighted_edges(edges).repartition(n, "src"))
-    ranks = weighted.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
+    checkpoint_root(edges.sparkSession)
+    links = SplitEdges(edges, part_links)
+    ranks = links.edges.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     ranks = ranks.checkpoint(eager=True)
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        got = contributions(weighted, ranks)
-        new = got.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+        new = _damped(_received(links.join(ranks)), damping)
         both = new.join(ranks.withColumnRenamed("rank", "old"), "node", "full")
         both = both.select("node", "rank",
                            F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))).alias("change"))
-        both = both.checkpoint(eager=True) if rounds % checkpoint_every == 0 else _persist(both)
+        both = both.checkpoint(eager=True)
         change = both.agg(F.max("change")).first()[0] or 0.0
         ranks = both.where(F.col("rank").isNotNull()).select("node", "rank")
         if change <= tol:
             break
-    weighted.unpersist()
+    links.release()
     return ranks.select("node", "rank", F.lit(rounds).alias("rounds"))
 
 
 def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rounds: int = 100,
-              checkpoint_every: int = 1) -> DataFrame:
+              part_links: int = PART_LINKS) -> DataFrame:
     """Undamped mass flow to a fixed point: ``(node, mass, rounds)``.
 
     Every node in any edge starts with ``initial``. Each round a node with
@@ -120,20 +157,17 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
     to the target plus a self row carrying its part of the old mass, so one
     aggregation yields the new mass, the old mass and the change. Only that
     scalar change reaches the driver.
-    The state is checkpointed every ``checkpoint_every`` rounds (default
-    every round: re-analysing a plan that is many rounds deep costs more
-    than writing the small state).
+    The state is checkpointed every round: re-analysing a plan that is many
+    rounds deep costs more than writing the small state.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    n = shuffle_partitions(spark)
-    weighted = _persist(weighted_edges(edges).repartition(n, "src"))
+    checkpoint_root(edges.sparkSession)
+    links = SplitEdges(edges, part_links)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    state = _persist(nodes.distinct().repartition(n, "node").withColumn("mass", F.lit(float(initial))))
+    state = nodes.distinct().withColumn("mass", F.lit(float(initial))).checkpoint(eager=True)
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        joined = state.join(weighted, state["node"] == weighted["src"], "left")
+        joined = links.join(state, "left")
         share = F.col("mass") * F.coalesce(F.col("weight"), F.lit(1.0))
         pieces = F.array(
             F.struct(F.coalesce(F.col("dst"), F.col("node")).alias("node"), share.alias("add"),
@@ -143,12 +177,10 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
                      .groupBy(F.col("p.node").alias("node"))
                      .agg(F.sum("p.add").alias("mass"), F.sum("p.old").alias("old")))
         new_state = new_state.select("node", "mass", F.abs(F.col("mass") - F.col("old")).alias("change"))
-        new_state = (new_state.checkpoint(eager=True) if rounds % checkpoint_every == 0
-                     else _persist(new_state))
+        new_state = new_state.checkpoint(eager=True)
         change = new_state.agg(F.max("change")).first()[0] or 0.0
-        state.unpersist()
         state = new_state.drop("change")
         if change <= tol:
             break
-    weighted.unpersist()
+    links.release()
     return state.select("node", "mass", F.lit(rounds).alias("rounds"))

@@ -153,8 +153,8 @@ def housing_penalized_sgd(spark: SparkSession, root: str, alpha: float = 1e-4, e
                           batch_size: int = 64, rate: float = 0.05) -> DataFrame:
     """Stochastic fits of ``mean(r^2)/2 + alpha * R(w)`` for L2, L1 and elastic-net ``R``.
 
-    Averaged SGD: a constant ``rate`` with the iterates of each round's last
-    epoch averaged, the usual choice for least squares.
+    Averaged SGD: a constant ``rate`` with the later iterates averaged, the usual
+    choice for least squares.
     """
     scaled_df, _ = linear.standardized(complete_blocks(spark, root), HOUSING_FEATURES, keep=[TARGET])
     scaled_df = scaled_df.cache()

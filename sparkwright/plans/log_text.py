@@ -9,12 +9,15 @@ never concentrate in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.random import poisson
 from sparkwright.functions.text import head_field, space_tokens, utf8_text, whitespace_tokens
+from sparkwright.functions.udfs import generate_rows
 from sparkwright.operators.counting import by_count_then_word, token_counts, top_k
 from sparkwright.operators.ordering import global_rank
 from sparkwright.operators.relational import broadcast_if_small, same_rows
@@ -243,3 +246,16 @@ def kafka_publish_lines(spark: SparkSession, root: str) -> DataFrame:
 KAFKA_PUBLISH_LINES_SQL = r"""
 SELECT line_id, NULL::BLOB AS msg_key, encode(line) AS msg_value FROM log_lines
 """
+
+
+def two_word_phrases(line: str | None) -> Iterator[tuple[str]]:
+    """Each pair of neighbouring words of a line."""
+    words = (line or "").split()
+    for pair in zip(words, words[1:]):
+        yield (" ".join(pair),)
+
+
+def log_phrase_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each two-word phrase occurs in the log lines, by a generator run as a table function."""
+    lines = read_table(spark, root, "log_lines").select("line")
+    return generate_rows(lines, two_word_phrases, ["line"], "phrase string").groupBy("phrase").count()

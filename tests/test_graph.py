@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
+
 from sparkwright.operators import graph
 from sparkwright.plans import key_value, links
 
@@ -109,3 +111,22 @@ def test_components_of_chains_and_a_hub(spark):
     got = connected_components(spark.createDataFrame([*chain[::-1], *hub, (9, 9), (None, 3)], "a long, b long"), "b", "a").collect()
     want = {**{i: 100 for i in range(100, 181)}, **{i: 500 for i in range(500, 801)}, 9: 9}
     assert {r.node: r.component for r in got} == want and len(got) == len(want)
+
+
+def test_heavy_source_split_over_parts(spark):
+    # One source holds most links; parts of two links force a split, and some parts stay empty.
+    rows = [("hub", f"n{i}") for i in range(40)] + [(f"n{i}", "hub") for i in range(0, 40, 3)] + [("n1", "n2"), ("n2", "n1")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    for run, rounds in ((graph.pagerank, {"rounds": 4}), (graph.mass_flow, {"max_rounds": 4})):
+        whole = {r[0]: r[1] for r in run(edges, **rounds).collect()}
+        split = {r[0]: r[1] for r in run(edges, part_links=2, **rounds).collect()}
+        assert whole.keys() == split.keys()
+        assert all(abs(whole[k] - split[k]) < 1e-9 for k in whole)
+    assert abs(sum(split.values()) - 41) < 1e-6  # all mass is still there
+
+
+def test_cached_links_of_a_heavy_source_lie_in_several_partitions(spark):
+    edges = spark.createDataFrame([("hub", f"n{i}") for i in range(200)], "src string, dst string")
+    links = graph.SplitEdges(edges, part_links=20)
+    assert links.edges.select(F.spark_partition_id()).distinct().count() > 1
+    links.release()

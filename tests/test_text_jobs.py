@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -97,3 +99,9 @@ def test_kafka_payload_round_trip(spark, sf001):
     assert payload.where(F.col("msg_key").isNotNull()).count() == 0
     decoded = payload.select("line_id", F.col("msg_value").cast("string").alias("line"))
     assert decoded.exceptAll(log_text.log_lines(spark, sf001).select("line_id", "line")).count() == 0
+
+
+def test_phrase_counts(spark, sf001):
+    lines = [r.line.split() for r in log_text.log_lines(spark, sf001).collect()]
+    want = Counter(" ".join(p) for words in lines for p in zip(words, words[1:]))
+    assert {r["phrase"]: r["count"] for r in log_text.log_phrase_counts(spark, sf001).collect()} == want
