@@ -19,6 +19,7 @@ MOST_LANES, LANE_LENGTH = 2048, 256
 _HEADER = struct.Struct("<IIII")  # ids, lanes, vocabulary, crc32 of the ids
 _HALF, _MASK = np.uint64(32), np.uint64(0xFFFFFFFF)
 _SURE = 15  # highest record of a memory
+_REFRESH = 4  # steps between updates of the id frequencies in use
 
 
 class _Coder:
@@ -33,23 +34,23 @@ class _Coder:
             self.code = self.words[self.next] << _HALF | self.words[self.next + 1]
             self.next += 2
 
-    def target(self, lanes: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def target(self, lanes: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
         """Where in 0 to total - 1 the next symbol of each lane lies."""
         at = (self.code[lanes] - self.low[lanes]) // (self.range[lanes] // total)
         return np.minimum(at, total - np.uint64(1)).astype(np.int64)
 
-    def narrow(self, lanes: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
         """Take the symbol of that start and size out of ``total`` in each lane."""
         step = self.range[lanes] // total
-        self.low[lanes] += step * start.astype(np.uint64)
-        self.range[lanes] = step * size.astype(np.uint64)
-        while len(lanes):
-            low, wide = self.low[lanes], self.range[lanes]
+        low, wide = self.low[lanes] + step * start.astype(np.uint64), step * size.astype(np.uint64)
+        self.low[lanes], self.range[lanes] = low, wide
+        go = np.flatnonzero(wide <= _MASK)
+        if len(go):
+            low, wide = low[go], wide[go]
+            lanes = go if isinstance(lanes, slice) else lanes[go]
+            # A range that straddles a border of the upper half gives up what lies beyond it.
             settled = (low ^ (low + wide)) >> _HALF == 0
-            tight = ~settled & (wide <= _MASK)  # straddles a border: give up what lies beyond it
-            wide = np.where(tight, (~low + np.uint64(1)) & _MASK, wide)
-            go = settled | tight
-            lanes, low, wide = lanes[go], low[go], wide[go]
+            wide = np.where(settled, wide, (~low + np.uint64(1)) & _MASK)
             if self.words is None:
                 self.out.append((lanes, low >> _HALF))
             else:
@@ -66,44 +67,50 @@ class _Coder:
 
 class _Model:
     def __init__(self, lanes: int, vocabulary: int):
-        self.counts = np.ones(vocabulary, np.int64)
-        self.after_one, self.after_two = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.int64)
-        self.sure_one, self.sure_two = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.int64)
-        self.cases = np.ones(((_SURE + 1) ** 2, 3), np.int64)  # neither, after one, after two came true
+        self.counts, self.steps = np.ones(vocabulary, np.int64), 0
+        self.after_one, self.after_two = np.zeros(1 << 16, np.int32), np.zeros(1 << 18, np.int32)
+        self.sure_one, self.sure_two = np.zeros(1 << 16, np.uint8), np.zeros(1 << 18, np.uint8)
+        self.cases = np.ones((3, (_SURE + 1) ** 2), np.int64)  # neither, after one, after two came true
         self.last = np.zeros((2, lanes), np.int64)
 
     def step(self, coder: _Coder, ids: np.ndarray | None) -> np.ndarray:
         """Code one id of every lane (None: decode it), and learn from them."""
-        every = np.arange(self.last.shape[1])
+        every = slice(None)
+        if self.steps % _REFRESH == 0:
+            self.coded, self.cumulated = self.counts.copy(), np.cumsum(self.counts)
+        self.steps += 1
         one = self.last[0] & 0xFFFF
         two = (self.last[0] * 0x9E3779B1 + self.last[1] * 0x85EBCA77 >> 7) & 0x3FFFF
         guess_one, guess_two = self.after_one[one], self.after_two[two]
-        case = self.sure_two[two] * (_SURE + 1) + self.sure_one[one]
-        cases = self.cases[case]
-        ends = np.cumsum(cases, axis=1)
-        total = ends[:, 2].astype(np.uint64)
+        sure_one, sure_two = self.sure_one[one], self.sure_two[two]
+        case = sure_two.astype(np.int64) * (_SURE + 1) + sure_one
+        neither, first, second = (n[case] for n in self.cases)
+        both = neither + first
+        total = (both + second).astype(np.uint64)
         if ids is None:
-            kind = (coder.target(every, total)[:, None] >= ends).sum(axis=1)
+            at = coder.target(every, total)
+            is_two, is_one = at >= both, (at >= neither) & (at < both)
         else:
-            kind = np.where(ids == guess_two, 2, np.where(ids == guess_one, 1, 0))
-        size = cases[every, kind]
-        coder.narrow(every, ends[every, kind] - size, size, total)
+            is_two = ids == guess_two
+            is_one = (ids == guess_one) & ~is_two
+        coder.narrow(every, np.where(is_two, both, neither * is_one), np.where(is_two, second, np.where(is_one, first, neither)),
+                     total)
 
-        new = np.flatnonzero(kind == 0)
-        cumulated = np.cumsum(self.counts)
-        total = np.full(len(new), cumulated[-1], np.uint64)
+        new = np.flatnonzero(~(is_two | is_one))
+        total = np.uint64(self.cumulated[-1])
         if ids is None:
-            ids = np.where(kind == 2, guess_two, guess_one)
-            ids[new] = np.searchsorted(cumulated, coder.target(new, total), "right")
-        size = self.counts[ids[new]]
-        coder.narrow(new, cumulated[ids[new]] - size, size, total)
-
-        np.add.at(self.counts, ids[new], 8)
-        self.cases += np.bincount(case * 3 + kind, minlength=self.cases.size).reshape(-1, 3) * 4
-        for place, guess, after, sure in ((one, guess_one, self.after_one, self.sure_one),
-                                          (two, guess_two, self.after_two, self.sure_two)):
-            sure[place] = np.where(ids == guess, np.minimum(sure[place] + 1, _SURE), sure[place] // 2)
-            after[place] = ids
+            ids = np.where(is_two, guess_two, guess_one).astype(np.int64)
+            ids[new] = np.searchsorted(self.cumulated, coder.target(new, total), "right")
+        fresh = ids[new]
+        size = self.coded[fresh]
+        coder.narrow(new, self.cumulated[fresh] - size, size, total)
+
+        np.add.at(self.counts, fresh, 8)
+        kind = is_two * 2 + is_one
+        self.cases += np.bincount(kind * self.cases.shape[1] + case, minlength=self.cases.size).reshape(3, -1) * 4
+        self.sure_one[one] = np.where(ids == guess_one, np.minimum(sure_one + 1, _SURE), sure_one >> 1)
+        self.sure_two[two] = np.where(ids == guess_two, np.minimum(sure_two + 1, _SURE), sure_two >> 1)
+        self.after_one[one] = self.after_two[two] = ids
         self.last = np.stack([ids, self.last[0]])
         return ids
 
