@@ -39,9 +39,13 @@ def adjacency(edges: DataFrame) -> DataFrame:
             .withColumn("out_degree", F.size("targets").cast("long")))
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
+def out_degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+
+
+def weighted_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Edges with ``weight = 1 / out_degree(src)``; degrees are counted with partial sums per task."""
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    degrees = out_degrees(edges) if degrees is None else degrees
     return edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight"))
 
 
@@ -49,20 +53,27 @@ class SplitEdges:
     """Weighted edges cached by source for many joins, with heavy sources split over partitions."""
 
     def __init__(self, edges: DataFrame, part_links: int = PART_LINKS):
-        parts = F.ceil(F.lit(1.0) / F.col("weight") / part_links)
-        part = F.pmod(F.xxhash64("dst"), parts).cast("int")
-        self.edges = _persist(weighted_edges(edges).withColumn("part", part)
-                              .repartition(shuffle_partitions(edges.sparkSession), "src", "part"))
-        # One row per heavy source, each standing for part_links edges or more.
-        heavy = self.edges.where(parts > 1).select(F.col("src").alias("heavy"), parts.cast("int").alias("parts")).distinct()
-        self._heavy = _persist(heavy)
-        self.heavy = broadcast_if_small(self._heavy)
+        n = shuffle_partitions(edges.sparkSession)
+        self._degrees = _persist(out_degrees(edges))
+        parts = F.ceil(F.col("out_degree") / part_links).cast("int")
+        # One row per heavy source, each standing for more than part_links edges.
+        heavy = self._degrees.where(F.col("out_degree") > part_links).select(F.col("src").alias("heavy"), parts.alias("parts"))
+        self.heavy = None if heavy.isEmpty() else broadcast_if_small(heavy)
+        weighted = weighted_edges(edges, self._degrees)
+        if self.heavy is None:
+            self.edges = _persist(weighted.repartition(n, "src"))
+        else:
+            part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+            weighted = weighted.join(self.heavy, F.col("src") == F.col("heavy"), "left").withColumn("part", part)
+            self.edges = _persist(weighted.select("src", "dst", "weight", "part").repartition(n, "src", "part"))
 
     def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """``values (node, ...)`` beside the edges that leave each node.
 
         A left join keeps nodes without edges, once and with null edge columns.
         """
+        if self.heavy is None:
+            return values.join(self.edges, F.col("node") == F.col("src"), how)
         parts = F.coalesce(F.col("parts"), F.lit(1))
         copies = (values.join(self.heavy, F.col("node") == F.col("heavy"), "left")
                   .withColumn("copy", F.explode(F.sequence(F.lit(0), parts - 1))))
@@ -73,7 +84,7 @@ class SplitEdges:
 
     def release(self) -> None:
         self.edges.unpersist()
-        self._heavy.unpersist()
+        self._degrees.unpersist()
 
 
 def contributions(weighted: DataFrame, ranks: DataFrame, node_col: str = "node",
