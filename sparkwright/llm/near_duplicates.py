@@ -10,6 +10,11 @@ bucket's parts that agree in the next band too, so the pair count stays linear i
 group of any size. Every candidate link is then confirmed on the
 full shingle sets, and connected components give the groups.
 
+An exact search then joins groups that hashing left apart. Shingles are put in one order,
+common ones last; two sets that reach the threshold share one of the first few of each.
+Only members of different groups meet there, and only if what follows the shared shingle
+could still be enough.
+
 Documents with equal sets are folded into one before the search and unfolded after it.
 """
 
@@ -19,9 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.functions.random import uniform
 from sparkwright.llm.words import mix, shingle_sets
 from sparkwright.operators.components import connected_components
 from sparkwright.session import checkpointed, ship_package
@@ -34,6 +41,9 @@ _ORDER = np.argsort(_random.random((_BINS, _BINS)), axis=1).argsort(axis=1)
 _EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
 _FACTORS = _random.integers(1, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = _random.integers(1, 1 << 63, BANDS, dtype=np.uint64)
+# Documents that tell which shingles are common, and how many shingles are remembered as such.
+# They set the order of the exact search, and so its speed, never its result.
+SAMPLE, MOST_COMMON = 5_000, 1 << 17
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -54,20 +64,43 @@ def bucket_names(shingles: np.ndarray) -> np.ndarray:
     return mix((rows * _FACTORS).sum(axis=1, dtype=np.uint64) ^ _BAND_SEEDS)
 
 
-def _fingerprints(size: int):
+def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample hold, sorted, and how many hold each."""
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    drawn = docs.where(uniform("common shingles", "doc_id") < share)
+    counts = (drawn.mapInArrow(_sets(size), "doc_id long, shingles array<long>")
+              .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+              .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toPandas())
+    shingles = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], counts["count"].to_numpy(np.int64)[order]
+
+
+def leading(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity_percent: int) -> np.ndarray:
+    """The rarest shingles of a sorted set, rarest first: as many as leave too few for a similar set to share."""
+    keys, counts = common
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
+        shingles = shingles[np.argsort(np.where(keys[at] == shingles, counts[at], 0), kind="stable")]
+    return shingles[:len(shingles) + 1 - max(1, -(-len(shingles) * similarity_percent // 100))]
+
+
+def _fingerprints(size: int, common: Broadcast, similarity_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums, mixed, buckets = [], [], [], []
+            counts, sums, mixed, buckets, first = [], [], [], [], []
             for s in shingle_sets(batch.column(1), size):
                 counts.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)) if len(s) else 0)
                 mixed.append(int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0)
                 buckets.append(bucket_names(s).view(np.int64) if len(s) else None)
+                first.append(leading(s, common.value, similarity_percent).view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()),
                 pa.array(np.array(sums, np.uint64).view(np.int64)),
                 pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                pa.array(buckets, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
+                pa.array(buckets, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "leading"])
     return run
 
 
@@ -114,6 +147,41 @@ def candidate_links(signatures: DataFrame) -> DataFrame:
     return _star_links(shared).unionByName(_star_links(parts)).distinct()
 
 
+def links_between_groups(sets: DataFrame, groups: DataFrame, similarity_percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a below b, of different groups: all that can reach the threshold.
+
+    ``sets`` has rows ``(doc_id, n_shingles, leading)``, ``groups`` has ``(node, component)``.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.struct("size", "component").alias("group"))
+    alone = F.struct(F.lit(1).cast("long").alias("size"), F.col("doc_id").alias("component"))
+    entries = (sets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", alone))
+               .select("doc_id", "group", "n_shingles", F.posexplode("leading").alias("place", "shingle"))
+               .withColumn("rest", F.col("n_shingles") - F.col("place")).drop("place"))
+    # The smaller of two similar sets shares a shingle still earlier in the order.
+    early = F.col("rest") * (100 + similarity_percent) >= F.col("n_shingles") * (2 * similarity_percent)
+    together = Window.partitionBy("shingle")
+    met = checkpointed(entries.withColumn("main", F.max("group").over(together))
+                       .withColumn("least", F.min("group").over(together)).withColumn("early", F.max(early).over(together))
+                       .where("early and least <> main").drop("least", "early"))
+    # Of two groups at least one is not the largest there, so its members need not meet each other.
+    one, other = met.where("group <> main").drop("main").alias("x"), met.drop("main").alias("y")
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    return (one.join(other, F.expr("x.shingle = y.shingle and x.group <> y.group")
+                     & (F.least("x.rest", "y.rest") * (100 + similarity_percent) >= both * similarity_percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, shingle_words: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
+    both = (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
+            .withColumn("shared", F.size(F.array_intersect("set_of_a", "set_of_b"))))
+    union = F.size("set_of_a") + F.size("set_of_b") - F.col("shared")
+    return both.where(F.col("shared") * 100 >= union * similarity_percent).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words: int = 5,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -127,23 +195,23 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    common = spark.sparkContext.broadcast(common_shingles(docs, shingle_words))
     prints = checkpointed(docs.mapInArrow(
-        _fingerprints(shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"))
+        _fingerprints(shingle_words, common, similarity_percent),
+        "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, leading array<long>"))
 
     distinct = (prints.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
-                .agg(F.min("doc_id").alias("same_as"), F.first("buckets").alias("buckets")))
+                .agg(F.min("doc_id").alias("same_as"), F.first("buckets").alias("buckets"),
+                     F.first("n_shingles").alias("n_shingles"), F.first("leading").alias("leading")))
     pairs = checkpointed(candidate_links(distinct.select(F.col("same_as").alias("doc_id"), "buckets")))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
-    both = (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("set_of_a", "set_of_b"))))
-    union = F.size("set_of_a") + F.size("set_of_b") - F.col("shared")
-    links = both.where(F.col("shared") * 100 >= union * similarity_percent).select("a", "b")
+    links = checkpointed(_confirmed(pairs, docs, similarity_percent, shingle_words))
+    missed = checkpointed(links_between_groups(
+        distinct.select(F.col("same_as").alias("doc_id"), "n_shingles", "leading"),
+        connected_components(links, "a", "b"), similarity_percent))
+    links = links.unionByName(_confirmed(missed, docs, similarity_percent, shingle_words))
 
     # Ids are the nodes, so sets that share an id end in one component as well.
-    same = prints.where("n_shingles > 0").join(distinct.drop("buckets"), ["set_a", "set_b"]).select("doc_id", "same_as")
+    same = prints.where("n_shingles > 0").join(distinct.select("set_a", "set_b", "same_as"), ["set_a", "set_b"]).select("doc_id", "same_as")
     groups = connected_components(links, "a", "b")
     found = (same.join(groups.withColumnRenamed("node", "same_as"), "same_as", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "same_as")).alias("component_id")))

@@ -93,6 +93,23 @@ def test_large_group_of_changed_copies_is_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_partners_that_share_a_template_with_all_others_are_found(spark):
+    rng = random.Random(3)
+    template = made_up(rng, 404)
+    rows = []
+    for i in range(300):
+        shared = made_up(rng, 15)
+        rows += [(2 * i + k, f"{template} {shared} {made_up(rng, 33)}") for k in range(2)]
+    sets = [shingles(t) for _, t in rows]
+
+    def similarity(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    assert similarity(0, 1) >= 0.83 > similarity(0, 2)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similarity_percent=83)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_contamination_equals_direct_containment(spark, docs, empty):
     rng = random.Random(9)
     items = [(i, made_up(rng, n)) for i, n in enumerate([6, 15, 30, 70])] + [(8, None), (9, ""), (10, "one")]
