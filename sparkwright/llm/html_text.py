@@ -5,7 +5,7 @@ them that sits in links. A node's density sum adds up the densities of its child
 it is largest where many dense blocks stand side by side - at the article, rather than at
 one paragraph or at the body. The lowest density on the path from that node up to the
 body is the threshold: from there the text is the largest-sum part of each subtree whose
-density reaches it. An article element around the node settles the bounds. Elements that name themselves as furniture are cut out beforehand.
+density reaches it, with the headings above and what stands between. An article element around the node settles the bounds. Elements that name themselves as furniture are cut out beforehand.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
             "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-RUNNING_TEXT = frozenset("p blockquote pre section".split())
 _SPACE = re.compile(r"\s+")
 _WORDS = re.compile(r"[a-z]+")
 
@@ -174,6 +173,33 @@ def _collect(node: Node) -> str:
     return _SPACE.sub(" ", "".join(out)).strip()
 
 
+def _keep_dense(nodes: list[Node], threshold: float) -> None:
+    """Cut a tree down to the largest-sum part of each subtree that reaches the threshold, and what belongs to these parts."""
+    largest: dict[int, Node] = {}
+    for node in reversed(nodes):
+        inside = [largest[id(p)] for p in node.parts if isinstance(p, Node)]
+        largest[id(node)] = max([node, *inside], key=lambda n: n.total)
+    whole = {id(largest[id(n)]) for n in nodes if n.chars and n.density >= threshold}
+    holding = set(whole)
+    for node in reversed(nodes):
+        if any(id(p) in holding if isinstance(p, Node) else len(p.strip()) >= max(threshold, 1) for p in node.parts):
+            holding.add(id(node))
+    todo = [nodes[0]]
+    while todo:
+        node = todo.pop()
+        if id(node) in whole or id(node) not in holding:
+            continue
+        parts = node.parts
+        held = [i for i, p in enumerate(parts)
+                if (id(p) in holding if isinstance(p, Node) else len(p.strip()) >= max(threshold, 1))]
+        # Titles above the text belong to it, and so does what stands between its parts, unless it is mostly links.
+        titles = [i for i, p in enumerate(parts[:held[0]]) if isinstance(p, Node) and p.tag in HEADINGS and p.link_chars * 2 < p.chars]
+        first, kept = min(titles + held[:1]), set(held)
+        node.parts = [p for i, p in enumerate(parts) if i in kept or first <= i <= held[-1]
+                      and (isinstance(p, str) or p.link_chars * 2 <= p.chars)]
+        todo.extend(parts[i] for i in held if isinstance(parts[i], Node))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page; empty for null, empty and textless pages."""
     if not html:
@@ -188,14 +214,8 @@ def main_text(html: str | None) -> str:
     declared = [n for n in path if n.tag == "article"] or [n for n in path if n.tag == "main"]
     if declared:
         return _collect(declared[-1])
-    # Climb while a parent adds headings, or running text of at least the threshold's density, beside the chosen node.
-    for parent in path[1:]:
-        beside = [p for p in parent.parts if isinstance(p, Node) and p is not best and p.link_chars * 2 < p.chars
-                  and (p.tag in HEADINGS or p.tag in RUNNING_TEXT and p.density >= threshold)]
-        if not beside:
-            break
-        best = parent
-    return _collect(best)
+    _keep_dense(nodes, threshold)
+    return _collect(tree.root)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -257,6 +257,21 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_main_text_spread_over_siblings_without_an_article_element():
+    rng = random.Random(2)
+    blocks = [[made_up(rng, 45) for _ in range(4)] for _ in range(2)]
+    first, second = ("<div>" + "".join(f"<p>{t}</p>" for t in b) + "</div>" for b in blocks)
+    links = "<ul>" + "<li><a href=/x>Another page</a></li>" * 9 + "</ul>"
+    rows = [made_up(rng, 40) for _ in range(3)]
+    items = "<ul>" + "".join(f"<li>{t}</li>" for t in rows) + "</ul>"
+    table = "<table>" + "".join(f"<tr><td>{t}</td></tr>" for t in rows) + "</table>"
+    one, two, three = (" ".join(t) for t in (*blocks, rows))
+    assert main_text(f"<body>{links}{first}{second}{links}</body>") == f"{one} {two}"
+    assert main_text(f"<body>{links}<h1>A title</h1>{first}{second}{links}</body>") == f"A title {one} {two}"
+    assert main_text(f"<body>{links}{first}{items}{links}</body>") == f"{one} {three}"
+    assert main_text(f"<body>{links}{first}{table}{links}</body>") == f"{one} {three}"
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy this now please</div>"
             "<div id=content><h1>A  head</h1><p>Some <b>bold</b> text &amp; more,\n with words.<p>The second part<br>goes on.</div>"
