@@ -5,7 +5,8 @@ them that sits in links. A node's density sum adds up the densities of its child
 it is largest where many dense blocks stand side by side - at the article, rather than at
 one paragraph or at the body. The lowest density on the path from that node up to the
 body is the threshold: from there the text is the largest-sum part of each subtree whose
-density reaches it, with the headings above and what stands between. An article element around the node settles the bounds. Elements that name themselves as furniture are cut out beforehand.
+density reaches it, with the headings above and what stands between. An article element around the node settles the bounds. Furniture is cut out
+beforehand: by its tag, or by a name that its links or its low density confirm.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Elements that never hold article text.
 FURNITURE = frozenset("nav header footer aside form script style noscript template head title iframe object svg canvas "
                       "button select textarea dialog menu".split())
-# Words in class, id or role that mark an element as furniture.
+# Whole names in class, id or role that suggest furniture.
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
                   "disqus footer form header login menu modal nav navbar navigation newsletter notice notices pager "
                   "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
@@ -40,14 +41,14 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SPACE = re.compile(r"\s+")
-_WORDS = re.compile(r"[a-z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "named")
 
-    def __init__(self, tag: str):
+    def __init__(self, tag: str, named: bool = False):
         self.tag, self.parts = tag, []  # parts: strings and nodes in page order
+        self.named = named  # has a name that suggests furniture
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -81,11 +82,11 @@ class _Tree(HTMLParser):
         if tag in SIBLINGS:
             self.close_to(*SIBLINGS[tag])
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if tag in FURNITURE or (marks and not MARKS.isdisjoint(_WORDS.findall(marks)) and tag not in ("article", "main")):
+        if tag in FURNITURE:
             if tag not in VOID:
                 self.skipped.append(tag)
             return
-        node = Node(tag)
+        node = Node(tag, not MARKS.isdisjoint(marks.split()) and tag not in HEADINGS and tag not in ("article", "main"))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -128,6 +129,8 @@ def measure(root: Node) -> list[Node]:
     """Fill in the counts, densities and density sums of a tree; returns its nodes, outer ones first."""
     nodes = _in_order(root)
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
         for part in node.parts:
             if isinstance(part, Node):
                 node.chars += part.chars
@@ -158,6 +161,24 @@ def _path(root: Node, wanted: Node) -> list[Node]:
     return path
 
 
+def _drop_named(nodes: list[Node]) -> bool:
+    """Cut out what is named as furniture and also is mostly links, less dense than the main part or
+    apart from the article elements of the page; whether there was any."""
+    named = [n for n in nodes if n.named]
+    if not named:
+        return False
+    best = max(nodes, key=lambda n: n.total)
+    around = {id(n) for n in _path(nodes[0], best)}
+    furniture = {id(n) for n in named if id(n) not in around and (n.link_chars * 2 >= n.chars or n.density < best.density)}
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.chars]
+    if articles:
+        inside = {id(n) for article in articles for n in _in_order(article)}
+        furniture |= {id(n) for n in named if id(n) not in inside and inside.isdisjoint(map(id, _in_order(n)))}
+    for node in nodes:
+        node.parts = [p for p in node.parts if id(p) not in furniture]
+    return bool(furniture)
+
+
 def _collect(node: Node) -> str:
     """Text of a subtree: white space inside a block is one space, and blocks are joined by one."""
     out, todo = [], [node]
@@ -208,6 +229,8 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     nodes = measure(tree.root)
+    if _drop_named(nodes):
+        nodes = measure(tree.root)
     best = max(nodes, key=lambda n: n.total)  # the outermost of equals
     path = _path(tree.root, best)
     threshold = min(n.density for n in path)

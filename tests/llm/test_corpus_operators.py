@@ -272,6 +272,14 @@ def test_main_text_spread_over_siblings_without_an_article_element():
     assert main_text(f"<body>{links}{first}{table}{links}</body>") == f"{one} {three}"
 
 
+def test_names_alone_do_not_remove_text():
+    text = [made_up(random.Random(k), 60) for k in range(4)]
+    page = (f"<article><div class='elementor-widget'><p>{text[0]}</p></div><h2 id='related'>Others</h2><p>{text[1]}</p>"
+            f"<section id='social-effects'><p>{text[2]}</p></section><div class='widget'><p>{text[3]}</p></div>"
+            "<div class='share'><a href=/s>Share this</a></div></article>")
+    assert main_text(page) == f"{text[0]} Others {text[1]} {text[2]} {text[3]}"
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy this now please</div>"
             "<div id=content><h1>A  head</h1><p>Some <b>bold</b> text &amp; more,\n with words.<p>The second part<br>goes on.</div>"
