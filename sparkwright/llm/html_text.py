@@ -32,6 +32,8 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "disqus footer form header login menu modal nav navbar navigation newsletter notice notices pager "
                   "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
                   "alert banners contentinfo search complementary".split())
+# What a head can hold; anything else ends it.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 # Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
@@ -54,27 +56,24 @@ class Node:
 
 
 class _Tree(HTMLParser):
-    """Builds the element tree, closing what the page leaves open; furniture is dropped with all it holds."""
+    """Builds the element tree, closing what the page leaves open; furniture is open like the rest, but hangs on no parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("body")
         self.open = [self.root]
-        self.skipped: list[str] = []  # open tags inside furniture, outermost first
 
     def close_to(self, tags: set[str], within: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 del self.open[i:]
                 return
-            if self.open[i].tag in within:
+            if self.open[i].tag in within or self.open[i].tag in FURNITURE:
                 return
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
@@ -82,12 +81,9 @@ class _Tree(HTMLParser):
         if tag in SIBLINGS:
             self.close_to(*SIBLINGS[tag])
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if tag in FURNITURE:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
         node = Node(tag, not MARKS.isdisjoint(marks.split()) and tag not in HEADINGS and tag not in ("article", "main"))
-        self.open[-1].parts.append(node)
+        if tag not in FURNITURE:
+            self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -97,12 +93,6 @@ class _Tree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            # A stray end tag inside furniture must not end it.
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
@@ -111,8 +101,9 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.skipped:
-            self.open[-1].parts.append(data)
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
+        self.open[-1].parts.append(data)
 
 
 def _in_order(root: Node) -> list[Node]:

@@ -280,6 +280,15 @@ def test_names_alone_do_not_remove_text():
     assert main_text(page) == f"{text[0]} Others {text[1]} {text[2]} {text[3]}"
 
 
+def test_furniture_without_end_tags_ends_where_html_ends_it():
+    text = [made_up(random.Random(k), 60) for k in range(2)]
+    want = " ".join(text)
+    assert main_text(f"<div><p class=ad>Buy<p>{text[0]}<p>{text[1]}</div>") == want
+    assert main_text(f"<article><ul><li class=promo>Buy<li>{text[0]}</ul><p>{text[1]}</article>") == want
+    assert main_text(f"<article><div><aside><p>Buy</div><p>{text[0]}<p>{text[1]}</article>") == want
+    assert main_text(f"<html><head><title>T</title><body><p>{text[0]}<p>{text[1]}") == want
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy this now please</div>"
             "<div id=content><h1>A  head</h1><p>Some <b>bold</b> text &amp; more,\n with words.<p>The second part<br>goes on.</div>"
