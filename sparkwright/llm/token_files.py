@@ -6,8 +6,6 @@ and the range-coded token ids. Blocks decode on their own, so readers split and
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,50 +16,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.range_coder import decode, encode
+from sparkwright.llm.word_tokens import WordIds, byte_bpe
+from sparkwright.llm.words import pieces
 from sparkwright.operators.relational import broadcast_if_small
 from sparkwright.session import ship_package, shuffle_partitions
 
 END_ID = 0
 # A block closes at the first document that fills it.
 BLOCK_TOKENS = 1 << 19
-# Distinct words whose ids a worker remembers before it starts over.
-REMEMBERED = 400_000
 
-_ALONE = re.compile(r"(?<=\S) (?=\S)")
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> tuple[WordIds, int]:
+    from tokenizers import Tokenizer
 
-class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of each.
-
-    Byte-level pre-tokenisers always begin a new piece at a single space between two other
-    characters, and merge within pieces only, so the ids are those of the whole text.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.vocabulary = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = []
-        for text in texts:
-            first, *others = _ALONE.split(text)
-            cut.append([first, *map(" ".__add__, others)])
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in cut for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+    return WordIds(byte_bpe(definition), marks=True), Tokenizer.from_str(definition).get_vocab_size()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _encode(words: WordIds, texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, raw, starts in pieces(texts):
+        places, of_text = words.places_of(raw, starts)
+        ids, begin = words.ids_of(places)
+        yield from np.split(ids.astype("<u4"), begin[of_text[1:-1]])
 
 
 def _slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -85,18 +61,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
         definition = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, block = _tokenizer(definition.value), TaskContext.get().partitionId(), 0
+        (words, vocabulary), part, block = _word_ids(definition.value), TaskContext.get().partitionId(), 0
         ids, found, size = [], [], 0
 
         def row() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([ids], pa.list_(pa.int64())),
                 pa.array([[len(x) + 1 for x in found]], pa.list_(pa.int64())),
-                pa.array([encode(np.concatenate([y for x in found for y in (x, [END_ID])]), tokenizer.vocabulary)], pa.binary())],
+                pa.array([encode(np.concatenate([y for x in found for y in (x, [END_ID])]), vocabulary)], pa.binary())],
                 ["part", "block", "doc_ids", "lengths", "tokens"])
 
         for batch in _slices(batches):
-            for one, tokens in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+            for one, tokens in zip(batch.column(0).to_pylist(), _encode(words, batch.column(1))):
                 ids.append(one), found.append(tokens)
                 size += len(tokens) + 1
                 if size >= BLOCK_TOKENS:

@@ -62,6 +62,13 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = last
 
 
+def span_hashes(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span ``at`` to ``end``; equal bytes have equal hashes wherever they stand."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[at]) * _powers(_BASE_INVERSE, len(data))[at])
+
+
 def word_hashes(raw: memoryview, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in ``raw`` in order, and where each text's words begin (one more entry)."""
     data = np.frombuffer(bytes(raw).translate(_LOWER), np.uint8)
@@ -77,10 +84,7 @@ def word_hashes(raw: memoryview, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     ends[:-1] &= ~word[1:]
     ends[inner - 1] = word[inner - 1]
     at, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[at]) * _powers(_BASE_INVERSE, len(data))[at])
-    return hashes, np.searchsorted(at, starts)
+    return span_hashes(data, at, end), np.searchsorted(at, starts)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
