@@ -66,13 +66,16 @@ def _class_count_columns(label: str, classes: list) -> list[Column]:
 
 
 def information_gain(df: DataFrame, label: str, left: Column) -> DataFrame:
-    """Gain of splitting on predicate ``left`` against the rest: ``left_rows, right_rows, gain``."""
-    classes = distinct_classes(df, label)
+    """Gain of splitting on predicate ``left`` against the rest: ``left_rows, right_rows, gain``.
+
+    Rows without a label don't count; a table of such rows has gain 0.
+    """
+    classes = distinct_classes(df, label) or [None]
     k = len(classes)
     sides = (df.where(F.col(label).isNotNull()).withColumn("_left", left)
-             .groupBy().agg(*[F.sum(F.when(F.col("_left") & (F.col(label) == F.lit(v)), 1).otherwise(0))
+             .groupBy().agg(*[F.count(F.when(F.col("_left") & (F.col(label) == F.lit(v)), 1))
                               .cast("double").alias(f"_l{i}") for i, v in enumerate(classes)],
-                            *[F.sum(F.when(~F.col("_left") & (F.col(label) == F.lit(v)), 1).otherwise(0))
+                            *[F.count(F.when(~F.col("_left") & (F.col(label) == F.lit(v)), 1))
                               .cast("double").alias(f"_r{i}") for i, v in enumerate(classes)]))
     return sides.select(*_gain_columns([F.col(f"_l{i}") for i in range(k)], [F.col(f"_r{i}") for i in range(k)]))
 

@@ -7,19 +7,20 @@ step however the table is partitioned, and only parameters travel.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassificationModel,
-                                       MultilayerPerceptronClassifier)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.models.versions import ModelVersions
 from sparkwright.plans.digits import digits
-from sparkwright.session import CacheScope, fresh_dir, ship_package
+from sparkwright.session import CacheScope, checkpoint_root, checkpointed, ship_package
 
 log = logging.getLogger(__name__)
 
@@ -89,26 +90,44 @@ def digits_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return pairs.join(counts, ["label", "prediction"], "left").select("label", "prediction", F.coalesce("images", F.lit(0)).alias("images"))
 
 
-def digits_mlp(spark: SparkSession, root: str) -> DataFrame:
-    """The two-hidden-layer network: every test image with its predicted class."""
-    scored = _score(spark, root, fit_network(spark, root))
+def network_versions(spark: SparkSession, root: str, folder: str | None = None) -> ModelVersions:
+    """Saved digit networks of one table: under ``folder``, or below the session's checkpoint folder."""
+    of_table = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return ModelVersions(spark, folder or f"{checkpoint_root(spark)}/digit-networks-{of_table}")
+
+
+def digits_mlp(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The two-hidden-layer network: every test image with its predicted class. The network is saved as a new version."""
+    model = fit_network(spark, root)
+    network_versions(spark, root, folder).save(model)
+    scored = _score(spark, root, model)
     log.info("network by split: %s", split_report(scored).collect())
     return _test_rows(scored)
 
 
 def digits_model_restore_score(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Score the test digits with a saved network: logits, class and whether the label is among the top three.
+    """Score the test digits with the latest saved network: logits, class and whether the label is among the top three.
 
-    Without ``folder``, a network is fitted and saved first.
+    Where none was saved yet, one is fitted and saved first. Accuracy and top-3 accuracy are logged.
     """
-    if folder is None:
-        folder = fresh_dir(spark, "digits-network")
-        fit_network(spark, root).write().save(folder)
-    scored = _score(spark, root, MultilayerPerceptronClassificationModel.load(folder)).where("split = 'test'")
+    saved = network_versions(spark, root, folder)
+    if not saved.versions():
+        saved.save(fit_network(spark, root))
+    scored = _score(spark, root, saved.load()).where("split = 'test'")
     logits = vector_to_array("rawPrediction", "float32")
     scored = scored.select("image_id", "label", logits.alias("logits"), "prediction")
     better = F.size(F.filter("logits", lambda x: x > F.get(F.col("logits"), F.col("label"))))
-    return scored.withColumn("in_top_3", better < 3)
+    scored = checkpointed(scored.withColumn("in_top_3", better < 3))
+    hits = [F.avg(hit.cast("double")).alias(name) for hit, name in (
+        (F.col("prediction") == F.col("label"), "accuracy"), (F.col("in_top_3"), "top_3_accuracy"))]
+    log.info("restored network: %s", scored.agg(*hits).first())
+    return scored
+
+
+def digits_training_history(spark: SparkSession, root: str) -> DataFrame:
+    """The training loss of the softmax digit model after every iteration: ``step, loss``."""
+    losses = fit_softmax(spark, root).summary.objectiveHistory
+    return spark.createDataFrame([(step, float(loss)) for step, loss in enumerate(losses)], "step int, loss double")
 
 
 def digits_fixed_layer_scoring(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

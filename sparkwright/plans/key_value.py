@@ -8,14 +8,19 @@ key replaces an earlier one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import strip_line_ending
 from sparkwright.operators.counting import top_k
 from sparkwright.operators.relational import cogroup, latest_by
+from sparkwright.session import fresh_dir
 from sparkwright.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Destination hash for each source file.
 HASH_FOR_FILE = {
     "item_list.csv": "rcmd_item_list",
@@ -144,3 +149,40 @@ SELECT CAST(row_number() OVER (ORDER BY users DESC, c.item) AS INTEGER) AS rank,
        CASE WHEN len(t.fields) >= 2 THEN t.fields[2] END AS title
 FROM c LEFT JOIN t ON c.item = t.item ORDER BY users DESC, c.item LIMIT 10
 """
+
+
+def item_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines with their four fields typed, and a ``reason`` for those that can't be used (else null)."""
+    f = kv_fields(spark, root).where("file_name = 'item_list.csv'").withColumn("size", F.size("fields"))
+    field = lambda k: F.get(F.col("fields"), k)
+    reason = (F.when(F.col("size") != 4, F.concat(F.col("size").cast("string"), F.lit(" fields, not 4")))
+              .when(field(0) == "", "no item key")
+              .when(~field(3).rlike(r"\A[0-9]+(\.[0-9]+)?\z"), "price is not a plain number"))
+    lower = F.translate(field(2), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return f.select("line_id", "text", field(0).alias("item"), field(1).alias("title"), lower.alias("category"),
+                    F.when(reason.isNull(), field(3)).cast("double").alias("price"), reason.alias("reason"))
+
+
+def item_catalogue_load(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The latest usable line of every item, typed. The others are written to the new folder ``quarantine``.
+
+    The quarantine table has ``line_id, line, reason``; by default it goes to a fresh folder below the
+    checkpoint folder, which the log names.
+    """
+    lines = item_lines(spark, root)
+    folder = quarantine or fresh_dir(spark, "item-quarantine")
+    lines.where("reason is not null").select("line_id", F.col("text").alias("line"), "reason").write.parquet(folder)
+    log.info("item lines set aside: %s", folder)
+    good = lines.where("reason is null")
+    return latest_by(good, ["item"], "line_id", ["title", "category", "price"]).select("item", "title", "category", "price", "line_id")
+
+
+ITEM_CATALOGUE_LOAD_SQL = r"""
+WITH f AS (""" + _KV_FIELDS_SQL + r"""),
+g AS (SELECT line_id, fields FROM f WHERE file_name = 'item_list.csv' AND len(fields) = 4 AND fields[1] <> ''
+      AND regexp_full_match(fields[4], '[0-9]+(\.[0-9]+)?'))
+SELECT fields[1] AS item, arg_max(fields[2], line_id) AS title,
+       translate(arg_max(fields[3], line_id), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS category,
+       arg_max(fields[4], line_id)::DOUBLE AS price, max(line_id) AS line_id
+FROM g GROUP BY fields[1]
+"""

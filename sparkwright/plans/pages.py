@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sparkwright.models.metrics import auc_table, hard_auc_table
 from sparkwright.operators import features as feat
 from sparkwright.operators import stats
+from sparkwright.operators.ordering import running_totals
 from sparkwright.operators.sampling import random_split_labels
+from sparkwright.session import checkpointed
 from sparkwright.sources.tables import PAGE_NUMERIC_COLUMNS, read_table
 
 SPLIT_SEED = 42
@@ -168,3 +170,54 @@ c AS (SELECT sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS p, sum(CASE WHEN y = 1 TH
 SELECT CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (p * n) END AS auc,
        p::BIGINT AS positives, n::BIGINT AS negatives FROM c
 """
+
+
+def _feature_values(pages: DataFrame, fresh: int) -> DataFrame:
+    """``feature, value, labelled, fresh``: how often each text stands in each column of one table."""
+    columns = ["alchemy_category", *PAGE_NUMERIC_COLUMNS]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns]))
+    counts = pages.select(cells.alias("cell")).groupBy("cell.feature", "cell.value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("feature", "value", (F.col("rows") * (1 - fresh)).alias("labelled"), (F.col("rows") * fresh).alias("fresh"))
+
+
+def page_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far labelled and fresh pages differ per feature, from 0 (alike) to 1.
+
+    For numbers it is the largest difference between the shares of pages up to any value, for the category
+    half the sum of all differences between shares. Both tables are merged in one ordering, spread over ranges.
+    """
+    values = checkpointed(_feature_values(read_table(spark, root, "site_pages"), 0)
+                          .unionByName(_feature_values(read_table(spark, root, "site_pages_fresh"), 1)))
+    sides = ("labelled", "fresh")
+    total = lambda name, *of: [F.sum(c).alias(f"{name}_{c}") for c in of]
+    missing = values.groupBy("feature").agg(*total("all", *sides), *[
+        F.sum(F.when(F.col("value") == "?", F.col(c)).otherwise(0)).alias(f"no_{c}") for c in sides])
+    is_category = F.col("feature") == "alchemy_category"
+    categories = (values.where(is_category).groupBy("feature", "value").agg(*[F.sum(c).alias(c) for c in sides]).join(missing, "feature")
+                  .groupBy("feature").agg((F.sum(F.abs(F.col("labelled") / F.col("all_labelled") - F.col("fresh") / F.col("all_fresh"))) / 2).alias("distance")))
+    numbers = (values.where(~is_category & (F.col("value") != "?")).withColumn("value", F.col("value").cast("double"))
+               .groupBy("feature", "value").agg(*[F.sum(c).alias(c) for c in sides]))
+    upto = running_totals(numbers, ["value"], sides, ["feature"]).join(numbers.groupBy("feature").agg(*total("all", *sides)), "feature")
+    share = lambda c: (F.col(f"{c}_before") + F.col(c)) / F.nullif(F.col(f"all_{c}"), F.lit(0))
+    distances = upto.groupBy("feature").agg(F.max(F.abs(share("labelled") - share("fresh"))).alias("distance")).unionByName(categories)
+    return missing.join(distances, "feature", "left").select(
+        "feature", (F.col("no_labelled") / F.nullif("all_labelled", F.lit(0))).alias("missing_labelled"),
+        (F.col("no_fresh") / F.nullif("all_fresh", F.lit(0))).alias("missing_fresh"), "distance")
+
+
+_NUMBERS = ", ".join(PAGE_NUMERIC_COLUMNS)
+PAGE_FEATURE_DRIFT_SQL = f"""
+WITH v AS (SELECT 0 AS fresh, feature, value FROM (UNPIVOT site_pages ON alchemy_category, {_NUMBERS} INTO NAME feature VALUE value)
+           UNION ALL SELECT 1, feature, value FROM (UNPIVOT site_pages_fresh ON alchemy_category, {_NUMBERS} INTO NAME feature VALUE value)),
+m AS (SELECT feature, avg((value = '?')::INTEGER) FILTER (fresh = 0) AS missing_labelled,
+             avg((value = '?')::INTEGER) FILTER (fresh = 1) AS missing_fresh FROM v GROUP BY feature),
+c AS (SELECT feature, value, count(*) FILTER (fresh = 0) / (SELECT count(*) FROM site_pages) AS a,
+             count(*) FILTER (fresh = 1) / (SELECT count(*) FROM site_pages_fresh) AS b
+      FROM v WHERE feature = 'alchemy_category' GROUP BY ALL),
+n AS (SELECT feature, value::DOUBLE AS x, fresh FROM v WHERE feature <> 'alchemy_category' AND value <> '?'),
+k AS (SELECT feature, x, sum(1 - fresh) OVER w / sum(1 - fresh) OVER (PARTITION BY feature) AS a,
+             sum(fresh) OVER w / sum(fresh) OVER (PARTITION BY feature) AS b FROM n WINDOW w AS (PARTITION BY feature ORDER BY x)),
+d AS (SELECT feature, max(abs(a - b)) AS distance FROM k GROUP BY feature
+      UNION ALL SELECT feature, sum(abs(a - b)) / 2 FROM c GROUP BY feature)
+SELECT feature, missing_labelled, missing_fresh, distance FROM m LEFT JOIN d USING (feature)
+"""

@@ -27,3 +27,12 @@ def test_auc_with_ties_matches_pair_count(spark):
 def test_auc_empty_class_is_null(spark):
     df = spark.createDataFrame([(0.1, 1), (0.2, 1)], "s double, y int")
     assert auc(df, "s", "y") is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_drift_matches_sql(spark, data_dir, folder):
+    from conftest import assert_matches_sql
+    from sparkwright.plans import pages
+
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(pages.page_feature_drift(spark, root), pages.PAGE_FEATURE_DRIFT_SQL, root)

@@ -72,3 +72,11 @@ def test_histogram_edges(spark):
     assert got == [(0, 1)] + [(b, 0) for b in range(1, 5)] + [(5, 1)] + [(b, 0) for b in range(6, 9)] + [(9, 2)]
     same = spark.createDataFrame([(3,), (3,)], "c int")
     assert [r.rows for r in stats.equal_width_histogram(same, "c", 10).orderBy("bin").collect()] == [2] + [0] * 9
+
+
+def test_gain_without_labels_is_zero(spark):
+    from sparkwright.operators import stats
+
+    for table in (spark.range(3), spark.range(0)):
+        row = stats.information_gain(table.selectExpr("id", "cast(null as string) as label"), "label", F.col("id") < 2).first()
+        assert tuple(row) == (0, 0, 0.0)
