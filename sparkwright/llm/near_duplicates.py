@@ -13,7 +13,8 @@ full shingle sets, and connected components give the groups.
 An exact search then joins groups that hashing left apart. Shingles are put in one order,
 common ones last; two sets that reach the threshold share one of the first few of each.
 Only members of different groups meet there, and only if what follows the shared shingle
-could still be enough.
+could still be enough. Counts of shingles by hash range then rule out most of the pairs
+that merely share a passage.
 
 Documents with equal sets are folded into one before the search and unfolded after it.
 """
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.random import uniform
 from sparkwright.llm.words import mix, shingle_sets
 from sparkwright.operators.components import connected_components
+from sparkwright.operators.relational import broadcast_if_small
 from sparkwright.session import checkpointed, ship_package
 
 BANDS, ROWS = 30, 5
@@ -44,6 +46,9 @@ _BAND_SEEDS = _random.integers(1, 1 << 63, BANDS, dtype=np.uint64)
 # Documents that tell which shingles are common, and how many shingles are remembered as such.
 # They set the order of the exact search, and so its speed, never its result.
 SAMPLE, MOST_COMMON = 5_000, 1 << 17
+# Ranges of shingle hashes whose counts bound what two sets can share.
+RANGES = 64
+_RANGE_SHIFT = np.uint64(58)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -88,19 +93,21 @@ def leading(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], similar
 def _fingerprints(size: int, common: Broadcast, similarity_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums, mixed, buckets, first = [], [], [], [], []
+            counts, sums, mixed, buckets, first, spread = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1), size):
                 counts.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)) if len(s) else 0)
                 mixed.append(int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0)
                 buckets.append(bucket_names(s).view(np.int64) if len(s) else None)
                 first.append(leading(s, common.value, similarity_percent).view(np.int64))
+                spread.append(np.bincount((s >> _RANGE_SHIFT).astype(np.int64), minlength=RANGES).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()),
                 pa.array(np.array(sums, np.uint64).view(np.int64)),
                 pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                pa.array(buckets, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "leading"])
+                pa.array(buckets, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64())),
+                pa.array(spread, pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "leading", "spread"])
     return run
 
 
@@ -172,9 +179,24 @@ def links_between_groups(sets: DataFrame, groups: DataFrame, similarity_percent:
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """The pairs whose sets could reach the threshold by how many shingles they have in each range of hashes.
+
+    No more can be shared in a range than the smaller side has there. Documents put together from common
+    passages meet often, and most are told apart by this without moving their full sets.
+    """
+    spread = sets.select("doc_id", "spread").dropDuplicates(["doc_id"])
+    both = pairs.join(spread.toDF("a", "spread_a"), "a").join(spread.toDF("b", "spread_b"), "b")
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, x: n + x)
+    shared = total(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)))
+    union = total(F.col("spread_a")) + total(F.col("spread_b")) - shared
+    return both.where(shared.cast("long") * 100 >= union * F.lit(similarity_percent).cast("long")).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, shingle_words: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # While they are few, the ids go to the texts and not the texts to the ids.
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"))
     both = (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_of_a", "set_of_b"))))
@@ -198,16 +220,16 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     common = spark.sparkContext.broadcast(common_shingles(docs, shingle_words))
     prints = checkpointed(docs.mapInArrow(
         _fingerprints(shingle_words, common, similarity_percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, leading array<long>"))
+        "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, leading array<long>, spread array<int>"))
 
-    distinct = (prints.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
-                .agg(F.min("doc_id").alias("same_as"), F.first("buckets").alias("buckets"),
-                     F.first("n_shingles").alias("n_shingles"), F.first("leading").alias("leading")))
-    pairs = checkpointed(candidate_links(distinct.select(F.col("same_as").alias("doc_id"), "buckets")))
+    distinct = checkpointed(prints.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
+                            .agg(F.min("doc_id").alias("same_as")))
+    first = broadcast_if_small(distinct.select("set_a", "set_b", F.col("same_as").alias("doc_id")))
+    searched = prints.join(first, ["doc_id", "set_a", "set_b"], "left_semi")
+    pairs = checkpointed(candidate_links(searched.select("doc_id", "buckets")))
     links = checkpointed(_confirmed(pairs, docs, similarity_percent, shingle_words))
-    missed = checkpointed(links_between_groups(
-        distinct.select(F.col("same_as").alias("doc_id"), "n_shingles", "leading"),
-        connected_components(links, "a", "b"), similarity_percent))
+    missed = links_between_groups(searched.select("doc_id", "n_shingles", "leading"), connected_components(links, "a", "b"), similarity_percent)
+    missed = checkpointed(_possible(checkpointed(missed), searched, similarity_percent))
     links = links.unionByName(_confirmed(missed, docs, similarity_percent, shingle_words))
 
     # Ids are the nodes, so sets that share an id end in one component as well.

@@ -304,3 +304,23 @@ def test_main_text_of_pages(spark):
 def test_jobs_run_on_odd_tables(spark, odd_dir):
     for job in (jobs.document_shards, jobs.document_languages, jobs.source_mix, jobs.document_scores, jobs.document_near_duplicates):
         assert job(spark, odd_dir).count() == 1000
+
+
+def test_shared_passages_are_ruled_out_before_full_sets_move(spark):
+    from sparkwright.llm import near_duplicates as nd
+
+    rng = random.Random(4)
+    passages = [made_up(rng, 40) for _ in range(30)]
+    rows = [(i, " ".join(rng.sample(passages, 8))) for i in range(300)]
+    # The last two are alike: one passage in two hundred words differs a little.
+    rows += [(500, rows[0][1] + " one two three"), (501, made_up(rng, 3))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {i: shingles(t) for i, t in rows}
+    pairs = [(a, b) for a in sets for b in sets if a < b]
+    want = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    common = spark.sparkContext.broadcast(nd.common_shingles(table, 5))
+    prints = table.mapInArrow(nd._fingerprints(5, common, 80), "doc_id long, n_shingles long, set_a long, set_b long, "
+                              "buckets array<long>, leading array<long>, spread array<int>")
+    left = {tuple(r) for r in nd._possible(spark.createDataFrame(pairs, "a long, b long"), prints, 80).collect()}
+    assert want <= left and len(left) < len(want) + len(pairs) / 50
+    assert {r.doc_id: r.component_id for r in near_duplicates(table).collect()}[500] == 0
