@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,19 +91,24 @@ class ContextTrees:
         return out
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Language and its share of the likelihood over all languages; null texts are undetermined."""
-        total = np.zeros((len(texts), len(self.langs)))
-        for first, last, raw, starts in pieces(texts):
+        """Language, its share of the likelihood over all languages, and bits per byte; null texts are undetermined.
+
+        Three spaces stand before every text, as in training, so that no text depends on its neighbours.
+        """
+        total, size = np.zeros((len(texts), len(self.langs))), np.ones(len(texts))
+        spaces, nothing = (pa.scalar(x, pa.large_string()) for x in ("   ", ""))
+        spaced = pc.binary_join_element_wise(spaces, pc.fill_null(texts, "").cast(pa.large_string()), nothing)
+        for first, last, raw, starts in pieces(spaced):
             bits = self.code_lengths(windows(raw))
-            some = np.flatnonzero(np.diff(starts) > 0)
-            if len(some):
-                total[first + some] = np.add.reduceat(bits, starts[some], axis=0, dtype=np.float64)
+            bits[starts[:-1, None] + np.arange(3)] = 0
+            total[first:last] = np.add.reduceat(bits, starts[:-1], axis=0, dtype=np.float64)
+            size[first:last] = np.maximum(np.diff(starts) - 3, 1)
         best = total.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(total.min(axis=1)[:, None] - total, -1000)).sum(axis=1)
         null = texts.is_null().to_numpy(zero_copy_only=False)
         lang = np.where(null, UNDETERMINED, np.array(self.langs, object)[best])
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(np.where(null, 0.0, score))],
-                                          ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(np.where(null, 0.0, score)),
+                                           pa.array(total.min(axis=1) / size)], ["lang", "score", "bits"])
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
@@ -128,12 +134,13 @@ def _predict(model: Broadcast, texts: pa.Array) -> pa.Array:
 
 
 def language(docs: DataFrame, model: ContextTrees | None, text: str = "text") -> Column:
-    """A struct ``lang, score`` for each text of ``docs``; ``und`` and 0 if it is null or holds no letter.
+    """A struct ``lang, score, bits`` for each text of ``docs``; ``und`` and 0 if it is null or holds no letter.
 
-    Without a model every text is undetermined.
+    ``bits`` is the code length per byte under that language: high for gibberish and for languages that
+    training didn't hold. Without a model every text is undetermined.
     """
     if model is None:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"))
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -141,4 +148,4 @@ def language(docs: DataFrame, model: ContextTrees | None, text: str = "text") ->
     def run(texts: pa.Array) -> pa.Array:
         return _predict(shared, texts)
 
-    return F.arrow_udf(run, "lang string, score double")(F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))
+    return F.arrow_udf(run, "lang string, score double, bits double")(F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))

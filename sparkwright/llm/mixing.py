@@ -62,8 +62,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     ``size`` counts words, ``copies`` says how often the mix repeats the document and
     ``taken`` is their product. Null and empty texts have size 0 and take nothing; a null
-    source is a source of its own. A column that bears the name ``out`` is replaced. The draw depends on id, text and seed alone: reruns
-    agree, and rows equal in both are taken or left together.
+    source is a source of its own. A column that bears the name ``out`` is replaced. The draw depends on
+    id, text and seed alone: reruns agree, and rows equal in both are taken or left together.
     """
     # Counted in a column of its own, or every expression on it would count the words again.
     docs = docs.withColumn("_mix_words", word_count(text))
@@ -96,11 +96,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     cuts = last.withColumn("fits", middle <= F.col("rest")).where("fits").groupBy("source").agg(F.max("key").alias("cut"))
     plan = (plan.alias("p").join(ends.alias("e"), F.expr("p.source <=> e.source"), "left")
             .join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left")
-            .select(F.col("p.source").alias("mix_source"), "source_size", "target", "epochs",
-                    (F.coalesce("range", F.lit(0)) / RANGES).alias("mix_full"),
-                    F.coalesce("cut", F.lit(-1.0)).alias("mix_cut")))
-    key = F.col("_mix_key")
-    copies = F.col("epochs") + ((key < F.col("mix_full")) | (key <= F.col("mix_cut"))).cast("int")
-    joined = docs.join(broadcast_if_small(plan), docs[source].eqNullSafe(F.col("mix_source")))
-    mix = F.struct(size.alias("size"), "source_size", "target", copies.alias("copies"), (size * copies).alias("taken"))
+            .select(F.col("p.source").alias("_mix_source"), F.struct(
+                "source_size", "target", "epochs", (F.coalesce("range", F.lit(0)) / RANGES).alias("full"),
+                F.coalesce("cut", F.lit(-1.0)).alias("cut")).alias("_mix_plan")))
+    key, plan_of = F.col("_mix_key"), lambda name: F.col("_mix_plan")[name]
+    copies = plan_of("epochs") + ((key < plan_of("full")) | (key <= plan_of("cut"))).cast("int")
+    joined = docs.join(broadcast_if_small(plan), docs[source].eqNullSafe(F.col("_mix_source")))
+    mix = F.struct(size.alias("size"), plan_of("source_size").alias("source_size"), plan_of("target").alias("target"),
+                   copies.alias("copies"), (size * copies).alias("taken"))
     return joined.select(*[docs[c] for c in docs.columns if c not in (out, "_mix_words", "_mix_key")], mix.alias(out))

@@ -324,3 +324,20 @@ def test_shared_passages_are_ruled_out_before_full_sets_move(spark):
     left = {tuple(r) for r in nd._possible(spark.createDataFrame(pairs, "a long, b long"), prints, 80).collect()}
     assert want <= left and len(left) < len(want) + len(pairs) / 50
     assert {r.doc_id: r.component_id for r in near_duplicates(table).collect()}[500] == 0
+
+
+def test_languages_do_not_depend_on_other_rows(spark, docs):
+    import pyarrow as pa
+
+    model = train(spark.createDataFrame([("the cat sat on the mat", "en"), ("der Hund und die Katze", "de")] * 9, "text string, lang string"))
+    texts = ["Die", "the end", None, "", "cat", "ein Hund und", "x" * 50, "die"]
+    together = model.predict(pa.array(texts)).to_pylist()
+    assert together == [model.predict(pa.array([t], pa.string())).to_pylist()[0] for t in texts]
+    assert together[0]["lang"] == "de" and together[6]["bits"] > 8 > together[1]["bits"]
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["target", "epochs", "source_size", "mix_source", "copies"]
+    rows = [(i, "some words here", "s", *[i] * 5) for i in range(9)]
+    mixed = mix_sources(spark.createDataFrame(rows, ["doc_id", "text", "source", *names]), out="taken").where("taken.size = 3")
+    assert all(set(r[3:8]) == {r.doc_id} for r in mixed.collect()) and mixed.count() == 9
