@@ -19,33 +19,52 @@ from sparkwright.session import fresh_dir
 SHARDS = 16
 
 
+# Bits per byte of a text that no model makes shorter.
+RAW_BITS = 8.0
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language explains better than all others together."""
-    found = docs.withColumn("_language", language(docs, train(docs)))
-    return found.where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") > 0.5)).drop("_language")
+    """Drop documents without a letter, and those that the best language's model codes no shorter than raw bytes.
+
+    These are gibberish and languages that no labelled document has. Null and empty texts go; repeated rows
+    stay or go together.
+    """
+    found = docs.select(F.struct(*docs.columns).alias("row"), language(docs, train(docs)).alias("found"))
+    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.bits") < RAW_BITS)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Documents without words, or without an id, are in no group and stay. Rows that share an id stay or go together.
+    """
     copies = near_duplicates(docs, similarity_percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
+    """Drop documents that hold most of a benchmark item. Documents without words, or without an id, stay."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     leaks = contaminated(docs, benchmark).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    mixed = mix_sources(docs, out="_mix").where("_mix.copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))).select(docs.columns)
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    Rows equal in id and text are repeated or left out together. Documents without words add nothing to any
+    target and go.
+    """
+    name = "_mix"
+    while name in docs.columns:
+        name += "_"
+    mixed = mix_sources(docs, out=name)
+    copies = F.when(F.col(name)["size"] > 0, F.col(name)["copies"]).otherwise(0).cast("int")
+    return mixed.select(F.explode(F.array_repeat(F.struct(*docs.columns), copies)).alias("row")).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard each document belongs to."""
+    """Add the ``shard`` each document belongs to, by its id; a column of that name is replaced. Null ids share one."""
     return docs.withColumn("shard", jump_shard("doc_id", SHARDS))
 
 
