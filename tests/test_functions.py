@@ -109,3 +109,14 @@ def test_tree_sum_matches_direct_sum(spark):
     for k in range(3):
         want = np.sum([v for p, kk, v in rows if kk == k], axis=0)
         assert np.allclose(got[k], want)
+
+
+def test_broken_image_files_are_listed(spark, tmp_path):
+    from sparkwright.sources.images import ingest_image_files
+
+    folder = tmp_path / "images"
+    folder.mkdir()
+    (folder / "a.bmp").write_bytes(b"BM no picture")  # made up: only the first two bytes are those of a bitmap
+    row = ingest_image_files(spark, str(folder), str(tmp_path / "bad")).collect()
+    assert [(r.readable, r.height, r.pixels) for r in row] == [(False, None, None)]
+    assert [r.file.endswith("a.bmp") for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [True]
