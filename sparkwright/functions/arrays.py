@@ -44,25 +44,6 @@ def log_softmax_loss(logits: Column | str, label: Column | str) -> Column:
     return lse - F.get(x, _c(label))
 
 
-def add_arrays(a: Column | str, b: Column | str) -> Column:
-    """Element-wise sum of two equal-length arrays."""
-    return F.zip_with(_c(a), _c(b), lambda x, y: x + y)
-
-
-def squared_difference(a: Column | str, b: Column | str) -> Column:
-    return F.zip_with(_c(a), _c(b), lambda x, y: (x - y) * (x - y))
-
-
-def pixel_index(y: Column | int, x: Column | int, ch: Column | int, width: int, channels: int) -> Column:
-    """Flat index of pixel ``(y, x, ch)`` in a row-major, channel-last image."""
-    return (F.lit(y) * width + F.lit(x)) * channels + F.lit(ch)
-
-
-def last_as_double(fields: Column | str) -> Column:
-    """The last field of a split record as a double (the label of a delimited row)."""
-    return F.element_at(_c(fields), -1).cast("double")
-
-
 def relu_units(features: Column | str, weights: list[list[float]], biases: list[float]) -> Column:
     """Sum over units ``u`` of ``max(x . w_u + b_u, 0)`` for a small fixed set of units."""
     x = _c(features)

@@ -65,12 +65,6 @@ def scaled(col: Column, mean: float | None, std: float | None) -> Column:
     return (col - F.lit(mean)) / F.lit(std)
 
 
-def standardize_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Columns scaled to zero mean and unit population variance (population, not sample)."""
-    moments = column_moments(df, cols)
-    return df.select(*keep, *[scaled(F.col(c).cast("double"), m, s).alias(c) for c, (m, s) in zip(cols, moments)])
-
-
 def standardize_array(df: DataFrame, col: str, width: int, out: str | None = None) -> DataFrame:
     """Each position of an array column scaled to zero mean and unit population variance."""
     pos = [F.col(col)[i] for i in range(width)]

@@ -37,11 +37,6 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
                  F.sort_array(F.collect_list("_r")).alias(right_name)))
 
 
-def reduce_by_key(df: DataFrame, key: str, value: str, out: str | None = None) -> DataFrame:
-    """Sum of ``value`` per ``key`` (partial sums before the shuffle)."""
-    return df.groupBy(key).agg(F.sum(value).alias(out or value))
-
-
 def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Per ``keys``, the values from the row with the largest ``order_col``.
 

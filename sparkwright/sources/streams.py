@@ -1,4 +1,4 @@
-"""Streaming sources and a console sink.
+"""Streaming sources: sockets and message brokers.
 
 Socket and broker sources deliver the same columns the file-stream stand-ins
 use, so the downstream jobs in ``streaming`` run unchanged on either.
@@ -32,9 +32,3 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str | No
     return raw.select("topic", F.col("partition").alias("part_no"), F.col("offset").alias("msg_offset"),
                       F.col("key").alias("msg_key"), F.col("value").alias("msg_value"),
                       F.col("timestamp").alias("sent_at"))
-
-
-def to_console(stream: DataFrame, interval: str = "10 seconds", rows: int = 10, mode: str = "update"):
-    """Print ``rows`` rows of every micro-batch each ``interval``; returns the running query."""
-    return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
-            .outputMode(mode).trigger(processingTime=interval).start())
