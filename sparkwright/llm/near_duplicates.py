@@ -10,11 +10,12 @@ bucket's parts that agree in the next band too, so the pair count stays linear i
 group of any size. Every candidate link is then confirmed on the
 full shingle sets, and connected components give the groups.
 
-An exact search then joins groups that hashing left apart. Shingles are put in one order,
-common ones last; two sets that reach the threshold share one of the first few of each.
-Only members of different groups meet there, and only if what follows the shared shingle
-could still be enough. Counts of shingles by hash range then rule out most of the pairs
-that merely share a passage.
+An exact search then joins groups that hashing left apart. Two similar sets differ in few
+shingles, so when the range of hashes is cut into more parts than that, some parts hold the
+same shingles in both. Only documents that agree in a whole part meet; a shared passage alone
+rarely fills one. Parts that many documents have are looked up last, and mostly not at all. A
+short sketch of each set then tells at least how much two of them differ, and rules out the
+pairs for which that is too much.
 
 Documents with equal sets are folded into one before the search and unfolded after it.
 """
@@ -22,11 +23,12 @@ Documents with equal sets are folded into one before the search and unfolded aft
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.random import uniform
@@ -43,12 +45,11 @@ _ORDER = np.argsort(_random.random((_BINS, _BINS)), axis=1).argsort(axis=1)
 _EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
 _FACTORS = _random.integers(1, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = _random.integers(1, 1 << 63, BANDS, dtype=np.uint64)
-# Documents that tell which shingles are common, and how many shingles are remembered as such.
+# Documents that tell which parts of sets are common, and how many parts are remembered as such.
 # They set the order of the exact search, and so its speed, never its result.
 SAMPLE, MOST_COMMON = 5_000, 1 << 17
-# Ranges of shingle hashes whose counts bound what two sets can share.
-RANGES = 64
-_RANGE_SHIFT = np.uint64(58)
+# 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -69,45 +70,114 @@ def bucket_names(shingles: np.ndarray) -> np.ndarray:
     return mix((rows * _FACTORS).sum(axis=1, dtype=np.uint64) ^ _BAND_SEEDS)
 
 
-def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several documents of a sample hold, sorted, and how many hold each."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    drawn = docs.where(uniform("common shingles", "doc_id") < share)
-    counts = (drawn.mapInArrow(_sets(size), "doc_id long, shingles array<long>")
-              .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
-              .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toPandas())
-    shingles = counts["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], counts["count"].to_numpy(np.int64)[order]
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles per bit. Two sketches differ in no more bits than their sets in shingles."""
+    bits = SKETCH_WORDS * 64
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+@lru_cache
+def size_classes(similarity_percent: int) -> np.ndarray:
+    """The largest set size of each class. Similar sets lie in the same class or in neighbouring ones."""
+    ends, first = [], 1
+    while first < 1 << 40:
+        following = first * 100 // similarity_percent + 1
+        ends.append(following - 1)
+        first = following
+    return np.array(ends, np.int64)
+
+
+def _parts(shingles: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """A name for the content of each of ``n`` equal ranges of hashes; ranges without a shingle are left out."""
+    at = np.append(np.searchsorted(shingles, np.arange(n, dtype=np.uint64) * np.uint64((1 << 64) // n)), len(shingles))
+    sums = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(mix(shingles ^ np.uint64(seed)), out=sums[1:])
+    return mix((sums[at[1:]] - sums[at[:-1]])[np.diff(at) > 0])
 
 
-def leading(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity_percent: int) -> np.ndarray:
-    """The rarest shingles of a sorted set, rarest first: as many as leave too few for a similar set to share."""
+def lookups(shingles: np.ndarray, similarity_percent: int, common: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """Names under which a sorted set meets every other, unequal one that reaches the threshold.
+
+    Sets of one size class and the next are cut into the same parts: one more than they can differ in, and some to
+    spare. Each set leaves out as many as there are to spare, those most common in ``common`` first, and two similar
+    sets still have one in common. Empty parts count as the most common. Where too many are empty, the set is
+    cut once more in another way. Sets too small for parts use their single shingles. Without ``common`` all
+    names are returned.
+    """
+    if similarity_percent >= 100 or not len(shingles):
+        return shingles[:0]
+    ends = size_classes(similarity_percent)
+    own = int(np.searchsorted(ends, len(shingles)))
+    found = []
+    for family in (own, own + 1):
+        differing = int(2 * ends[family] * (100 - similarity_percent) // (100 + similarity_percent))
+        if not differing:
+            continue
+        spare = 1 + differing // 4
+        smallest = int(ends[family - 2]) + 1 if family > 1 else 1
+        if smallest < 2 * (differing + 1 + spare):
+            needed = len(shingles) + 1 - max(1, -(-len(shingles) * similarity_percent // 100))
+            found.append(_rarest(mix(shingles ^ np.uint64(family)), needed, common))
+            continue
+        cut, attempt = shingles, 0
+        while True:
+            names = _parts(cut, differing + 1 + spare, family << 16 | attempt)
+            found.append(_rarest(names, differing + 1, common))
+            if len(names) > differing:
+                break
+            attempt += 1
+            cut = np.sort(mix(shingles + np.uint64(attempt)))
+    return np.concatenate(found) if found else shingles[:0]
+
+
+def _rarest(names: np.ndarray, n: int, common: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+    if common is None:
+        return names
     keys, counts = common
     if len(keys):
-        at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
-        shingles = shingles[np.argsort(np.where(keys[at] == shingles, counts[at], 0), kind="stable")]
-    return shingles[:len(shingles) + 1 - max(1, -(-len(shingles) * similarity_percent // 100))]
+        at = np.minimum(np.searchsorted(keys, names), len(keys) - 1)
+        names = names[np.argsort(np.where(keys[at] == names, counts[at], 0), kind="stable")]
+    return names[:n]
+
+
+def common_parts(docs: DataFrame, size: int, similarity_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of sets that several documents of a sample have, sorted, and how many have each."""
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    drawn = docs.where(uniform("common parts", "doc_id") < share)
+    counts = (drawn.mapInArrow(_lookups(size, similarity_percent), "doc_id long, names array<long>")
+              .select(F.explode("names").alias("name")).groupBy("name").count().where("count > 1")
+              .orderBy(F.desc("count"), "name").limit(MOST_COMMON).toPandas())
+    names = counts["name"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    return names[order], counts["count"].to_numpy(np.int64)[order]
 
 
-def _fingerprints(size: int, common: Broadcast, similarity_percent: int):
+def _lookups(size: int, similarity_percent: int, common: Broadcast | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums, mixed, buckets, first, spread = [], [], [], [], [], []
+            names = [lookups(s, similarity_percent, common and common.value).view(np.int64)
+                     for s in shingle_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.int64()))], ["doc_id", "names"])
+    return run
+
+
+def _fingerprints(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, sums, mixed, buckets, sketches = [], [], [], [], []
             for s in shingle_sets(batch.column(1), size):
                 counts.append(len(s))
                 sums.append(int(s.sum(dtype=np.uint64)) if len(s) else 0)
                 mixed.append(int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0)
                 buckets.append(bucket_names(s).view(np.int64) if len(s) else None)
-                first.append(leading(s, common.value, similarity_percent).view(np.int64))
-                spread.append(np.bincount((s >> _RANGE_SHIFT).astype(np.int64), minlength=RANGES).astype(np.int32))
+                sketches.append(sketch(s))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()),
                 pa.array(np.array(sums, np.uint64).view(np.int64)),
                 pa.array(np.array(mixed, np.uint64).view(np.int64)),
-                pa.array(buckets, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64())),
-                pa.array(spread, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "leading", "spread"])
+                pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "buckets", "sketch"])
     return run
 
 
@@ -154,45 +224,27 @@ def candidate_links(signatures: DataFrame) -> DataFrame:
     return _star_links(shared).unionByName(_star_links(parts)).distinct()
 
 
-def links_between_groups(sets: DataFrame, groups: DataFrame, similarity_percent: int) -> DataFrame:
+def links_between_groups(names: DataFrame, sets: DataFrame, groups: DataFrame, similarity_percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)``, a below b, of different groups: all that can reach the threshold.
 
-    ``sets`` has rows ``(doc_id, n_shingles, leading)``, ``groups`` has ``(node, component)``.
+    ``names`` has rows ``(doc_id, names)`` from ``lookups``, ``sets`` has ``(doc_id, n_shingles, sketch)`` for the
+    documents to search, and ``groups`` has ``(node, component)``.
     """
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.struct("size", "component").alias("group"))
-    alone = F.struct(F.lit(1).cast("long").alias("size"), F.col("doc_id").alias("component"))
-    entries = (sets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", alone))
-               .select("doc_id", "group", "n_shingles", F.posexplode("leading").alias("place", "shingle"))
-               .withColumn("rest", F.col("n_shingles") - F.col("place")).drop("place"))
-    # The smaller of two similar sets shares a shingle still earlier in the order.
-    early = F.col("rest") * (100 + similarity_percent) >= F.col("n_shingles") * (2 * similarity_percent)
-    together = Window.partitionBy("shingle")
-    met = checkpointed(entries.withColumn("main", F.max("group").over(together))
-                       .withColumn("least", F.min("group").over(together)).withColumn("early", F.max(early).over(together))
-                       .where("early and least <> main").drop("least", "early"))
-    # Of two groups at least one is not the largest there, so its members need not meet each other.
-    one, other = met.where("group <> main").drop("main").alias("x"), met.drop("main").alias("y")
-    both = F.col("x.n_shingles") + F.col("y.n_shingles")
-    return (one.join(other, F.expr("x.shingle = y.shingle and x.group <> y.group")
-                     & (F.least("x.rest", "y.rest") * (100 + similarity_percent) >= both * similarity_percent))
+    group = sets.select("doc_id").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    group = broadcast_if_small(checkpointed(group.select("doc_id", F.coalesce("component", "doc_id").alias("group"))))
+    entries = names.join(group, "doc_id").select("doc_id", "group", F.explode("names").alias("name"))
+    # Most names belong to one group; partial minimums keep a name of very many documents out of any single task.
+    mixed = checkpointed(entries.groupBy("name").agg(F.min("group").alias("least"), F.max("group").alias("main"))
+                         .where("least <> main").select("name", "main"))
+    met = checkpointed(entries.join(broadcast_if_small(mixed), "name").join(sets.dropDuplicates(["doc_id", "sketch"]), "doc_id"))
+    # Of two groups at least one is not the main one there, so the members of that need not meet each other.
+    one, other = met.where("group <> main").alias("x"), met.alias("y")
+    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    allowed = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - similarity_percent)
+    return (one.join(other, F.expr("x.name = y.name and x.group <> y.group") & (differing * (100 + similarity_percent) <= allowed))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
-    """The pairs whose sets could reach the threshold by how many shingles they have in each range of hashes.
-
-    No more can be shared in a range than the smaller side has there. Documents put together from common
-    passages meet often, and most are told apart by this without moving their full sets.
-    """
-    spread = sets.select("doc_id", "spread").dropDuplicates(["doc_id"])
-    both = pairs.join(spread.toDF("a", "spread_a"), "a").join(spread.toDF("b", "spread_b"), "b")
-    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, x: n + x)
-    shared = total(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)))
-    union = total(F.col("spread_a")) + total(F.col("spread_b")) - shared
-    return both.where(shared.cast("long") * 100 >= union * F.lit(similarity_percent).cast("long")).select("a", "b")
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, shingle_words: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     # While they are few, the ids go to the texts and not the texts to the ids.
@@ -217,10 +269,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    common = spark.sparkContext.broadcast(common_shingles(docs, shingle_words))
-    prints = checkpointed(docs.mapInArrow(
-        _fingerprints(shingle_words, common, similarity_percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, leading array<long>, spread array<int>"))
+    prints = checkpointed(docs.mapInArrow(_fingerprints(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, "
+                                          "buckets array<long>, sketch array<long>"))
 
     distinct = checkpointed(prints.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b")
                             .agg(F.min("doc_id").alias("same_as")))
@@ -228,8 +278,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     searched = prints.join(first, ["doc_id", "set_a", "set_b"], "left_semi")
     pairs = checkpointed(candidate_links(searched.select("doc_id", "buckets")))
     links = checkpointed(_confirmed(pairs, docs, similarity_percent, shingle_words))
-    missed = links_between_groups(searched.select("doc_id", "n_shingles", "leading"), connected_components(links, "a", "b"), similarity_percent)
-    missed = checkpointed(_possible(checkpointed(missed), searched, similarity_percent))
+    common = spark.sparkContext.broadcast(common_parts(docs, shingle_words, similarity_percent))
+    names = docs.mapInArrow(_lookups(shingle_words, similarity_percent, common), "doc_id long, names array<long>")
+    missed = checkpointed(links_between_groups(names, searched.select("doc_id", "n_shingles", "sketch"),
+                                               connected_components(links, "a", "b"), similarity_percent))
     links = links.unionByName(_confirmed(missed, docs, similarity_percent, shingle_words))
 
     # Ids are the nodes, so sets that share an id end in one component as well.

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from sparkwright.llm import jobs
+from sparkwright.llm import near_duplicates as nd
 from sparkwright.llm.decontamination import contaminated
 from sparkwright.llm.html_text import extract_main_text, main_text
 from sparkwright.llm.language import UNDETERMINED, language, train
@@ -306,9 +307,7 @@ def test_jobs_run_on_odd_tables(spark, odd_dir):
         assert job(spark, odd_dir).count() == 1000
 
 
-def test_shared_passages_are_ruled_out_before_full_sets_move(spark):
-    from sparkwright.llm import near_duplicates as nd
-
+def test_shared_passages_rarely_make_documents_meet(spark):
     rng = random.Random(4)
     passages = [made_up(rng, 40) for _ in range(30)]
     rows = [(i, " ".join(rng.sample(passages, 8))) for i in range(300)]
@@ -318,14 +317,33 @@ def test_shared_passages_are_ruled_out_before_full_sets_move(spark):
     sets = {i: shingles(t) for i, t in rows}
     pairs = [(a, b) for a in sets for b in sets if a < b]
     want = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
-    common = spark.sparkContext.broadcast(nd.common_shingles(table, 5))
-    prints = table.mapInArrow(nd._fingerprints(5, common, 80), "doc_id long, n_shingles long, set_a long, set_b long, "
-                              "buckets array<long>, leading array<long>, spread array<int>")
-    left = {tuple(r) for r in nd._possible(spark.createDataFrame(pairs, "a long, b long"), prints, 80).collect()}
-    assert want <= left and len(left) < len(want) + len(pairs) / 50
+    common = spark.sparkContext.broadcast(nd.common_parts(table, 5, 80))
+    names = table.mapInArrow(nd._lookups(5, 80, common), "doc_id long, names array<long>")
+    prints = table.mapInArrow(nd._fingerprints(5), "doc_id long, n_shingles long, set_a long, set_b long, "
+                              "buckets array<long>, sketch array<long>")
+    alone = spark.createDataFrame([], "node long, component long")
+    met = {tuple(r) for r in nd.links_between_groups(names, prints, alone, 80).collect()}
+    assert want <= met and len(met) < len(want) + len(pairs) / 100
     assert {r.doc_id: r.component_id for r in near_duplicates(table).collect()}[500] == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 99])
+def test_similar_sets_always_share_a_lookup(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 40), 100, 300, 1000]:
+        for _ in range(10):
+            x = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+            gone = int(rng.integers(0, n * (100 - percent) // 100 + 1))
+            new = int(rng.integers(0, (n - gone) * 100 // percent - n + 1))
+            y = np.concatenate([x[gone:], rng.integers(0, 1 << 63, new, dtype=np.uint64) * np.uint64(2) + np.uint64(1)])
+            x, y = np.unique(x), np.unique(y)
+            if gone + new:
+                names = np.unique(np.concatenate([nd.lookups(x, percent, None), nd.lookups(y, percent, None)]))
+                common = names, rng.integers(0, 3, len(names))
+                assert len(np.intersect1d(nd.lookups(x, percent, common), nd.lookups(y, percent, common)))
+                assert np.bitwise_count((nd.sketch(x) ^ nd.sketch(y)).view(np.uint64)).sum() <= gone + new
+
+
 def test_languages_do_not_depend_on_other_rows(spark, docs):
     import pyarrow as pa
 
