@@ -29,8 +29,8 @@ LIST_SIZE = 256
 MOST_LISTS = 4096
 SUBSPACES, CODES = 8, 256
 BLOCK = 2048
-# Share of the search radius by which a neighbour may lie beyond the border between two lists.
-# Copies differ in many dimensions at once, so little of the difference points at one centroid.
+# Share of the search radius within which a vector searches beyond the border between two lists. Of two
+# neighbours on either side of a border, one lies within half the radius of it, so at least that one finds the other.
 REACH = 0.5
 
 
@@ -57,7 +57,7 @@ class Index:
     def __init__(self, sample: np.ndarray, lists: int):
         self.centres = k_means(sample, lists)
         rest = sample - self.centres[_nearest(sample, self.centres)]
-        self.cuts = np.linspace(0, sample.shape[1], SUBSPACES + 1).astype(int)
+        self.cuts = np.linspace(0, sample.shape[1], min(SUBSPACES, sample.shape[1]) + 1).astype(int)
         self.books = [k_means(rest[:, a:b], CODES) for a, b in zip(self.cuts, self.cuts[1:])]
         gaps = self.centres[:, None] - self.centres[None] if len(self.centres) <= 256 else None
         self.apart = np.sqrt((gaps ** 2).sum(-1)) if gaps is not None else np.sqrt(np.maximum(
@@ -70,13 +70,13 @@ class Index:
         back = np.concatenate([book[codes[:, m]] for m, book in enumerate(self.books)], axis=1)
         return codes.astype(np.uint8), np.sqrt(((rest - back) ** 2).sum(axis=1))
 
-    def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and lists to search: those whose border lies within reach."""
+    def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows and lists to search, those whose border lies within reach, and the list that each row lies in."""
         far = np.maximum((x ** 2).sum(1)[:, None] + (self.centres ** 2).sum(1) - 2 * x @ self.centres.T, 0)
         near = far.argmin(axis=1)
         beyond = (far - far[np.arange(len(x)), near][:, None]) / np.maximum(2 * self.apart[near], 1e-9)
         beyond[np.arange(len(x)), near] = 0
-        return np.nonzero(beyond <= radius * REACH)
+        return *np.nonzero(beyond <= radius * REACH), near
 
     def distances(self, x: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
         """From each row of ``x`` to each coded vector of a list, by tables of the row's subspace distances."""
@@ -144,21 +144,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
             if not len(pdf):
                 continue
             x = _unit(pdf["v"]).astype(np.float32)
-            row, near = index.value.probes(x, radius)
-            yield pd.DataFrame({"list": near, "node": pdf["node"].to_numpy()[row], "weight": pdf["weight"].to_numpy()[row],
-                                "v": pdf["v"].to_numpy()[row], "home": near == _nearest(x, index.value.centres)[row]})
-
-    schema = "list long, node long, weight long, v array<double>, home boolean"
+            row, searched, own = index.value.probes(x, radius)
+            home = searched == own[row]
+            lists = np.split(searched, np.searchsorted(row, np.arange(1, len(x))))
+            yield pd.DataFrame({"list": searched, "node": pdf["node"].to_numpy()[row], "weight": pdf["weight"].to_numpy()[row],
+                                "v": pdf["v"].to_numpy()[row], "home": home, "lives": own[row],
+                                "searched": [lists[i] if at_home else None for i, at_home in zip(row, home)]})
+
+    schema = "list long, node long, weight long, v array<double>, home boolean, lives long, searched array<long>"
     placed = checkpointed(nodes.mapInPandas(place, schema))
     sizes = placed.groupBy("list").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).alias("homes"),
                                        F.ceil(F.count(F.lit(1)) / BLOCK).alias("visits"))
     placed = placed.join(sizes.where("homes > 0"), "list")
     # A list's own vectors lie in one block each; whoever searches it goes to all of these.
     slot = F.xxhash64("node", F.lit("slot"))
-    members = placed.where("home").select("list", F.pmod(slot, "homes").alias("block"), "node", "weight", "v",
+    members = placed.where("home").select("list", F.pmod(slot, "homes").alias("block"), "node", "weight", "v", "searched",
                                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit"))
     queries = placed.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1)).alias("block"), "node",
-                            "weight", "v", F.pmod(slot, "visits").alias("visit"))
+                            "weight", "v", "lives", F.pmod(slot, "visits").alias("visit"))
     queries = queries.toDF(*queries.columns)  # new columns, so that Spark tells the two sides apart
 
     def compare(key, own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -177,10 +180,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
             return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
         i, j = map(np.concatenate, found)
         a, b = asking["node"].to_numpy()[i], own["node"].to_numpy()[j]
-        links = np.bincount(i, own["weight"].to_numpy()[j], len(asking)).astype(np.int64)
-        links = pd.DataFrame({"node": asking["node"], "links": links, "root": asking["node"]})[links > 0]
+        # A vector that doesn't search the list of the one that found it has the link counted here.
+        lists = len(index.value.centres)
+        searched = np.repeat(np.arange(len(own)), own["searched"].map(len)) * lists + np.concatenate(own["searched"].to_numpy())
+        unseen = ~np.isin(j * lists + asking["lives"].to_numpy()[i], searched)
+        counts = [(asking, np.bincount(i, own["weight"].to_numpy()[j], len(asking))),
+                  (own, np.bincount(j[unseen], asking["weight"].to_numpy()[i[unseen]], len(own)))]
+        links = [pd.DataFrame({"node": side["node"], "links": n.astype(np.int64), "root": side["node"]})[n > 0] for side, n in counts]
         node, root = _local_groups(a, b)
-        return pd.concat([links, pd.DataFrame({"node": node, "links": 0, "root": root})])
+        return pd.concat([*links, pd.DataFrame({"node": node, "links": 0, "root": root})])
 
     keys = ["list", "block", "visit"]
     found = checkpointed(members.groupBy(*keys).cogroup(queries.groupBy(*keys))

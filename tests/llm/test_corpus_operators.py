@@ -239,6 +239,15 @@ def test_scores_equal_the_formula(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("dimensions", [3, 5])
+def test_links_across_lists_count_at_both_ends(spark, dimensions):
+    x = np.random.default_rng(dimensions).normal(size=(3000, dimensions))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in near_vectors(table, cosine=0.98).collect()} == dict(enumerate(links.tolist()))
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 16))
