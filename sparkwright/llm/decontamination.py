@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.llm.words import SEPARATOR
+from sparkwright.llm.words import SEPARATOR, word_count
 
 # Largest sketch table held by each executor at once; larger benchmarks are searched in parts.
 PART_BYTES = 32 << 20
@@ -49,22 +49,34 @@ def sketch_length(shingles: Column, containment: float) -> Column:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8, shingle_words: int = 5,
                  doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                 item_text: str = "text") -> DataFrame:
+                 item_text: str = "text", short_items: bool = True) -> DataFrame:
     """Rows ``(doc_id, item_id, containment)``: documents holding at least that share of an item's shingles.
 
     One row per pair of ids, with the largest share where ids repeat. Null, empty and
-    wordless texts match nothing; an item of fewer words than a shingle matches only a
-    document of exactly those words. Null ids are carried through as they are.
+    wordless texts match nothing. An item of fewer words than a shingle is found wherever a document
+    has its words in a row; without ``short_items``, only in a document of exactly those words.
+    Null ids are carried through as they are.
     """
-    items = with_shingles(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")),
-                          "text", "item", shingle_words).where(F.size("item") > 0)
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
+    found = [_holding(docs, items, containment, shingle_words)]
+    if short_items:
+        words = word_count("text")
+        # Texts are hashed once more for each length below a shingle's that the benchmark has.
+        lengths = items.select(words.alias("n")).where(F.col("n").between(1, shingle_words - 1)).distinct().collect()
+        found += [_holding(docs, items.where(words == n), containment, n) for n, in lengths]
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def _holding(docs: DataFrame, items: DataFrame, containment: float, shingle_words: int) -> DataFrame:
+    """Documents and the items they hold by runs of ``shingle_words`` words; pairs may repeat."""
+    items = with_shingles(items, "text", "item", shingle_words).where(F.size("item") > 0)
     sketch = F.slice(F.array_sort("item"), 1, sketch_length(F.size("item"), containment))
     # Explode the sketch of each item; the item's full set stays beside it for the exact check.
     sketches = items.select("item_id", "item", F.explode(sketch).alias("shingle"))
     size = sketches.agg(F.sum(F.size("item") * 8 + 48)).first()[0] or 0
     parts = max(1, math.ceil(size / PART_BYTES))
-    texts = with_shingles(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                          "text", "document", shingle_words)
+    texts = with_shingles(docs, "text", "document", shingle_words)
     # The outer form spares the filter on empty arrays, which would hash every text once more.
     shingles = texts.select("doc_id", "document", F.explode_outer("document").alias("shingle"))
     share = F.size(F.array_intersect("item", "document")) / F.size("item")
@@ -74,5 +86,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8
         return (shingles.join(F.broadcast(some), "shingle").select("doc_id", "item_id", share.alias("containment"))
                 .where(F.col("containment") >= containment))
 
-    found = reduce(DataFrame.unionByName, map(search, range(parts)))
-    return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+    return reduce(DataFrame.unionByName, map(search, range(parts)))

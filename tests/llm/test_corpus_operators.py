@@ -125,6 +125,16 @@ def test_contamination_equals_direct_containment(spark, docs, empty):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_documents(spark):
+    table = spark.createDataFrame([(1, "so the Quick  brown fox jumps over"), (2, "brown quick fox"), (3, "quick brown"), (4, None)],
+                                  "doc_id long, text string")
+    items = spark.createDataFrame([(1, "quick brown"), (2, "fox"), (3, "the quick brown fox"), (4, ""), (5, "quick")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(table, items).collect()}
+    assert found == {(1, 1), (1, 2), (1, 3), (1, 5), (2, 2), (2, 5), (3, 1), (3, 5)}
+    assert {(r.doc_id, r.item_id) for r in contaminated(table, items, short_items=False).collect()} == {(3, 1)}
+
+
 def test_shards_are_even_gapless_and_stable(spark, docs, empty):
     ids = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     got = shard_documents(ids).toPandas()
