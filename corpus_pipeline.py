@@ -43,9 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item. Documents without words, or without an id, stay."""
+    """Drop documents that hold most of a benchmark item. Documents without words, or without an id, stay.
+
+    Items below five words count only where they are the whole document: so few words in a row are no sign of a copy.
+    """
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaks = contaminated(docs, benchmark).select("doc_id").distinct()
+    leaks = contaminated(docs, benchmark, short_items=False).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
