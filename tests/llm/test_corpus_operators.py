@@ -229,6 +229,19 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, docs, empty, tmp_path):
     assert read_tokens(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_token_files_keep_paragraphs_and_long_words_apart(spark, tmp_path):
+    """Made-up texts: white space before a line's first letter, two long words of equal letters, and a run of empty texts."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(file)
+    odd = [bin(i).count("1") % 2 for i in range(1 << 11)]
+    texts = ["one\n\ntwo\n \nthree.\r\nfour \nfive\n\n", "six\n\n\n", "seven", "".join("ab"[x] for x in odd), "".join("ba"[x] for x in odd), *[""] * 600]
+    write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), str(tmp_path / "t"), file)
+    got = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in read_tokens(spark, str(tmp_path / "t")).collect()}
+    assert got == {i: [*whole.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
 def test_scores_equal_the_formula(docs, empty):
     rows = {(r[0], r[1]) for r in corpus()}
     tokens = {r: [*(r[1] or "").lower().split(), 0] for r in rows}
