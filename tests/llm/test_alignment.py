@@ -58,6 +58,20 @@ def test_alignment_equals_two_pointers(spark):
     assert aligned.select(F.sum("n_a")).first()[0] > 0
 
 
+def test_long_words_are_aligned_each_on_its_own(spark):
+    """Made-up words: two of equal letters in mirrored order, and a run whose tokens have over 2^31 links."""
+    left, right = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    odd = [bin(i).count("1") % 2 for i in range(1 << 11)]
+    texts = ["".join("ab"[x] for x in odd), "".join("ba"[x] for x in odd)]
+    table = spark.createDataFrame([*enumerate(texts), (2, "*." * 50_000)], "id long, text string").coalesce(1)
+    got = {r.id: r for r in align_tokens(table, *FILES).collect()}
+    for i, text in enumerate(texts):
+        groups = plain(text, left, right)
+        assert got[i].groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+    assert sum(got[2].times) == got[2].n_links
+    assert max(got[2].times) > 1 << 31
+
+
 def test_documents_of_unequal_length_in_lockstep():
     ends_a, ends_b = np.array([2, 5, 6, 9, 11]), np.array([1, 2, 6, 8, 9, 10, 11])
     first_a, count_a, first_b, count_b = lockstep(ends_a, ends_b, np.array([0, 3]), np.array([0, 3]))
