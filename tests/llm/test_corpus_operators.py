@@ -11,6 +11,7 @@ import pytest
 
 from sparkwright.llm import jobs
 from sparkwright.llm import near_duplicates as nd
+from sparkwright.llm import vectors
 from sparkwright.llm.decontamination import contaminated
 from sparkwright.llm.html_text import extract_main_text, main_text
 from sparkwright.llm.language import UNDETERMINED, language, train
@@ -271,6 +272,17 @@ def test_links_across_lists_count_at_both_ends(spark, dimensions):
     assert {r.vec_id: r.n_links for r in near_vectors(table, cosine=0.98).collect()} == dict(enumerate(links.tolist()))
 
 
+def test_near_vectors_work_in_small_pieces(spark, monkeypatch):
+    """Made-up crowds of near-equal vectors: links are the same however few rows fit a working array."""
+    rng = np.random.default_rng(3)
+    x = (np.repeat(rng.normal(size=(3, 8)), 200, axis=0) + rng.normal(size=(600, 8)) * 0.2).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    monkeypatch.setattr(vectors, "CELLS", 1 << 12)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<float>").coalesce(1)
+    assert {r.vec_id: r.n_links for r in near_vectors(table).collect()} == dict(enumerate(links.tolist()))
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 16))
