@@ -14,8 +14,20 @@ or right. Convolution pads with zeros; pooling ignores padded cells.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
+
+# Images that a task works on at a time.
+IMAGES = 256
+
+
+def few_at_a_time(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``IMAGES``, so that a task's memory depends on the size of its images only."""
+    for pdf in batches:
+        for at in range(0, len(pdf), IMAGES):
+            yield pdf.iloc[at:at + IMAGES]
 
 
 def same_padding(size: int, k: int, stride: int) -> tuple[int, int, int]:

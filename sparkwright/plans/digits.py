@@ -89,9 +89,9 @@ FROM l CROSS JOIN range(10) g(bin) LEFT JOIN c ON c.label = l.label AND c.bin =
 
 def _box_sum(batches):
     kernel = np.ones((3, 3, 1, 1))
-    for pdf in batches:
+    for pdf in images.few_at_a_time(batches):
         out = images.conv2d(images.stack_square(pdf["pixels"], SIDE), kernel, 1)
-        yield pd.DataFrame({"image_id": pdf["image_id"],
+        yield pd.DataFrame({"image_id": pdf["image_id"].to_numpy(),
                             "pixels": list(out.reshape(len(pdf), -1).astype(np.float32))})
 
 
@@ -114,7 +114,7 @@ SELECT image_id, list(s::FLOAT ORDER BY y, x) AS pixels FROM o GROUP BY image_id
 def _pool_digits(batches):
     for pdf in batches:
         out = images.max_pool(images.stack_square(pdf["pixels"], SIDE), 2, 2)
-        yield pd.DataFrame({"image_id": pdf["image_id"],
+        yield pd.DataFrame({"image_id": pdf["image_id"].to_numpy(),
                             "pixels": list(out.reshape(len(pdf), -1).astype(np.float32))})
 
 
@@ -198,7 +198,7 @@ def _photo_image(row) -> np.ndarray:
 
 
 def _line_maps(batches):
-    for pdf in batches:
+    for pdf in images.few_at_a_time(batches):
         out = []
         for _, row in pdf.iterrows():
             img = _photo_image(row)

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from sparkwright.operators import images
@@ -67,3 +68,19 @@ def test_pixel_gram_is_symmetric_and_complete(spark, sf001):
     assert gram.count() == 784 * 784
     cells = {(r.i, r.j): r.value for r in gram.where("i < 3 AND j < 3").collect()}
     assert all(cells[(i, j)] == pytest.approx(cells[(j, i)]) for i in range(3) for j in range(3))
+
+
+def many_digits():
+    """One large batch of random images."""
+    pixels = np.random.default_rng(1).random((1000, 784), np.float32)
+    return pixels, pd.DataFrame({"image_id": range(1000), "pixels": list(pixels)})
+
+
+def test_box_filter_works_on_few_images_at_a_time():
+    pixels, batch = many_digits()
+    parts = list(digits._box_sum([batch]))
+    assert max(map(len, parts)) <= images.IMAGES
+    got = pd.concat(parts)
+    whole = images.conv2d(pixels.reshape(-1, 28, 28, 1).astype(float), np.ones((3, 3, 1, 1)))
+    assert got["image_id"].tolist() == list(range(1000))
+    assert np.allclose(np.stack(got["pixels"].tolist()), whole.reshape(1000, -1))
