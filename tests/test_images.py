@@ -84,3 +84,12 @@ def test_box_filter_works_on_few_images_at_a_time():
     whole = images.conv2d(pixels.reshape(-1, 28, 28, 1).astype(float), np.ones((3, 3, 1, 1)))
     assert got["image_id"].tolist() == list(range(1000))
     assert np.allclose(np.stack(got["pixels"].tolist()), whole.reshape(1000, -1))
+
+
+def test_max_pool_works_on_few_images_at_a_time():
+    pixels, batch = many_digits()
+    parts = list(digits._pool_digits([batch]))
+    assert max(map(len, parts)) <= images.IMAGES
+    got = pd.concat(parts)
+    assert got["image_id"].tolist() == list(range(1000))
+    assert (np.stack(got["pixels"].tolist()) == images.max_pool(pixels.reshape(-1, 28, 28, 1)).reshape(1000, -1)).all()
