@@ -371,6 +371,17 @@ def test_shared_passages_rarely_make_documents_meet(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(table).collect()}[500] == 0
 
 
+def test_sketches_tell_long_texts_apart(spark):
+    rng = random.Random(8)
+    long, other = made_up(rng, 4000), made_up(rng, 4000)
+    near, short = f"{long} {made_up(rng, 500)}", made_up(rng, 60)
+    rows = [(0, long), (1, near), (2, other), (3, short), (4, f"{short} end"), (5, None)]
+    prints = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(
+        nd._fingerprints(5), "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, sketch array<long>")
+    pairs = spark.createDataFrame([(a, b) for a in range(6) for b in range(a + 1, 6)], "a long, b long")
+    assert {tuple(r) for r in nd.plausible(pairs, prints, 80).collect()} == {(0, 1), (3, 4)}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 99])
 def test_similar_sets_always_share_a_lookup(percent):
     rng = np.random.default_rng(percent)
