@@ -399,6 +399,28 @@ def test_similar_sets_always_share_a_lookup(percent):
                 assert np.bitwise_count((nd.sketch(x) ^ nd.sketch(y)).view(np.uint64)).sum() <= gone + new
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_similar_sets_agree_ahead_of_a_shared_name_and_others_rarely(percent):
+    def passing(x, y, common):
+        (a, ahead_a), (b, ahead_b) = nd.lookups_ahead(x, percent, common), nd.lookups_ahead(y, percent, common)
+        _, i, j = np.intersect1d(a, b, return_indices=True)
+        differing = ahead_a[i] ^ ahead_b[j]
+        near = [np.bitwise_count(differing & np.uint32((1 << 8 * k) - 1)) <= k for k in range(1, nd.FOLLOWING + 1)]
+        return len(i), int(np.logical_and.reduce(near).sum())
+
+    rng = np.random.default_rng(percent)
+    for n in [*range(10, 60), 100, 1000]:
+        x = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        x, y = np.unique(x), np.unique(x[n * (100 - percent) // 100:])
+        names = np.unique(np.concatenate([nd.lookups(x, percent, None), nd.lookups(y, percent, None)]))
+        assert len(x) == len(y) or passing(x, y, (names, rng.integers(0, 3, len(names))))[1]
+    # Sets that share a long passage, but are far from similar at 80%, share names whose surroundings differ.
+    if percent == 80:
+        passage, *rest = (rng.integers(0, 1 << 64, n, dtype=np.uint64) for n in (6000, 4000, 4000))
+        shared, near = passing(*(np.sort(np.concatenate([passage, r])) for r in rest), (x[:0], x[:0]))
+        assert shared > 100 and near < shared / 5
+
+
 def test_languages_do_not_depend_on_other_rows(spark, docs):
     import pyarrow as pa
 
