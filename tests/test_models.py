@@ -123,3 +123,30 @@ def test_digit_models_learn_and_restore(spark, data_dir):
     assert restored[restored.label == restored.prediction].in_top_3.all()
     fixed = digit_models.digits_fixed_layer_scoring(spark, root).limit(20).toPandas()
     assert all(len(x) == 10 and int(p) == max(range(10), key=lambda i: x[i]) for x, p in zip(fixed.logits, fixed.prediction))
+
+
+def test_deep_trees_give_the_scores_of_shallow_ones(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from sparkwright.functions.random import uniform
+    from sparkwright.models import trees
+    from sparkwright.models.metrics import auc, aucs
+
+    x = [uniform(f"x{i}", "id") for i in range(4)]
+    rows = spark.range(2000).select("id", array_to_vector(F.array(*x)).alias("features"),
+                                    (x[0] * x[1] + 0.3 * uniform("y", "id") > 0.4).cast("double").alias("label")).cache()
+    depths = [2, 9, 5]
+    for make, raw in ((lambda d: trees.forest_classifier("gini", d, 10, 7), True), (lambda d: trees.tree_classifier("entropy", d, 10), True),
+                      (lambda d: trees.tree_regressor(d, 10), False)):
+        got = trees.scores_by_depth(make(9).fit(rows), rows, depths).cache()
+        for k, d in enumerate(depths):
+            direct = make(d).fit(rows).transform(rows)
+            direct = direct.select("id", "label", (vector_to_array("rawPrediction")[1] if raw else F.col("prediction")).alias("s"))
+            assert got.join(direct, "id").where(F.col("scores")[k] != F.col("s")).count() == 0
+            assert aucs(got, "scores", "label", 3)[k] == pytest.approx(auc(direct, "s", "label"), abs=1e-12)
+    # Only the first trees count where fewer are asked for.
+    forest = trees.forest_classifier("gini", 9, 10, 7).fit(rows)
+    parts = trees.scores_by_depth(forest, rows, [9, 9, 9], [1, 6, 7])
+    first = forest.trees[0].transform(rows).select("id", vector_to_array("probability")[1].alias("first"))
+    both = parts.join(first, "id").join(forest.transform(rows).select("id", vector_to_array("rawPrediction")[1].alias("all")), "id")
+    assert both.where("abs(scores[0] - first) > 1e-12 or scores[2] <> all or scores[1] > scores[2]").count() == 0
