@@ -436,3 +436,15 @@ def test_mix_keeps_columns_named_like_its_own(spark):
     rows = [(i, "some words here", "s", *[i] * 5) for i in range(9)]
     mixed = mix_sources(spark.createDataFrame(rows, ["doc_id", "text", "source", *names]), out="taken").where("taken.size = 3")
     assert all(set(r[3:8]) == {r.doc_id} for r in mixed.collect()) and mixed.count() == 9
+
+
+def test_near_duplicates_broadcast_copies_and_not_all_documents(spark, monkeypatch):
+    # Made-up texts: 300 different ones, 5 exact copies and 5 near copies.
+    rng = random.Random(8)
+    texts = [made_up(rng, 60) for _ in range(300)]
+    texts += texts[:5] + [t + " end" for t in texts[5:10]]
+    sent, original = [], nd.broadcast_if_small
+    monkeypatch.setattr(nd, "broadcast_if_small", lambda df: sent.append(df.count()) or original(df))
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got if not r.kept} == {300 + i: i for i in range(10)}
+    assert sent and max(sent) <= 20
