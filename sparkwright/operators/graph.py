@@ -61,7 +61,7 @@ class SplitEdges:
         self.heavy = None if heavy.isEmpty() else broadcast_if_small(heavy)
         weighted = weighted_edges(edges, self._degrees)
         if self.heavy is None:
-            self.edges = _persist(weighted.repartition(n, "src"))
+            self.edges = _persist(weighted.repartition(n, "src").sortWithinPartitions("src"))
         else:
             part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
             weighted = weighted.join(self.heavy, F.col("src") == F.col("heavy"), "left").withColumn("part", part)
@@ -163,30 +163,30 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
     keeps its mass. Stops after the first round whose largest absolute change
     is at most ``tol``, or after ``max_rounds``.
 
-    A round reads the state once: the state is left-joined to the cached
-    edges (co-partitioned on the node), and every joined row emits its share
-    to the target plus a self row carrying its part of the old mass, so one
-    aggregation yields the new mass, the old mass and the change. Only that
-    scalar change reaches the driver.
+    Pages are numbered once, so that a round moves and compares numbers and not urls. The links stay
+    cached, partitioned and sorted by source, and a node without out-links has one to itself. Every link
+    brings its share to the target, and every node its old mass to itself, so one aggregation yields the
+    new mass and the change. Only the largest change reaches the driver.
     The state is checkpointed every round: re-analysing a plan that is many
     rounds deep costs more than writing the small state.
     """
     checkpoint_root(edges.sparkSession)
-    links = SplitEdges(edges, part_links)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    state = nodes.distinct().withColumn("mass", F.lit(float(initial))).checkpoint(eager=True)
+    # The links are read four times below.
+    edges = edges.where("src is not null and dst is not null").checkpoint(eager=True)
+    nodes = edges.select(F.col("src").alias("name")).unionByName(edges.select(F.col("dst").alias("name"))).distinct()
+    # Numbers are only fixed once they are written.
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = (edges.join(nodes.toDF("src", "from"), "src").join(nodes.toDF("dst", "to"), "dst")
+                .select(F.col("from").alias("src"), F.col("to").alias("dst")).checkpoint(eager=True))
+    ends = nodes.select("node").join(numbered.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
+    links = SplitEdges(numbered.unionByName(ends.select(F.col("node").alias("src"), F.col("node").alias("dst"))), part_links)
+    state = nodes.select("node", F.lit(float(initial)).alias("mass"))
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        joined = links.join(state, "left")
-        share = F.col("mass") * F.coalesce(F.col("weight"), F.lit(1.0))
-        pieces = F.array(
-            F.struct(F.coalesce(F.col("dst"), F.col("node")).alias("node"), share.alias("add"),
-                     F.lit(0.0).alias("old")),
-            F.struct(F.col("node").alias("node"), F.lit(0.0).alias("add"), share.alias("old")))
-        new_state = (joined.select(F.explode(pieces).alias("p"))
-                     .groupBy(F.col("p.node").alias("node"))
-                     .agg(F.sum("p.add").alias("mass"), F.sum("p.old").alias("old")))
+        sent = links.join(state).select(F.col("dst").alias("node"), (F.col("mass") * F.col("weight")).alias("add"), F.lit(0.0).alias("old"))
+        kept = state.select("node", F.lit(0.0).alias("add"), F.col("mass").alias("old"))
+        new_state = sent.unionByName(kept).groupBy("node").agg(F.sum("add").alias("mass"), F.sum("old").alias("old"))
         new_state = new_state.select("node", "mass", F.abs(F.col("mass") - F.col("old")).alias("change"))
         new_state = new_state.checkpoint(eager=True)
         change = new_state.agg(F.max("change")).first()[0] or 0.0
@@ -194,4 +194,4 @@ def mass_flow(edges: DataFrame, initial: float = 1.0, tol: float = 1e-9, max_rou
         if change <= tol:
             break
     links.release()
-    return state.select("node", "mass", F.lit(rounds).alias("rounds"))
+    return nodes.join(state, "node").select(F.col("name").alias("node"), "mass", F.lit(rounds).alias("rounds"))

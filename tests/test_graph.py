@@ -130,3 +130,16 @@ def test_cached_links_of_a_heavy_source_lie_in_several_partitions(spark):
     links = graph.SplitEdges(edges, part_links=20)
     assert links.edges.select(F.spark_partition_id()).distinct().count() > 1
     links.release()
+
+
+def test_mass_flow_reads_the_links_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(src):
+        seen.add(1)
+        return src
+
+    once = F.udf(read, "string").asNondeterministic()
+    edges = edges_of(spark, SMALL).select(once("src").alias("src"), "dst")
+    assert graph.mass_flow(edges, max_rounds=2).count() == 5
+    assert seen.value == len(SMALL)
